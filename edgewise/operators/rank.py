@@ -105,6 +105,8 @@ def propagate(
 
     ``initial()`` -- optional new ``value`` for every vertex before round 1;
     ``send()``    -- the message an edge carries, from its source's columns (NULL sends nothing);
+                     it must be defined on every vertex, since filters on it may be evaluated
+                     before the join;
     ``merge(c)``  -- an aggregate combining the messages ``c`` arriving at one vertex;
     ``update()``  -- the new ``value`` from the vertex's columns and the merged ``msg``.
 
