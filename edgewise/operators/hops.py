@@ -22,7 +22,8 @@ from edgewise.session import reliable_checkpoint
 DEFAULT_SOURCES = (1, 14701391)
 DEFAULT_MAX_HOPS = 5
 
-_NULL_DISTANCE = F.lit(None).cast("int")
+def _null_distance():
+    return F.lit(None).cast("int")
 
 
 def seed_distances(edges: DataFrame, sources: Iterable[int] = DEFAULT_SOURCES) -> DataFrame:
@@ -31,7 +32,7 @@ def seed_distances(edges: DataFrame, sources: Iterable[int] = DEFAULT_SOURCES) -
     return (
         edges.select(F.col("src").alias("id"))
         .distinct()
-        .select("id", F.when(F.col("id").isin(sources), F.lit(0)).otherwise(_NULL_DISTANCE).alias("distance"))
+        .select("id", F.when(F.col("id").isin(sources), F.lit(0)).otherwise(_null_distance()).alias("distance"))
     )
 
 
@@ -74,7 +75,7 @@ def adjacency_state(adjacency: DataFrame, sources: Iterable[int] = DEFAULT_SOURC
     sources = list(sources)
     return adjacency.select(
         "id",
-        F.when(F.col("id").isin(sources), F.lit(0)).otherwise(_NULL_DISTANCE).alias("distance"),
+        F.when(F.col("id").isin(sources), F.lit(0)).otherwise(_null_distance()).alias("distance"),
         "following",
     )
 
