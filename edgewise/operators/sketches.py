@@ -1,6 +1,6 @@
 """Approximate and exact summaries used to size jobs: distinct counts, quantiles, heavy hitters.
 
-The approximate versions are single aggregation passes over mergeable sketches (HyperLogLog,
+The approximate versions are single aggregation passes over mergeable sketches (HyperLogLog++,
 the quantile summary behind ``percentile_approx``, and a frequent-items sketch), so each task
 builds a small sketch and only sketches are shuffled. Their estimates do not depend on row order
 or on repeated rows.
@@ -17,38 +17,31 @@ from edgewise.operators.degrees import orient_edges, out_degree, value_histogram
 
 DEFAULT_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
-# Log2 of the HyperLogLog bucket count: 2^16 buckets give about 0.4% relative standard error, so
-# estimates stay well inside 2% of the exact count.
-HLL_LG_K = 16
+# Relative standard deviation of the HyperLogLog++ distinct counts: 0.5% (2^16 registers) keeps
+# estimates well inside 2% of the exact count. The estimate is a function of the registers only,
+# and registers keep maxima, so neither row order, partitioning nor repeated rows change it.
+DISTINCT_RSD = 0.005
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the population.
 QUANTILE_ACCURACY = 10_000
 # Items tracked by the frequent-items sketch; count error shrinks as this grows.
 TOP_K_TRACKED = 10_000
 
 
-def _distinct_estimate(col, lg_k: int) -> F.Column:
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
-
-
-def approx_vertex_count(follows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One row ``(n_vertices_est, n_sources_est)`` from HyperLogLog sketches."""
+def approx_vertex_count(follows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """One row ``(n_vertices_est, n_sources_est)`` from HyperLogLog++ sketches."""
     ids = follows.select(
         F.col("follower_id"), F.explode(F.array("user_id", "follower_id")).alias("id")
     )
     return ids.agg(
-        _distinct_estimate(F.col("id"), lg_k).alias("n_vertices_est"),
-        _distinct_estimate(F.col("follower_id"), lg_k).alias("n_sources_est"),
+        F.approx_count_distinct("id", rsd).cast("double").alias("n_vertices_est"),
+        F.approx_count_distinct("follower_id", rsd).cast("double").alias("n_sources_est"),
     )
 
 
-def approx_distinct_follows(follows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """One row ``n_pairs_est``: distinct ``(user_id, follower_id)`` pairs, estimated.
-
-    Each pair enters the sketch as its 64-bit hash; collisions are negligible next to the
-    sketch's own error.
-    """
-    pair = F.xxhash64("user_id", "follower_id")
-    return follows.agg(_distinct_estimate(pair, lg_k).alias("n_pairs_est"))
+def approx_distinct_follows(follows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """One row ``n_pairs_est``: distinct ``(user_id, follower_id)`` pairs, estimated."""
+    pair = F.struct("user_id", "follower_id")
+    return follows.agg(F.approx_count_distinct(pair, rsd).cast("double").alias("n_pairs_est"))
 
 
 def _quantile_rows(values: DataFrame, probabilities: Sequence[float]) -> DataFrame:
