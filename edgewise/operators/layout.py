@@ -14,17 +14,28 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from edgewise.operators.degrees import out_degree
 from edgewise.operators.skew import SkewSettings, hot_keys, replicate_hot, salt_edges
 
 
+HOT_SCHEMA = T.StructType(
+    [T.StructField("hot_key", T.LongType()), T.StructField("n_blocks", T.IntegerType())]
+)
+
+
 @dataclass
 class EdgeLayout:
-    """Edges ``(src, dst, salt)`` hash-partitioned by ``(src, salt)`` and kept across rounds."""
+    """Edges ``(src, dst, salt)`` hash-partitioned by ``(src, salt)`` and kept across rounds.
+
+    ``hot`` lists the split sources ``(hot_key, n_blocks)``; it is empty when no source is hot,
+    and then every ``salt`` is 0 and no replication happens.
+    """
 
     edges: DataFrame
     hot: DataFrame
+    n_hot: int
     n_edges: int
 
     def join_sources(self, state: DataFrame, key: str = "id") -> DataFrame:
@@ -32,7 +43,11 @@ class EdgeLayout:
 
         Returns the state columns plus ``dst``. Sources absent from ``state`` produce nothing.
         """
-        rep = replicate_hot(state, self.hot, key).alias("v")
+        if self.n_hot:
+            rep = replicate_hot(state, self.hot, key)
+        else:
+            rep = state.withColumn("salt", F.lit(0))
+        rep = rep.alias("v")
         e = self.edges.alias("e")
         joined = e.join(
             rep, (F.col("e.src") == F.col(f"v.{key}")) & (F.col("e.salt") == F.col("v.salt")), "inner"
@@ -57,12 +72,13 @@ def build_edge_layout(
     spark = edges.sparkSession
     if degrees is None:
         degrees = out_degree(edges)
-    n_edges = degrees.agg(F.coalesce(F.sum("degree"), F.lit(0))).first()[0]
-    hot = hot_keys(degrees, "id", "degree", int(n_edges), settings)
+    n_edges = int(degrees.agg(F.coalesce(F.sum("degree"), F.lit(0))).first()[0])
+    # At most settings.max_hot_keys rows by construction, so collecting them is safe; the
+    # small local table is then broadcast to every round without being recomputed.
+    hot_rows = hot_keys(degrees, "id", "degree", n_edges, settings).collect()
+    hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    salted = (
-        salt_edges(edges.select("src", "dst"), hot)
-        .repartition(parts, "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    return EdgeLayout(edges=salted, hot=hot, n_edges=int(n_edges))
+    flat = edges.select("src", "dst")
+    salted = salt_edges(flat, hot) if hot_rows else flat.withColumn("salt", F.lit(0))
+    salted = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
+    return EdgeLayout(edges=salted, hot=hot, n_hot=len(hot_rows), n_edges=n_edges)
