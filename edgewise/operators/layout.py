@@ -27,10 +27,11 @@ HOT_SCHEMA = T.StructType(
 
 @dataclass
 class EdgeLayout:
-    """Edges ``(src, dst, salt)`` hash-partitioned by ``(src, salt)`` and kept across rounds.
+    """Edges hash-partitioned for the join on their source and kept across rounds.
 
-    ``hot`` lists the split sources ``(hot_key, n_blocks)``; it is empty when no source is hot,
-    and then every ``salt`` is 0 and no replication happens.
+    ``hot`` lists the split sources ``(hot_key, n_blocks)``. With hot sources the edges are
+    ``(src, dst, salt)`` partitioned by ``(src, salt)``; without, they are ``(src, dst)``
+    partitioned by ``src`` and no state row is replicated.
     """
 
     edges: DataFrame
@@ -42,16 +43,16 @@ class EdgeLayout:
         """Each edge with the state row of its source; ``state`` has one row per ``key``.
 
         Returns the state columns plus ``dst``. Sources absent from ``state`` produce nothing.
+        The join keys match the persisted partitioning, so only ``state`` is shuffled.
         """
+        e = self.edges.alias("e")
         if self.n_hot:
-            rep = replicate_hot(state, self.hot, key)
+            rep = replicate_hot(state, self.hot, key).alias("v")
+            cond = (F.col("e.src") == F.col(f"v.{key}")) & (F.col("e.salt") == F.col("v.salt"))
         else:
-            rep = state.withColumn("salt", F.lit(0))
-        rep = rep.alias("v")
-        e = self.edges.alias("e")
-        joined = e.join(
-            rep, (F.col("e.src") == F.col(f"v.{key}")) & (F.col("e.salt") == F.col("v.salt")), "inner"
-        )
+            rep = state.alias("v")
+            cond = F.col("e.src") == F.col(f"v.{key}")
+        joined = e.join(rep, cond, "inner")
         return joined.select(*[F.col(f"v.{c}") for c in state.columns], F.col("e.dst").alias("dst"))
 
     def release(self) -> None:
@@ -79,6 +80,12 @@ def build_edge_layout(
     hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     flat = edges.select("src", "dst")
-    salted = salt_edges(flat, hot) if hot_rows else flat.withColumn("salt", F.lit(0))
-    salted = salted.repartition(parts, "src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
-    return EdgeLayout(edges=salted, hot=hot, n_hot=len(hot_rows), n_edges=n_edges)
+    keys = ["src", "salt"] if hot_rows else ["src"]
+    laid_out = salt_edges(flat, hot) if hot_rows else flat
+    # Sorted within partitions as well, so the per-round sort-merge join sorts only the state.
+    laid_out = (
+        laid_out.repartition(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    return EdgeLayout(edges=laid_out, hot=hot, n_hot=len(hot_rows), n_edges=n_edges)

@@ -152,7 +152,8 @@ def shortest_hop_levels(
                     flat = graph.select(
                         F.col("id").alias("src"), F.explode("following").alias("dst")
                     )
-                    layout = build_edge_layout(flat, skew)
+                    degrees = graph.select("id", F.size("following").cast("bigint").alias("degree"))
+                    layout = build_edge_layout(flat, skew, degrees=degrees)
                 reached = reduce(DataFrame.unionByName, levels)
                 next_level(layout, levels[-1], reached, r).write.mode("overwrite").parquet(path)
             level = spark.read.schema(_DISTANCES).parquet(path)
