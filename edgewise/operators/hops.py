@@ -102,13 +102,16 @@ def merge_vertex_state(state_with_lists: DataFrame, offers: DataFrame) -> DataFr
 
 
 def _relax_once(layout: EdgeLayout, current: DataFrame, frontier: DataFrame) -> DataFrame:
-    """One synchronous round: returns ``(id, distance, improved)``."""
-    offers = (
-        layout.join_sources(frontier.select("id", "distance"))
-        .groupBy(F.col("dst").alias("id"))
-        .agg((F.min("distance") + 1).alias("offer"))
+    """One synchronous round: returns ``(id, distance, improved)``.
+
+    Offers and current rows are merged by one aggregation over their union, so each round
+    shuffles the state once.
+    """
+    offers = layout.join_sources(frontier.select("id", "distance")).select(
+        F.col("dst").alias("id"), _null_distance().alias("distance"), (F.col("distance") + 1).alias("offer")
     )
-    merged = current.join(offers, "id", "full")
+    rows = current.select("id", "distance", _null_distance().alias("offer")).unionByName(offers)
+    merged = rows.groupBy("id").agg(F.min("distance").alias("distance"), F.min("offer").alias("offer"))
     improved = F.col("offer").isNotNull() & (
         F.col("distance").isNull() | (F.col("offer") < F.col("distance"))
     )
@@ -135,11 +138,16 @@ def relax_distances(state: DataFrame, layout: EdgeLayout, rounds: int = 1) -> Da
 
 
 def next_level(layout: EdgeLayout, level: DataFrame, reached: DataFrame, distance: int) -> DataFrame:
-    """Vertices first reached at ``distance``: targets of ``level`` not yet in ``reached``."""
-    targets = layout.join_sources(level.select("id")).select(F.col("dst").alias("id")).distinct()
-    return targets.join(reached.select("id"), "id", "left_anti").select(
-        "id", F.lit(distance).alias("distance")
+    """Vertices first reached at ``distance``: targets of ``level`` not yet in ``reached``.
+
+    Targets (deduplicated on the map side) and reached vertices meet in one aggregation.
+    """
+    targets = layout.join_sources(level.select("id")).select(
+        F.col("dst").alias("id"), F.lit(False).alias("seen")
     )
+    known = reached.select("id", F.lit(True).alias("seen"))
+    merged = targets.unionByName(known).groupBy("id").agg(F.max("seen").alias("seen"))
+    return merged.where(~F.col("seen")).select("id", F.lit(distance).alias("distance"))
 
 
 def level_zero(edges: DataFrame, sources: Iterable[int] = DEFAULT_SOURCES) -> DataFrame:

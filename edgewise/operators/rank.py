@@ -83,12 +83,27 @@ def update_ranks(ranked: DataFrame, totals: DataFrame, constants: RankConstants)
 
 
 def rank_round(layout: EdgeLayout, ranked: DataFrame, constants: RankConstants) -> DataFrame:
-    """One round over a persisted edge layout: shares per source, joined to its edges, summed."""
+    """One round over a persisted edge layout, with one shuffle for the update.
+
+    Shares ``rank / degree`` of each source are joined to its edges; the arriving shares and the
+    current vertex rows are then merged by one aggregation over their union (map-side partial
+    sums included), which replaces a totals aggregation followed by a join.
+    """
     shares = ranked.where(F.col("degree") > 0).select(
         "id", (F.col("rank") / F.col("degree")).alias("share")
     )
-    totals = sum_contributions(layout.join_sources(shares))
-    return update_ranks(ranked, totals, constants)
+    arriving = layout.join_sources(shares).select(
+        F.col("dst").alias("id"),
+        F.lit(None).cast("bigint").alias("degree"),
+        F.lit(None).cast("double").alias("rank"),
+        "share",
+    )
+    current = ranked.select("id", "degree", "rank", F.lit(None).cast("double").alias("share"))
+    merged = current.unionByName(arriving).groupBy("id").agg(
+        F.max("degree").alias("degree"), F.max("rank").alias("rank"), F.sum("share").alias("total")
+    )
+    new_rank = F.lit(constants.teleport) + F.lit(constants.damping) * F.col("total")
+    return merged.select("id", "degree", F.coalesce(new_rank, F.col("rank")).alias("rank"))
 
 
 def propagate(
