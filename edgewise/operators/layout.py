@@ -64,19 +64,30 @@ def build_edge_layout(
     settings: SkewSettings | None = None,
     degrees: DataFrame | None = None,
     num_partitions: int | None = None,
+    totals: tuple[int, int] | None = None,
 ) -> EdgeLayout:
-    """Shuffle ``edges (src, dst)`` once by ``(src, salt)`` and persist them for the loop.
+    """Shuffle ``edges (src, dst)`` once by their join keys and persist them for the loop.
 
-    ``degrees`` -- ``(id, degree)`` out-degrees, when the caller already has them.
+    ``degrees`` -- ``(id, degree)`` out-degrees, when the caller already has them;
+    ``totals``  -- ``(n_edges, max_degree)`` of those degrees, when already counted. When the
+    largest degree is below the hot threshold, no hot-key pass is run at all.
     """
     settings = settings or SkewSettings()
     spark = edges.sparkSession
     if degrees is None:
         degrees = out_degree(edges)
-    n_edges = int(degrees.agg(F.coalesce(F.sum("degree"), F.lit(0))).first()[0])
+    if totals is None:
+        row = degrees.agg(
+            F.coalesce(F.sum("degree"), F.lit(0)).alias("n"), F.coalesce(F.max("degree"), F.lit(0)).alias("m")
+        ).first()
+        totals = (int(row["n"]), int(row["m"]))
+    n_edges, max_degree = totals
     # At most settings.max_hot_keys rows by construction, so collecting them is safe; the
     # small local table is then broadcast to every round without being recomputed.
-    hot_rows = hot_keys(degrees, "id", "degree", n_edges, settings).collect()
+    if max_degree > settings.threshold(n_edges):
+        hot_rows = hot_keys(degrees, "id", "degree", n_edges, settings).collect()
+    else:
+        hot_rows = []
     hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     flat = edges.select("src", "dst")

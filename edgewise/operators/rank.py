@@ -28,9 +28,13 @@ DEFAULT_ITERATIONS = 10
 
 @dataclass(frozen=True)
 class RankConstants:
+    """Graph counts behind the rank formula, plus edge totals the edge layout reuses."""
+
     n_vertices: int
     n_sources: int
     damping: float = DEFAULT_DAMPING
+    n_edges: int = 0
+    max_degree: int = 0
 
     @property
     def teleport(self) -> float:
@@ -42,11 +46,14 @@ class RankConstants:
 
 
 def rank_constants(vertices: DataFrame, damping: float = DEFAULT_DAMPING) -> RankConstants:
-    """Count ``n`` and ``s`` from a vertex table ``(id, degree)``; two scalars reach the driver."""
+    """Count ``n`` and ``s`` (and edge totals) from a vertex table ``(id, degree)`` in one pass."""
     row = vertices.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("degree") > 0).alias("s")
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("degree") > 0).alias("s"),
+        F.coalesce(F.sum("degree"), F.lit(0)).alias("e"),
+        F.coalesce(F.max("degree"), F.lit(0)).alias("m"),
     ).first()
-    return RankConstants(int(row["n"]), int(row["s"]), damping)
+    return RankConstants(int(row["n"]), int(row["s"]), damping, int(row["e"]), int(row["m"]))
 
 
 def initial_ranks(vertices: DataFrame, constants: RankConstants) -> DataFrame:

@@ -29,7 +29,7 @@ from edgewise.operators.rank import (
 )
 from edgewise.operators.skew import SkewSettings
 from edgewise.session import is_committed, new_work_dir
-from edgewise.sources.files import read_lines, write_lines
+from edgewise.sources.files import materialize_stage, read_lines, write_lines
 from edgewise.sources.follows import read_follows_input
 from edgewise.sources.tables import read_follows, table_path
 
@@ -108,6 +108,23 @@ def _round_path(work_dir: str, t: int) -> str:
     return f"{work_dir}/round-{t}"
 
 
+def _vertices_path(work_dir: str) -> str:
+    return f"{work_dir}/vertices"
+
+
+def last_stored_round(spark: SparkSession, work_dir: str, iterations: int) -> int:
+    """The last round stored under ``work_dir`` (0 once the vertex stage exists), or -1.
+
+    Rounds are written in order, so probing stops at the first missing one.
+    """
+    if not is_committed(spark, _vertices_path(work_dir)):
+        return -1
+    t = 0
+    while t < iterations and is_committed(spark, _round_path(work_dir, t + 1)):
+        t += 1
+    return t
+
+
 def pagerank_rounds(
     spark: SparkSession,
     edges: DataFrame,
@@ -116,19 +133,28 @@ def pagerank_rounds(
     iterations: int = DEFAULT_ITERATIONS,
     skew: SkewSettings | None = None,
 ) -> DataFrame:
-    """``(id, degree, rank)`` after ``iterations`` rounds; resumes from stored rounds."""
-    last = max((t for t in range(iterations + 1) if is_committed(spark, _round_path(work_dir, t))), default=-1)
+    """``(id, degree, rank)`` after ``iterations`` rounds; resumes from stored rounds.
+
+    Stage 0 stores the vertex table ``(id, degree)``; round 0 is that table with the constant
+    starting rank. Round ``t`` is stored at ``<work_dir>/round-<t>``.
+    """
+    last = last_stored_round(spark, work_dir, iterations)
     if last < 0:
-        vertices = vertex_table(edges.select(F.col("dst").alias("user_id"), F.col("src").alias("follower_id")))
-        constants = rank_constants(vertices, damping)
-        initial_ranks(vertices, constants).write.mode("overwrite").parquet(_round_path(work_dir, 0))
+        profile = edges.select(F.col("dst").alias("user_id"), F.col("src").alias("follower_id"))
+        vertex_table(profile).write.mode("overwrite").parquet(_vertices_path(work_dir))
         last = 0
-    ranked = spark.read.parquet(_round_path(work_dir, last))
+    vertices = spark.read.parquet(_vertices_path(work_dir))
+    constants = rank_constants(vertices, damping)
+    if last == 0:
+        ranked = initial_ranks(vertices, constants)
+    else:
+        ranked = spark.read.parquet(_round_path(work_dir, last))
     if last == iterations:
         return ranked
-    constants = rank_constants(ranked, damping)
-    degrees = ranked.where(F.col("degree") > 0).select("id", "degree")
-    layout = build_edge_layout(edges, skew, degrees=degrees)
+    degrees = vertices.where(F.col("degree") > 0)
+    layout = build_edge_layout(
+        edges, skew, degrees=degrees, totals=(constants.n_edges, constants.max_degree)
+    )
     try:
         for t in range(last + 1, iterations + 1):
             rank_round(layout, ranked, constants).write.mode("overwrite").parquet(_round_path(work_dir, t))
@@ -239,10 +265,15 @@ def propagate_ranks(
     ``initial`` sets every vertex to ``r0``; ``send`` carries ``value / degree``; ``merge`` sums;
     ``update`` applies the damped formula. Each round is stored under ``work_dir``.
     """
-    vertices = vertex_table(edges.select(F.col("dst").alias("user_id"), F.col("src").alias("follower_id")))
+    profile = edges.select(F.col("dst").alias("user_id"), F.col("src").alias("follower_id"))
+    vertices = materialize_stage(vertex_table(profile), _vertices_path(work_dir))
     constants = rank_constants(vertices, damping)
     start = vertices.select("id", "degree", F.lit(0.0).alias("value"))
-    layout = build_edge_layout(edges, degrees=vertices.where(F.col("degree") > 0))
+    layout = build_edge_layout(
+        edges,
+        degrees=vertices.where(F.col("degree") > 0),
+        totals=(constants.n_edges, constants.max_degree),
+    )
 
     def store(r: int, state: DataFrame) -> DataFrame:
         path = f"{work_dir}/round-{r}"
