@@ -33,6 +33,7 @@ from edgewise.sources.files import (
     read_csv,
     read_key_values,
     read_lines,
+    register_views,
     write_csv,
     write_key_values,
     write_lines,
@@ -157,13 +158,15 @@ def degree_distribution_lenient_from_tables(spark: SparkSession, data_dir: str)
 
 def degree_distribution_sql(spark: SparkSession, follows: DataFrame, prefix: str = "edgewise") -> DataFrame:
     """The histogram as chained SQL statements over named temporary views."""
-    follows.createOrReplaceTempView(f"{prefix}_follows")
-    spark.sql(
+    register_views(spark, **{f"{prefix}_follows": follows})
+    per_follower = spark.sql(
         f"SELECT follower_id, COUNT(*) AS degree FROM {prefix}_follows GROUP BY follower_id"
-    ).createOrReplaceTempView(f"{prefix}_follower_degrees")
-    spark.sql(
+    )
+    register_views(spark, **{f"{prefix}_follower_degrees": per_follower})
+    histogram = spark.sql(
         f"SELECT degree, COUNT(*) AS n_users FROM {prefix}_follower_degrees GROUP BY degree"
-    ).createOrReplaceTempView(f"{prefix}_degree_histogram")
+    )
+    register_views(spark, **{f"{prefix}_degree_histogram": histogram})
     return spark.sql(f"SELECT degree, n_users FROM {prefix}_degree_histogram ORDER BY degree")
 
 

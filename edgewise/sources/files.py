@@ -89,3 +89,13 @@ def materialize_stage(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def register_views(spark: SparkSession, **frames: DataFrame) -> None:
+    """Name tables and intermediate results as temporary views so SQL can scan them.
+
+    ``register_views(spark, follows=df, follower_degrees=counts)`` makes both queryable by name
+    in ``spark.sql``; the views are inlined into the plans of the queries that use them.
+    """
+    for name, df in frames.items():
+        df.createOrReplaceTempView(name)
