@@ -137,13 +137,17 @@ def shortest_hop_levels(
     """
     sources = list(sources)
     stage0 = _level_path(temp_prefix, 0)
-    if not is_committed(spark, stage0):
-        adjacency_state(adjacency_lists(edges), sources).write.mode("overwrite").parquet(stage0)
-    graph = spark.read.parquet(stage0)
-    levels = [graph.where(F.col("distance") == 0).select("id", "distance")]
     layout = None
     r = 0
     try:
+        if not is_committed(spark, stage0):
+            # The persisted layout is already partitioned by source, so the adjacency lists of
+            # stage 0 are collected from it without another shuffle of the edges.
+            layout = build_edge_layout(edges.select("src", "dst"), skew)
+            lists = adjacency_lists(layout.edges.select("src", "dst"))
+            adjacency_state(lists, sources).write.mode("overwrite").parquet(stage0)
+        graph = spark.read.parquet(stage0)
+        levels = [graph.where(F.col("distance") == 0).select("id", "distance")]
         while max_hops is None or r < max_hops:
             r += 1
             path = _level_path(temp_prefix, r)
