@@ -74,3 +74,12 @@ def weak_components(follows: DataFrame) -> DataFrame:
     return ids.join(centre, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
+
+
+def component_sizes(components: DataFrame) -> DataFrame:
+    """``(component, n_accounts)`` from ``(id, component)``, largest first, ties by smaller label."""
+    return (
+        components.groupBy("component")
+        .agg(F.count(F.lit(1)).alias("n_accounts"))
+        .orderBy(F.col("n_accounts").desc(), F.col("component").asc())
+    )

@@ -125,6 +125,13 @@ def reciprocal_follows(follows: DataFrame) -> DataFrame:
     )
 
 
+def mutual_follow_counts(follows: DataFrame) -> DataFrame:
+    """``(id, n_mutual)``: for each account in a mutual pair, how many mutual partners it has."""
+    pairs = reciprocal_follows(follows)
+    ends = pairs.select(F.explode(F.array("low_id", "high_id")).alias("id"))
+    return ends.groupBy("id").agg(F.count(F.lit(1)).alias("n_mutual"))
+
+
 def follower_counts(follows: DataFrame) -> DataFrame:
     """``(id, n_rows, n_followers)`` per followed account: rows and distinct followers.
 

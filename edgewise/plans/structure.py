@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edgewise.operators.components import weak_components
+from edgewise.operators.components import component_sizes, weak_components
 from edgewise.operators.degrees import orient_edges
 from edgewise.operators.graph import (
     distinct_followers,
@@ -12,6 +12,7 @@ from edgewise.operators.graph import (
     duplicate_follows,
     graph_counts,
     graph_summary,
+    mutual_follow_counts,
     reciprocal_follows,
     self_follows,
     sink_vertices,
@@ -92,6 +93,13 @@ FROM follows a JOIN follows b ON a.follower_id = b.user_id AND a.user_id = b.fol
 WHERE a.follower_id < a.user_id
 """
 
+MUTUAL_FOLLOW_COUNTS_SQL = f"""
+WITH pairs AS ({RECIPROCAL_FOLLOWS_SQL})
+SELECT id, COUNT(*) AS n_mutual
+FROM (SELECT low_id AS id FROM pairs UNION ALL SELECT high_id FROM pairs)
+GROUP BY id
+"""
+
 
 def orient_edges_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return orient_edges(read_follows(spark, data_dir))
@@ -149,3 +157,11 @@ def reciprocal_follows_from_tables(spark: SparkSession, data_dir: str) -> DataFr
 
 def weak_components_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return weak_components(read_follows(spark, data_dir))
+
+
+def mutual_follow_counts_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return mutual_follow_counts(read_follows(spark, data_dir))
+
+
+def component_sizes_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return component_sizes(weak_components(read_follows(spark, data_dir)))

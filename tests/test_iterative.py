@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewise import schemas
-from edgewise.operators.components import weak_components
+from edgewise.operators.components import component_sizes, weak_components
 from edgewise.operators.degrees import orient_edges
 from edgewise.operators.hops import relax_distances, seed_distances
 from edgewise.operators.layout import build_edge_layout
@@ -152,6 +152,13 @@ def test_weak_components_match_union_find(spark, follows, follow_pairs):
     assert sorted(rows(weak_components(follows))) == union_find_components(follow_pairs)
 
 
+def test_component_sizes(spark, follows, follow_pairs):
+    labels = union_find_components(follow_pairs)
+    sizes = collections.Counter(c for _, c in labels)
+    want = sorted(sizes.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert rows(component_sizes(weak_components(follows))) == want
+
+
 def test_weak_components_odd_shapes(spark):
     # A long chain, a star, a self-follow-only account and a repeated pair; made up.
     pairs = [(k + 1, k) for k in range(10, 40)] + [(100, 200 + k) for k in range(20)]
