@@ -38,11 +38,12 @@ class RankConstants:
 
     @property
     def teleport(self) -> float:
-        return (1.0 - self.damping) / self.n_vertices
+        # An empty graph has no vertex to apply the constants to.
+        return (1.0 - self.damping) / self.n_vertices if self.n_vertices else 0.0
 
     @property
     def initial(self) -> float:
-        return self.teleport + self.damping / self.n_sources
+        return self.teleport + (self.damping / self.n_sources if self.n_sources else 0.0)
 
 
 def rank_constants(vertices: DataFrame, damping: float = DEFAULT_DAMPING) -> RankConstants:

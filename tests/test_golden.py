@@ -142,3 +142,10 @@ def test_matrix_sparse_with_repeats(spark):
     n = spark.createDataFrame([(0, 0, 10.0), (1, 0, 20.0), (3, 1, 30.0)], CELLS)
     assert rows(matrix_add_row_sums(m, n)) == [(0, 11.0), (1, 47.0)]
     assert rows(matrix_add_row_sums(n, m)) == [(0, 11.0), (1, 47.0)]
+
+
+def test_empty_graph(spark):
+    edges = orient_edges(follows_df(spark, []))
+    assert pagerank_rounds(spark, edges, scratch()).count() == 0
+    assert shortest_hop_levels(spark, edges, f"{scratch()}/s-").count() == 0
+    assert degree_histogram(follows_df(spark, [])).count() == 0
