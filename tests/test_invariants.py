@@ -24,7 +24,9 @@ from conftest import rows, same_bag
 
 @pytest.fixture(scope="module")
 def follows(spark, small_dir):
-    return read_follows(spark, small_dir).cache()
+    df = read_follows(spark, small_dir).cache()
+    yield df
+    df.unpersist()
 
 
 def test_histogram_sums(follows):

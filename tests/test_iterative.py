@@ -34,7 +34,9 @@ def scratch() -> str:
 
 @pytest.fixture(scope="module")
 def follows(spark, small_dir):
-    return read_follows(spark, small_dir).cache()
+    df = read_follows(spark, small_dir).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")

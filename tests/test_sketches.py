@@ -17,7 +17,9 @@ from edgewise.sources.tables import read_follows
 
 @pytest.fixture(scope="module")
 def follows(spark, test_data_root):
-    return read_follows(spark, f"{test_data_root}/sf0.01").cache()
+    df = read_follows(spark, f"{test_data_root}/sf0.01").cache()
+    yield df
+    df.unpersist()
 
 
 def test_distinct_estimates(follows):
