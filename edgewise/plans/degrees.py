@@ -39,7 +39,7 @@ from edgewise.sources.files import (
     write_lines,
 )
 from edgewise.sources.follows import parse_follows_lenient, read_follows_input
-from edgewise.sources.tables import read_follow_lines, read_follows, table_path
+from edgewise.sources.tables import read_follows, table_path
 
 DEGREE_DISTRIBUTION_SQL = """
 SELECT degree, COUNT(*) AS n_users
@@ -144,16 +144,28 @@ def degree_distribution_by_frequency_from_tables(spark: SparkSession, data_dir:
     return hist
 
 
-def degree_distribution_lenient_job(spark: SparkSession, lines: DataFrame, output_dir: str) -> DataFrame:
-    """Histogram from raw lines with a forgiving parse; writes ``degree,n_users`` CSV lines."""
+def degree_distribution_lenient_job(
+    spark: SparkSession, input_path: str, output_dir: str, input_format: str = "lines"
+) -> DataFrame:
+    """Histogram from raw follow lines with a forgiving parse; writes ``degree,n_users`` CSV lines.
+
+    ``input_format`` is ``"lines"`` for a Parquet line table with a ``line`` column, or
+    ``"text"`` for raw ``user_id,follower_id`` text files. Returns the written lines read back.
+    """
+    if input_format == "lines":
+        lines = spark.read.parquet(input_path).select("line")
+    elif input_format == "text":
+        lines = read_lines(spark, input_path)
+    else:
+        raise ValueError(f"unknown input format {input_format!r}")
     hist = lenient_degree_histogram(parse_follows_lenient(lines))
     write_csv(hist, output_dir)
     return read_csv(spark, output_dir, schemas.DEGREE_HISTOGRAM)
 
 
 def degree_distribution_lenient_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = read_follow_lines(spark, data_dir)
-    return degree_distribution_lenient_job(spark, lines, new_work_dir(spark, "degree-lenient"))
+    out = new_work_dir(spark, "degree-lenient")
+    return degree_distribution_lenient_job(spark, table_path(data_dir, "follow_lines"), out)
 
 
 def degree_distribution_sql(spark: SparkSession, follows: DataFrame, prefix: str = "edgewise") -> DataFrame:

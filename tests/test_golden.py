@@ -13,9 +13,14 @@ from pyspark.sql import types as T
 from edgewise import schemas
 from edgewise.operators.degrees import degree_histogram, lenient_degree_histogram, orient_edges
 from edgewise.operators.matrix import matrix_add_row_sums
-from edgewise.plans.degrees import degree_distribution_by_frequency, degree_distribution_sql
+from edgewise.plans.degrees import (
+    degree_distribution_by_frequency,
+    degree_distribution_lenient_job,
+    degree_distribution_sql,
+)
 from edgewise.plans.hops import shortest_hop_levels
 from edgewise.plans.ranks import pagerank_rounds
+from edgewise.sources.files import write_lines
 from edgewise.sources.follows import parse_follows_lenient, parse_follows_strict
 
 from conftest import rows
@@ -149,3 +154,10 @@ def test_empty_graph(spark):
     assert pagerank_rounds(spark, edges, scratch()).count() == 0
     assert shortest_hop_levels(spark, edges, f"{scratch()}/s-").count() == 0
     assert degree_histogram(follows_df(spark, [])).count() == 0
+
+
+def test_lenient_job_from_text_folder(spark):
+    src, out = f"{scratch()}/in", f"{scratch()}/out"
+    write_lines(spark.createDataFrame([(x,) for x in DIRTY_LINES], "line string"), src)
+    got = degree_distribution_lenient_job(spark, src, out, input_format="text")
+    assert sorted(rows(got)) == [(0, 1), (1, 1), (2, 1), (3, 0)]
