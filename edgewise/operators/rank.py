@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.layout import EdgeLayout
+from edgewise.operators.skew import SkewSettings, keyed_join_with_hot_split
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
@@ -62,15 +63,19 @@ def initial_ranks(vertices: DataFrame, constants: RankConstants) -> DataFrame:
     return vertices.select("id", "degree", F.lit(constants.initial).alias("rank"))
 
 
-def edge_contributions(edges: DataFrame, ranked: DataFrame) -> DataFrame:
-    """``(src, dst, share)``: each edge carries its source's ``rank / degree``."""
-    v = ranked.alias("v")
-    e = edges.alias("e")
-    return e.join(v, F.col("e.src") == F.col("v.id")).select(
-        F.col("e.src").alias("src"),
-        F.col("e.dst").alias("dst"),
-        (F.col("v.rank") / F.col("v.degree")).alias("share"),
+def edge_contributions(
+    edges: DataFrame, ranked: DataFrame, skew: SkewSettings | None = None
+) -> DataFrame:
+    """``(src, dst, share)``: each edge carries its source's ``rank / degree``.
+
+    Sources with a very large out-degree are joined map-side (see ``keyed_join_with_hot_split``).
+    """
+    sources = ranked.where(F.col("degree") > 0).select(
+        F.col("id").alias("src"), (F.col("rank") / F.col("degree")).alias("share"), "degree"
     )
+    counts = sources.select("src", F.col("degree").alias("n"))
+    joined = keyed_join_with_hot_split(edges.select("src", "dst"), sources.drop("degree"), "src", skew, counts)
+    return joined.select("src", "dst", "share")
 
 
 def sum_contributions(shares: DataFrame) -> DataFrame:

@@ -69,3 +69,32 @@ def replicate_hot(df: DataFrame, hot: DataFrame, key: str = "id") -> DataFrame:
     return joined.select(
         *[df[c] for c in df.columns], F.explode(F.sequence(F.lit(0), blocks - 1)).alias("salt")
     )
+
+
+def keyed_join_with_hot_split(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    settings: SkewSettings | None = None,
+    counts: DataFrame | None = None,
+) -> DataFrame:
+    """Inner join of ``many`` (many rows per ``key``) with ``one`` (one row per ``key``).
+
+    Keys holding more than the hot threshold of ``many``'s rows are joined map-side against a
+    broadcast of their ``one`` rows, so no task receives a hot key's rows; the remaining keys go
+    through the ordinary shuffled join. The hot set has at most ``settings.max_hot_keys`` keys,
+    which bounds the broadcast. ``counts`` -- ``(key, n)`` rows per key of ``many``, when known.
+    """
+    settings = settings or SkewSettings()
+    if counts is None:
+        counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    stats = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
+    total, largest = int(stats[0]), int(stats[1])
+    if largest <= settings.threshold(total):
+        return many.join(one, key)
+    hot_ids = [r[0] for r in counts.where(F.col("n") > settings.threshold(total)).select(key).collect()]
+    hot = one.sparkSession.createDataFrame([(k,) for k in hot_ids], one.select(key).schema)
+    hot_one = one.join(F.broadcast(hot), key, "left_semi")
+    hot_many = many.join(F.broadcast(hot), key, "left_semi")
+    cold_many = many.join(F.broadcast(hot), key, "left_anti")
+    return cold_many.join(one, key).unionByName(hot_many.join(F.broadcast(hot_one), key))

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from edgewise import schemas
 from edgewise.operators.components import component_sizes, weak_components
-from edgewise.operators.degrees import orient_edges
+from edgewise.operators.degrees import orient_edges, out_degree
 from edgewise.operators.hops import relax_distances, seed_distances
 from edgewise.operators.layout import build_edge_layout
-from edgewise.operators.skew import SkewSettings
+from edgewise.operators.skew import SkewSettings, keyed_join_with_hot_split
 from edgewise.plans.hops import shortest_hop_levels
 from edgewise.plans.ranks import pagerank_rounds, propagate_ranks
 from edgewise.session import is_committed
@@ -167,3 +167,17 @@ def test_weak_components_odd_shapes(spark):
     pairs += [(500, 500), (601, 600), (601, 600)]
     df = spark.createDataFrame(pairs, schemas.FOLLOWS)
     assert sorted(rows(weak_components(df))) == union_find_components(pairs)
+
+
+def test_hot_split_join_matches_plain_join(spark, follows):
+    edges = orient_edges(follows)
+    one = out_degree(edges).withColumnRenamed("id", "src")
+    plain = sorted(rows(edges.join(one, "src")))
+    split = keyed_join_with_hot_split(edges, one, "src", SPLIT_EVERYTHING)
+    assert sorted(rows(split)) == plain
+    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+
+
+def test_weak_components_with_hot_split(spark, follows, follow_pairs):
+    got = sorted(rows(weak_components(follows, SPLIT_EVERYTHING)))
+    assert got == union_find_components(follow_pairs)
