@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,17 +138,27 @@ def relax_distances(state: DataFrame, layout: EdgeLayout, rounds: int = 1) -> Da
     return current
 
 
-def next_level(layout: EdgeLayout, level: DataFrame, reached: DataFrame, distance: int) -> DataFrame:
-    """Vertices first reached at ``distance``: targets of ``level`` not yet in ``reached``.
+def next_level(layout: EdgeLayout, frontier: DataFrame, visited: list[DataFrame], distance: int) -> DataFrame:
+    """Vertices first reached at ``distance``: targets of ``frontier`` in none of ``visited``.
 
-    Targets (deduplicated on the map side) and reached vertices meet in one aggregation.
+    ``visited`` holds the earlier levels, each ideally partitioned and sorted by ``id`` like the
+    edge layout (see ``partitioned_level``). Then only the candidate targets, deduplicated on the
+    map side, are shuffled; the frontier meets the edges and the targets meet every earlier level
+    without moving those tables.
     """
-    targets = layout.join_sources(level.select("id")).select(
-        F.col("dst").alias("id"), F.lit(False).alias("seen")
+    targets = layout.join_sources(frontier.select("id")).select(F.col("dst").alias("id")).distinct()
+    for level in visited:
+        targets = targets.join(level.select("id"), "id", "left_anti")
+    return targets.select("id", F.lit(distance).alias("distance"))
+
+
+def partitioned_level(level: DataFrame, num_partitions: int) -> DataFrame:
+    """A level hash-partitioned and sorted by ``id`` and kept for the rest of the search."""
+    return (
+        level.repartition(num_partitions, "id")
+        .sortWithinPartitions("id")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    known = reached.select("id", F.lit(True).alias("seen"))
-    merged = targets.unionByName(known).groupBy("id").agg(F.max("seen").alias("seen"))
-    return merged.where(~F.col("seen")).select("id", F.lit(distance).alias("distance"))
 
 
 def level_zero(edges: DataFrame, sources: Iterable[int] = DEFAULT_SOURCES) -> DataFrame:

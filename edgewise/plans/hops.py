@@ -36,6 +36,7 @@ from edgewise.operators.hops import (
     merge_vertex_state,
     min_distance,
     next_level,
+    partitioned_level,
     relax_distances,
     seed_distances,
 )
@@ -137,7 +138,9 @@ def shortest_hop_levels(
     """
     sources = list(sources)
     stage0 = _level_path(temp_prefix, 0)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     layout = None
+    kept: list[DataFrame] = []
     r = 0
     try:
         if not is_committed(spark, stage0):
@@ -158,8 +161,9 @@ def shortest_hop_levels(
                     )
                     degrees = graph.select("id", F.size("following").cast("bigint").alias("degree"))
                     layout = build_edge_layout(flat, skew, degrees=degrees)
-                reached = reduce(DataFrame.unionByName, levels)
-                next_level(layout, levels[-1], reached, r).write.mode("overwrite").parquet(path)
+                if len(kept) < len(levels):
+                    kept += [partitioned_level(lv, parts) for lv in levels[len(kept):]]
+                next_level(layout, kept[-1], kept, r).write.mode("overwrite").parquet(path)
             level = spark.read.schema(_DISTANCES).parquet(path)
             if level.isEmpty():
                 break
@@ -167,6 +171,8 @@ def shortest_hop_levels(
     finally:
         if layout is not None:
             layout.release()
+        for lv in kept:
+            lv.unpersist()
     return reduce(DataFrame.unionByName, levels)
 
 
