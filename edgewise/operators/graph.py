@@ -156,6 +156,18 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     )
 
 
+def adjacency_blocks(salted_edges: DataFrame) -> DataFrame:
+    """``(id, block, following)``: adjacency lists cut into blocks by the edges' ``salt``.
+
+    Edges of a hot source carry salts ``0 .. n_blocks-1`` (see ``operators.skew``), so its list
+    is spread over ``n_blocks`` rows and tasks; every other source has one block, 0. Each array
+    then holds about as many entries as the hot threshold at most, whatever the out-degree.
+    """
+    return salted_edges.groupBy(F.col("src").alias("id"), F.col("salt").alias("block")).agg(
+        F.array_sort(F.collect_list("dst")).alias("following")
+    )
+
+
 def stored_adjacency_lists(edges: DataFrame, path: str) -> DataFrame:
     """``adjacency_lists`` stored as a typed Parquet stage and read back."""
     return materialize_stage(adjacency_lists(edges), path)

@@ -72,13 +72,14 @@ def reachable_only(state: DataFrame) -> DataFrame:
 
 
 def adjacency_state(adjacency: DataFrame, sources: Iterable[int] = DEFAULT_SOURCES) -> DataFrame:
-    """``(id, distance, following)``: adjacency lists with seeded distances."""
+    """``(id, distance, following)``: adjacency lists with seeded distances.
+
+    Extra columns of ``adjacency`` (such as a list's block number) are kept.
+    """
     sources = list(sources)
-    return adjacency.select(
-        "id",
-        F.when(F.col("id").isin(sources), F.lit(0)).otherwise(_null_distance()).alias("distance"),
-        "following",
-    )
+    seeded = F.when(F.col("id").isin(sources), F.lit(0)).otherwise(_null_distance())
+    extra = [c for c in adjacency.columns if c not in ("id", "following")]
+    return adjacency.select("id", seeded.alias("distance"), "following", *extra)
 
 
 def expand_neighbors(state_with_lists: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 ``shortest_hops_job`` is the resumable end-to-end job:
 
-* stage 0, stored at ``<temp_prefix>0``: adjacency lists with seeded distances;
+* stage 0, stored at ``<temp_prefix>0``: adjacency lists with seeded distances, as
+  ``(id, block, distance, following)``; a source with a very large out-degree has its list cut
+  into several blocks, every other source has one block;
 * round ``r``, stored at ``<temp_prefix><r>``: the vertices first reached at distance ``r``
   (breadth-first levels, so each round writes only what is new);
 * after a stop, completed stages (those with a commit marker) are reused, and the job continues
@@ -25,7 +27,7 @@ from pyspark.sql import types as T
 
 from edgewise.functions.report import format_report
 from edgewise.operators.degrees import orient_edges, sort_by_key, value_histogram
-from edgewise.operators.graph import adjacency_lists
+from edgewise.operators.graph import adjacency_blocks, adjacency_lists
 from edgewise.operators.hops import (
     DEFAULT_MAX_HOPS,
     DEFAULT_SOURCES,
@@ -144,13 +146,18 @@ def shortest_hop_levels(
     r = 0
     try:
         if not is_committed(spark, stage0):
-            # The persisted layout is already partitioned by source, so the adjacency lists of
-            # stage 0 are collected from it without another shuffle of the edges.
+            # The persisted layout is already partitioned by source (and block), so the adjacency
+            # lists of stage 0 are collected from it without another shuffle of the edges. A hot
+            # source's list is stored in several blocks, so no row holds an unbounded array.
             layout = build_edge_layout(edges.select("src", "dst"), skew)
-            lists = adjacency_lists(layout.edges.select("src", "dst"))
-            adjacency_state(lists, sources).write.mode("overwrite").parquet(stage0)
+            if layout.n_hot:
+                lists = adjacency_blocks(layout.edges)
+            else:
+                lists = adjacency_lists(layout.edges).withColumn("block", F.lit(0))
+            stage = adjacency_state(lists, sources).select("id", "block", "distance", "following")
+            stage.write.mode("overwrite").parquet(stage0)
         graph = spark.read.parquet(stage0)
-        levels = [graph.where(F.col("distance") == 0).select("id", "distance")]
+        levels = [graph.where(F.col("distance") == 0).select("id", "distance").distinct()]
         while max_hops is None or r < max_hops:
             r += 1
             path = _level_path(temp_prefix, r)
@@ -159,7 +166,9 @@ def shortest_hop_levels(
                     flat = graph.select(
                         F.col("id").alias("src"), F.explode("following").alias("dst")
                     )
-                    degrees = graph.select("id", F.size("following").cast("bigint").alias("degree"))
+                    degrees = graph.groupBy("id").agg(
+                        F.sum(F.size("following")).cast("bigint").alias("degree")
+                    )
                     layout = build_edge_layout(flat, skew, degrees=degrees)
                 if len(kept) < len(levels):
                     kept += [partitioned_level(lv, parts) for lv in levels[len(kept):]]

@@ -181,3 +181,12 @@ def test_hot_split_join_matches_plain_join(spark, follows):
 def test_weak_components_with_hot_split(spark, follows, follow_pairs):
     got = sorted(rows(weak_components(follows, SPLIT_EVERYTHING)))
     assert got == union_find_components(follow_pairs)
+
+
+def test_stage_zero_cuts_hot_lists_into_blocks(spark, follows):
+    prefix = f"{scratch()}/state-"
+    shortest_hop_levels(spark, orient_edges(follows), prefix, skew=SPLIT_EVERYTHING)
+    stage = spark.read.parquet(f"{prefix}0")
+    assert stage.groupBy("id").count().agg(F.max("count")).first()[0] > 1
+    assert stage.agg(F.sum(F.size("following"))).first()[0] == follows.count()
+    assert stage.select("id", "block").distinct().count() == stage.count()
