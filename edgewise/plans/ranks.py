@@ -8,7 +8,7 @@ layout; each round shuffles only per-source shares and partially aggregated tota
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgewise.functions.report import format_report
@@ -70,6 +70,14 @@ SELECT (SELECT COUNT(*) FROM v) AS n_vertices, (SELECT COUNT(*) FROM deg) AS n_s
 
 PROPAGATE_SQL = PAGERANK_SQL
 
+PAGERANK_ROUND_DELTAS_SQL = f"""
+WITH RECURSIVE {_RANK_CTES}
+SELECT CAST(cur.step AS INTEGER) AS round, SUM(ABS(cur.rank - prev.rank)) AS l1_change,
+       MAX(ABS(cur.rank - prev.rank)) AS max_change
+FROM pr cur JOIN pr prev ON prev.id = cur.id AND prev.step = cur.step - 1
+GROUP BY cur.step ORDER BY cur.step
+"""
+
 _R0_CTES = """
 deg AS (SELECT follower_id AS id, COUNT(*) AS degree FROM follows GROUP BY 1),
 v AS (SELECT follower_id AS id FROM follows UNION SELECT user_id FROM follows),
@@ -227,6 +235,42 @@ def pagerank_rank_mass_from_tables(spark: SparkSession, data_dir: str) -> DataFr
     )
 
 
+def stored_rounds(spark: SparkSession, work_dir: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
+    """``(round, id, rank)`` for rounds 0 to ``iterations`` as stored by ``pagerank_rounds``."""
+    vertices = spark.read.parquet(_vertices_path(work_dir))
+    constants = rank_constants(vertices)
+    frames = [initial_ranks(vertices, constants).select(F.lit(0).alias("round"), "id", "rank")]
+    for t in range(1, iterations + 1):
+        frames.append(spark.read.parquet(_round_path(work_dir, t)).select(F.lit(t).alias("round"), "id", "rank"))
+    result = frames[0]
+    for df in frames[1:]:
+        result = result.unionByName(df)
+    return result
+
+
+def round_deltas(rounds: DataFrame) -> DataFrame:
+    """``(round, l1_change, max_change)``: how much the ranks moved in each round.
+
+    Each account's rows (one per round) meet in one window partition, so the job shuffles the
+    stored rounds once.
+    """
+    by_account = Window.partitionBy("id").orderBy("round")
+    change = F.abs(F.col("rank") - F.lag("rank").over(by_account))
+    steps = rounds.select("round", change.alias("change")).where(F.col("change").isNotNull())
+    return (
+        steps.groupBy("round")
+        .agg(F.sum("change").alias("l1_change"), F.max("change").alias("max_change"))
+        .orderBy("round")
+    )
+
+
+def pagerank_round_deltas_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per round, the total and the largest absolute rank change, to watch the rounds settle."""
+    work = new_work_dir(spark, "pagerank-deltas")
+    pagerank_rounds(spark, orient_edges(read_follows(spark, data_dir)), work)
+    return round_deltas(stored_rounds(spark, work))
+
+
 def _round_zero(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RankConstants]:
     follows = read_follows(spark, data_dir)
     vertices = vertex_table(follows)
