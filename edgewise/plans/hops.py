@@ -47,7 +47,8 @@ from edgewise.operators.skew import SkewSettings
 from edgewise.session import is_committed, new_work_dir
 from edgewise.sources.files import read_key_values, write_key_values, write_lines
 from edgewise.sources.follows import read_follows_input
-from edgewise.sources.tables import read_follows, table_path
+from edgewise.plans.lines import INGEST_FOLLOW_LINES_SQL, ingest_follow_lines
+from edgewise.sources.tables import read_follow_lines, read_follows, table_path
 
 _SEEDS = "(1, 14701391)"
 
@@ -117,6 +118,18 @@ SELECT ids.id,
 FROM ids LEFT JOIN adj ON adj.id = ids.id LEFT JOIN offers ON offers.id = ids.id
 """
 
+HOP_DISTRIBUTION_FROM_INGESTED_SQL = f"""
+WITH RECURSIVE kept AS ({INGEST_FOLLOW_LINES_SQL}),
+reach(id, distance) AS (
+  SELECT DISTINCT follower_id, 0 FROM kept WHERE follower_id IN {_SEEDS}
+  UNION
+  SELECT k.user_id, r.distance + 1 FROM reach r JOIN kept k ON k.follower_id = r.id
+  WHERE r.distance < 5),
+best AS (SELECT id, MIN(distance) AS distance FROM reach GROUP BY id)
+SELECT CAST(distance AS INTEGER) AS distance, COUNT(*) AS n_vertices
+FROM best GROUP BY distance ORDER BY distance
+"""
+
 _DISTANCES = T.StructType(
     [T.StructField("id", T.LongType()), T.StructField("distance", T.IntegerType())]
 )
@@ -234,6 +247,20 @@ def hop_distribution_unbounded_from_tables(spark: SparkSession, data_dir: str) -
     return hop_distribution(shortest_hops_unbounded_from_tables(spark, data_dir))
 
 
+def hop_distribution_from_ingested_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-hop histogram over follows ingested exactly once from the raw lines.
+
+    Runs the line ingest into a fresh follows table, then the hop job on it, so the result can be
+    compared with the histogram of the typed follows table.
+    """
+    work = new_work_dir(spark, "hops-from-ingested")
+    stored = ingest_follow_lines(
+        spark, read_follow_lines(spark, data_dir), f"{work}/follows", f"{work}/quarantine"
+    )
+    edges = orient_edges(stored.select("user_id", "follower_id"))
+    return hop_distribution(shortest_hop_levels(spark, edges, f"{work}/state-"))
+
+
 def seed_distances_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return seed_distances(orient_edges(read_follows(spark, data_dir)))
 
