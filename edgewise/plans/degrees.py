@@ -138,10 +138,20 @@ def _report_read_back(spark: SparkSession, path: str, pattern: str, key_type: st
 
 
 def degree_distribution_by_frequency_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Also writes the report as ``(degree,n_users)`` lines in output order."""
+    """Writes the report as ``(degree,n_users)`` lines in output order and returns it read back.
+
+    Reading the small report back, instead of returning the histogram's plan, avoids scanning
+    the follow table a second time.
+    """
     hist = degree_distribution_by_frequency(read_follows(spark, data_dir))
-    write_lines(format_report(hist, "tuple", "degree", "n_users"), new_work_dir(spark, "degree-by-frequency"))
-    return hist
+    out = new_work_dir(spark, "degree-by-frequency")
+    write_lines(format_report(hist, "tuple", "degree", "n_users"), out)
+    pair = r"^\((-?\d+),(-?\d+)\)$"
+    back = read_lines(spark, out).select(
+        F.regexp_extract("line", pair, 1).cast("bigint").alias("degree"),
+        F.regexp_extract("line", pair, 2).cast("bigint").alias("n_users"),
+    )
+    return sort_by_value_desc(back, "n_users", "degree")
 
 
 def degree_distribution_lenient_job(
