@@ -20,6 +20,17 @@ from edgewise.operators.degrees import out_degree
 from edgewise.operators.skew import SkewSettings, hot_keys, replicate_hot, salt_edges
 
 
+def layout_partitions(spark) -> int:
+    """Partitions for the persisted edges: exactly ``spark.sql.shuffle.partitions``.
+
+    Every shuffle of a round (state to the edges, targets and totals by id) uses the session's
+    shuffle partition count, so a layout with the same count lines up with all of them and is
+    never re-shuffled; with a different count Spark would move one side again in every join.
+    Size ``spark.sql.shuffle.partitions`` for the data (edges / partitions of about 8 million).
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 HOT_SCHEMA = T.StructType(
     [T.StructField("hot_key", T.LongType()), T.StructField("n_blocks", T.IntegerType())]
 )
@@ -38,6 +49,7 @@ class EdgeLayout:
     hot: DataFrame
     n_hot: int
     n_edges: int
+    num_partitions: int
 
     def join_sources(self, state: DataFrame, key: str = "id") -> DataFrame:
         """Each edge with the state row of its source; ``state`` has one row per ``key``.
@@ -89,7 +101,7 @@ def build_edge_layout(
     else:
         hot_rows = []
     hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = num_partitions or layout_partitions(spark)
     flat = edges.select("src", "dst")
     keys = ["src", "salt"] if hot_rows else ["src"]
     laid_out = salt_edges(flat, hot) if hot_rows else flat
@@ -99,4 +111,6 @@ def build_edge_layout(
         .sortWithinPartitions(*keys)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return EdgeLayout(edges=laid_out, hot=hot, n_hot=len(hot_rows), n_edges=n_edges)
+    return EdgeLayout(
+        edges=laid_out, hot=hot, n_hot=len(hot_rows), n_edges=n_edges, num_partitions=parts
+    )

@@ -153,7 +153,6 @@ def shortest_hop_levels(
     """
     sources = list(sources)
     stage0 = _level_path(temp_prefix, 0)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     layout = None
     kept: list[DataFrame] = []
     r = 0
@@ -184,6 +183,7 @@ def shortest_hop_levels(
                     )
                     layout = build_edge_layout(flat, skew, degrees=degrees)
                 if len(kept) < len(levels):
+                    parts = layout.num_partitions
                     kept += [partitioned_level(lv, parts) for lv in levels[len(kept):]]
                 next_level(layout, kept[-1], kept, r).write.mode("overwrite").parquet(path)
             level = spark.read.schema(_DISTANCES).parquet(path)
