@@ -2,9 +2,11 @@
 
 Every round of shortest hops, rank propagation or relaxation joins some per-vertex state to the
 edges on the edge source. Re-reading and re-shuffling all edges each round would dominate the
-cost, so the edges are shuffled once by ``(src, salt)`` and persisted; each round then shuffles
-only the (much smaller) per-vertex state to meet them. Hot sources are split into blocks
-(see ``operators.skew``) so that no join task receives a huge share of the edges.
+cost, so the edges are shuffled once by ``src`` (by ``(src, salt)`` when hot sources are split),
+sorted within partitions and persisted; each round then shuffles only the (much smaller)
+per-vertex state to meet them, and state already partitioned by ``id`` the same way (such as a
+kept breadth-first level) meets them without any shuffle. Hot sources are split into blocks (see
+``operators.skew``) so that no join task receives a huge share of the edges.
 """
 
 from __future__ import annotations
