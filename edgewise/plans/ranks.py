@@ -29,7 +29,7 @@ from edgewise.operators.rank import (
 )
 from edgewise.operators.skew import SkewSettings
 from edgewise.session import is_committed, new_work_dir
-from edgewise.sources.files import materialize_stage, read_lines, write_lines
+from edgewise.sources.files import materialize_stage, write_lines
 from edgewise.sources.follows import read_follows_input
 from edgewise.sources.tables import read_follows, table_path
 
@@ -213,13 +213,14 @@ def pagerank_top30_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank_report_lines_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report written as a text folder and read back in report order."""
+    """The report lines, written as a text folder and returned in report order.
+
+    The order comes from the full-precision ranks of the top 30, not from the printed ones, so
+    two ranks that print alike keep their true order.
+    """
     work = new_work_dir(spark, "pagerank-report")
-    pagerank_top30_job(spark, table_path(data_dir, "follows"), f"{work}/rounds", f"{work}/report")
-    lines = read_lines(spark, f"{work}/report").select("line")
-    rank_text = F.regexp_extract("line", r"\t(.*)$", 1).cast("double")
-    id_text = F.trim(F.regexp_extract("line", r"^([^\t]*)\t", 1)).cast("bigint")
-    return lines.orderBy(rank_text.desc(), id_text.asc())
+    top = pagerank_top30_job(spark, table_path(data_dir, "follows"), f"{work}/rounds", f"{work}/report")
+    return rank_report_lines(top)
 
 
 def pagerank_rank_mass_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

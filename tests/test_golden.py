@@ -19,8 +19,8 @@ from edgewise.plans.degrees import (
     degree_distribution_sql,
 )
 from edgewise.plans.hops import shortest_hop_levels
-from edgewise.plans.ranks import pagerank_rounds
-from edgewise.sources.files import write_lines
+from edgewise.plans.ranks import pagerank_rounds, pagerank_top30_job, rank_report_lines
+from edgewise.sources.files import read_lines, write_lines
 from edgewise.sources.follows import parse_follows_lenient, parse_follows_strict
 
 from conftest import rows
@@ -161,3 +161,14 @@ def test_lenient_job_from_text_folder(spark):
     write_lines(spark.createDataFrame([(x,) for x in DIRTY_LINES], "line string"), src)
     got = degree_distribution_lenient_job(spark, src, out, input_format="text")
     assert sorted(rows(got)) == [(0, 1), (1, 1), (2, 1), (3, 0)]
+
+
+def test_rank_report_written_and_ordered(spark):
+    work = scratch()
+    follows_path = f"{work}/follows"
+    follows_df(spark, SMALL_GRAPH).write.parquet(follows_path)
+    top = pagerank_top30_job(spark, follows_path, f"{work}/rounds", f"{work}/report")
+    lines = [r[0] for r in rank_report_lines(top).collect()]
+    assert sorted(lines) == sorted(r[0] for r in read_lines(spark, f"{work}/report").select("line").collect())
+    assert [line.split("\t")[0].strip() for line in lines] == ["6", "7", "1", "3", "4", "2", "5"]
+    assert lines[0] == "           6\t0.182271"
