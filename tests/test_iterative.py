@@ -190,3 +190,19 @@ def test_stage_zero_cuts_hot_lists_into_blocks(spark, follows):
     assert stage.groupBy("id").count().agg(F.max("count")).first()[0] > 1
     assert stage.agg(F.sum(F.size("following"))).first()[0] == follows.count()
     assert stage.select("id", "block").distinct().count() == stage.count()
+
+
+def test_iterative_results_independent_of_partition_count(spark, follows, follow_pairs):
+    edges = orient_edges(follows)
+    base = _ranks(pagerank_rounds(spark, edges, scratch()))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        other = _ranks(pagerank_rounds(spark, edges, scratch()))
+        hops = sorted(rows(shortest_hop_levels(spark, edges, f"{scratch()}/s-")))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert other.keys() == base.keys()
+    for k, v in base.items():
+        assert other[k] == pytest.approx(v, rel=1e-12)
+    assert hops == python_bfs(follow_pairs, (1, 14701391), 5)
