@@ -172,3 +172,10 @@ def test_rank_report_written_and_ordered(spark):
     assert sorted(lines) == sorted(r[0] for r in read_lines(spark, f"{work}/report").select("line").collect())
     assert [line.split("\t")[0].strip() for line in lines] == ["6", "7", "1", "3", "4", "2", "5"]
     assert lines[0] == "           6\t0.182271"
+
+
+def test_strict_parse_of_bare_lines(spark):
+    bare = spark.createDataFrame([("4,5",), ("x,1",)], "line string")
+    with pytest.raises(Exception, match="x,1"):
+        parse_follows_strict(bare).collect()
+    assert rows(parse_follows_strict(bare.limit(1))) == [(4, 5)]
