@@ -15,7 +15,9 @@ from edgewise import schemas
 from edgewise.operators.components import component_sizes, weak_components
 from edgewise.operators.degrees import orient_edges, out_degree
 from edgewise.operators.hops import relax_distances, seed_distances
+from edgewise.operators.graph import vertex_table
 from edgewise.operators.layout import build_edge_layout
+from edgewise.operators.rank import propagate
 from edgewise.operators.skew import SkewSettings, keyed_join_with_hot_split
 from edgewise.plans.hops import shortest_hop_levels
 from edgewise.plans.ranks import pagerank_rounds, propagate_ranks
@@ -206,3 +208,29 @@ def test_iterative_results_independent_of_partition_count(spark, follows, follow
     for k, v in base.items():
         assert other[k] == pytest.approx(v, rel=1e-12)
     assert hops == python_bfs(follow_pairs, (1, 14701391), 5)
+
+
+def test_propagate_expresses_shortest_hops(spark, follows, follow_pairs):
+    edges = orient_edges(follows)
+    layout = build_edge_layout(edges)
+    sources = (1, 14701391)
+    vertices = vertex_table(follows).select(
+        "id",
+        "degree",
+        F.when(F.col("id").isin(list(sources)) & (F.col("degree") > 0), F.lit(0))
+        .cast("int")
+        .alias("value"),
+    )
+    try:
+        result = propagate(
+            vertices,
+            layout,
+            send=lambda: F.col("value") + 1,
+            merge=F.min,
+            update=lambda: F.least(F.col("value"), F.col("msg")),
+            rounds=5,
+        ).where(F.col("value").isNotNull())
+        got = sorted(rows(result.select("id", "value")))
+    finally:
+        layout.release()
+    assert got == python_bfs(follow_pairs, sources, 5)
