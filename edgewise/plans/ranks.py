@@ -1,9 +1,11 @@
 """Fixed-round rank jobs over the follow graph and their single-round building blocks.
 
-``pagerank_job`` stores the vertex table after every round at ``<work_dir>/round-<t>``. A stored
-round both cuts the lineage (each round reads the previous one back) and lets a stopped run
-resume from the last completed round. The edges are shuffled once into a persisted, skew-split
-layout; each round shuffles only per-source shares and partially aggregated totals.
+``pagerank_job`` stores the vertex table ``(id, degree)`` once at ``<work_dir>/vertices`` (round 0
+is that table with the constant starting rank) and the ranks after every round at
+``<work_dir>/round-<t>``. A stored round both cuts the lineage (each round reads the previous
+one back) and lets a stopped run resume from the last completed round. The edges are shuffled
+once into a persisted, skew-split layout; each round shuffles only per-source shares and, in one
+aggregation with the current ranks, the partially aggregated arriving shares.
 """
 
 from __future__ import annotations
