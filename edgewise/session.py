@@ -22,10 +22,22 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+# Private folders made for local sessions that name no checkpoint folder, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def work_root(spark: SparkSession) -> str:
-    """Return the shared folder for stages and checkpoints, registering it as checkpoint dir."""
-    root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    """Return the shared folder for stages and checkpoints, registering it as checkpoint dir.
+
+    The folder is ``spark.checkpoint.dir``, else the checkpoint folder already set on the
+    SparkContext. Only a local session with neither gets a private temporary folder.
+    """
     sc = spark.sparkContext
+    root = (
+        spark.conf.get(CHECKPOINT_DIR_KEY, None)
+        or _LOCAL_ROOTS.get(sc.applicationId)
+        or sc.getCheckpointDir()
+    )
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
@@ -33,7 +45,7 @@ def work_root(spark: SparkSession) -> str:
                 "stages and checkpoints"
             )
         root = tempfile.mkdtemp(prefix="edgewise-work-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
+        _LOCAL_ROOTS[sc.applicationId] = root
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
