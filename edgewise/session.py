@@ -9,6 +9,7 @@ and single-machine runs need.
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -69,3 +70,13 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared checkpoint folder (survives executor loss)."""
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files and checkpoints that nothing refers to any more.
+
+    Spark deletes them when the driver collects garbage, which may be long after a step of a large job
+    has ended. Call this between such steps.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
