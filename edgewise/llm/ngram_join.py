@@ -31,7 +31,7 @@ from pyspark.sql import Window as W
 
 from edgewise.llm.text import WordHasher, mix, runs, shingle_sets
 from edgewise.operators.components import weak_components
-from edgewise.session import reliable_checkpoint
+from edgewise.session import free_shuffles, reliable_checkpoint
 
 WIDTH = 5
 PERCENT = 75
@@ -77,6 +77,8 @@ def _clusters(docs: DataFrame, originals: DataFrame, key: str, text: str) -> Dat
     entries = prefixes.where("doc IS NOT NULL").select("doc", "shared", F.explode("hashes").alias("hash"))
     common = entries.groupBy("hash").count().where("count > 1").select("hash")
     hits = reliable_checkpoint(entries.join(common, "hash").join(originals, "doc", "left_semi"))
+    del prefixes, entries, common
+    free_shuffles(docs.sparkSession)
     for _ in range(2):  # what leaves makes other hashes rare, so a second pass removes more
         enough = hits.groupBy("doc").agg(F.count("*").alias("n"), F.max("shared").alias("e")).where("n >= e")
         hits = hits.join(enough.select("doc"), "doc", "left_semi")
@@ -144,6 +146,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     classes = full.groupBy("whole", "parity", "n").agg(F.min("doc").alias("original"))
     copies = full.join(classes, ["whole", "parity", "n"]).where("doc > original").select("doc", "original")
     clusters = reliable_checkpoint(_clusters(docs, classes.select(F.col("original").alias("doc")).distinct(), key, text))
+    free_shuffles(docs.sparkSession)
 
     sizes = clusters.join(full.groupBy("doc").agg(F.max("n").alias("n")), "doc").groupBy("cluster").agg(F.sum("n").alias("total"))
     parts = clusters.join(sizes, "cluster").select("doc", "cluster", F.ceil(F.col("total") / PART_SHINGLES).cast("int").alias("parts"))
