@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import gc
 import tempfile
+import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -76,7 +77,10 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files and checkpoints that nothing refers to any more.
 
     Spark deletes them when the driver collects garbage, which may be long after a step of a large job
-    has ended. Call this between such steps.
+    has ended. Call this between such steps. What the first collection frees may hold on to more, so
+    there is a second one.
     """
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
