@@ -76,9 +76,10 @@ def _clusters(docs: DataFrame, originals: DataFrame, key: str, text: str) -> Dat
     prefixes = _rows(docs, key, text, "doc long, shared long, hashes array<long>", _prefix)
     entries = prefixes.where("doc IS NOT NULL").select("doc", "shared", F.explode("hashes").alias("hash"))
     common = entries.groupBy("hash").count().where("count > 1").select("hash")
-    hits = reliable_checkpoint(entries.join(common, "hash").join(originals, "doc", "left_semi"))
+    hits = reliable_checkpoint(entries.join(common, "hash"))
     del prefixes, entries, common
     free_shuffles(docs.sparkSession)
+    hits = hits.join(originals, "doc", "left_semi")
     for _ in range(2):  # what leaves makes other hashes rare, so a second pass removes more
         enough = hits.groupBy("doc").agg(F.count("*").alias("n"), F.max("shared").alias("e")).where("n >= e")
         hits = hits.join(enough.select("doc"), "doc", "left_semi")
