@@ -77,10 +77,10 @@ def free_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files and checkpoints that nothing refers to any more.
 
     Spark deletes them when the driver collects garbage, which may be long after a step of a large job
-    has ended. Call this between such steps. What the first collection frees may hold on to more, so
-    there is a second one.
+    has ended. Call this between such steps. What one collection frees may hold on to more, and
+    Spark deletes in the background, so there are three with a pause after each.
     """
-    for _ in range(2):
+    for _ in range(3):
         gc.collect()
         spark.sparkContext._jvm.System.gc()
-        time.sleep(0.5)
+        time.sleep(1)
