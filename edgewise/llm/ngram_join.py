@@ -90,7 +90,7 @@ def _clusters(docs: DataFrame, originals: DataFrame, key: str, text: str) -> Dat
     by_rarity = W.partitionBy("doc").orderBy("length", "hash")
     rare = rare.withColumn("at", F.row_number().over(by_rarity)).withColumn("n", F.count("*").over(W.partitionBy("doc")))
     edges = rare.where("at <= n - shared + 1 AND doc > first").select(F.col("doc").alias("user_id"), F.col("first").alias("follower_id"))
-    return weak_components(edges.distinct()).select(F.col("id").alias("doc"), F.col("component").alias("cluster"))
+    return weak_components(reliable_checkpoint(edges.distinct())).select(F.col("id").alias("doc"), F.col("component").alias("cluster"))
 
 
 def t_occurrence_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -160,7 +160,8 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
         .groupBy("cluster", "low", "high")
         .applyInPandas(_search, "a long, b long")
     )
-    every = links.union(copies).toDF("user_id", "follower_id")
+    every = reliable_checkpoint(links.union(copies).toDF("user_id", "follower_id"))
+    free_shuffles(docs.sparkSession)
     groups = weak_components(every).select(F.col("id").alias("doc"), "component")
     return profile.join(groups, "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
