@@ -106,7 +106,7 @@ def train(docs: DataFrame, text: str = "text", lang: str = "lang") -> Model:
 
     read = docs.select(docs[f"`{text}`"].alias("text"), docs[f"`{lang}`"].alias("lang")).dropna()
     sums = read.mapInArrow(counted, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
-    found = sums.toPandas()  # at most BUCKETS + len(SCRIPTS) rows per language
+    found = sums.toArrow().to_pandas()  # at most BUCKETS + len(SCRIPTS) rows per language
     languages = tuple(sorted(found["lang"].unique()))
     counts = np.zeros((BUCKETS + len(SCRIPTS), len(languages)))
     counts[found["feature"], np.searchsorted(languages, found["lang"])] = found["n"]
