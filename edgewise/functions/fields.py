@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Whole-field patterns; [0-9] matches ASCII digits only, so full-width digits fail.
-INTEGER_FIELD_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_FIELD_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Whole-field patterns; [0-9] matches ASCII digits only, so full-width digits fail, and \z is the very
+# end of a field, so a trailing line break fails too.
+INTEGER_FIELD_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_FIELD_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def split_fields(line: Column, sep: str = ",") -> Column:

@@ -36,6 +36,9 @@ FOLLOW_CASES = [
     ("5,", "bad_follower_id", (5, None)),
     ("5,+", "bad_follower_id", (5, None)),
     ("5,6 ", "bad_follower_id", (5, None)),
+    ("5,6\r", "bad_follower_id", (5, None)),
+    ("5,6\n", "bad_follower_id", (5, None)),
+    ("5\r,6", "bad_user_id", (None, 6)),
 ]
 
 MATRIX_CASES = [
@@ -56,6 +59,8 @@ MATRIX_CASES = [
     ("1,2,Infinity", "bad_value", (1, 2, None)),
     ("1,2,1e999", "bad_value", (1, 2, None)),
     ("1,2, 3", "bad_value", (1, 2, None)),
+    ("1,2,3\r", "bad_value", (1, 2, None)),
+    ("1,2,3\n", "bad_value", (1, 2, None)),
     ("1,2,1.2.3", "bad_value", (1, 2, None)),
     ("1,2,e5", "bad_value", (1, 2, None)),
     ("1,2,3d", "bad_value", (1, 2, None)),
