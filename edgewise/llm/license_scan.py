@@ -16,6 +16,8 @@ a notice lies within one.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -109,18 +111,26 @@ def find_licenses(
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
     stride = max(len(notice.split()) for notice in notices)
-    first_words = set()
+    prefixes = []
     for notice in notices:
         own = sorted(set(notice.split()), key=order.index)
-        first_words |= set(own[: len(own) - math.ceil(threshold * len(own)) + 1])
-    wanted = _strings(sorted(first_words))
-    some = F.lit(False)
-    for word in sorted(first_words):
-        some = some | F.col("small").contains(word)
+        need = math.ceil(threshold * len(own))
+        prefixes.append((own[: len(own) - need + 1], own, need))
+    wanted = _strings(sorted({word for first, _, _ in prefixes for word in first}))
+
+    def likely(small: Column) -> Column:
+        """The prefix and length filters for a whole text, before it is cut into words."""
+        return reduce(or_, (
+            reduce(or_, (small.contains(word) for word in first))
+            & (reduce(add, (small.contains(word).cast("int") for word in own)) >= need)
+            for first, own, need in prefixes
+        ))
+
+    small_once = F.array("small")  # a lambda's argument is worked out once, not once for each word
     at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(wanted, F.get("words", i)))
     windows = F.transform(at, lambda i: F.floor(i / stride).cast("int"))
     blocks = (
-        texts.where(some).where(F.arrays_overlap("words", wanted))
+        read.where(F.exists(small_once, likely)).withColumn("words", _words(F.col("small"))).where(F.arrays_overlap("words", wanted))
         .select("key", "check", "words", F.explode(F.array_union(windows, F.transform(windows, lambda w: F.greatest(w - 1, F.lit(0))))).alias("window"))
         .select("key", "check", F.slice("words", F.col("window") * stride + 1, F.lit(2 * stride)).alias("words"))
     )
