@@ -34,6 +34,20 @@ def matrix_add(m: DataFrame, n: DataFrame) -> DataFrame:
     )
 
 
+def matrix_multiply(m: DataFrame, n: DataFrame) -> DataFrame:
+    """``(i, j, value)`` of M times N: each M cell meets the N cells of the row that its column names.
+
+    Missing cells count as zero, and repeated coordinates all take part. Products are summed before
+    they are shuffled; Spark's adaptive execution splits the join where one column holds very many cells.
+    """
+    left, right = m.alias("m"), n.alias("n")
+    return (
+        left.join(right, F.col("m.j") == F.col("n.i"))
+        .groupBy(F.col("m.i").alias("i"), F.col("n.j").alias("j"))
+        .agg(F.sum(F.col("m.value") * F.col("n.value")).alias("value"))
+    )
+
+
 def matrix_row_sums(cells: DataFrame, value: str = "value") -> DataFrame:
     """``(i, row_sum)``: the total of each row, repeated coordinates each counted."""
     return cells.groupBy("i").agg(F.sum(value).alias("row_sum"))

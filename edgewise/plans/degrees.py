@@ -137,23 +137,26 @@ def _report_read_back(spark: SparkSession, path: str, pattern: str, key_type: st
     return lines.select("line", key.alias("_key"))
 
 
-def degree_distribution_by_frequency_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def degree_report_by_frequency(follows: DataFrame, output_dir: str) -> DataFrame:
     """Writes the report as ``(degree,n_users)`` lines in output order and returns it read back.
 
     Reading the small report back, instead of returning the histogram's plan, avoids scanning
     the follow table a second time.
     """
-    hist = degree_distribution_by_frequency(read_follows(spark, data_dir))
-    out = new_work_dir(spark, "degree-by-frequency")
-    write_lines(format_report(hist, "tuple", "degree", "n_users"), out)
+    hist = degree_distribution_by_frequency(follows)
+    write_lines(format_report(hist, "tuple", "degree", "n_users"), output_dir)
     pair = r"^\((-?\d+),(-?\d+)\)$"
-    back = read_lines(spark, out).select(
+    back = read_lines(follows.sparkSession, output_dir).select(
         F.regexp_extract("line", pair, 1).cast("bigint").alias("degree"),
         F.regexp_extract("line", pair, 2).cast("bigint").alias("n_users"),
     )
     return sort_by_value_desc(back, "n_users", "degree")
 
 
+def degree_distribution_by_frequency_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return degree_report_by_frequency(read_follows(spark, data_dir), new_work_dir(spark, "degree-by-frequency"))
+
+
 def degree_distribution_lenient_job(
     spark: SparkSession, input_path: str, output_dir: str, input_format: str = "lines"
 ) -> DataFrame:

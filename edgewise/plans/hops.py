@@ -8,7 +8,8 @@
 * round ``r``, stored at ``<temp_prefix><r>``: the vertices first reached at distance ``r``
   (breadth-first levels, so each round writes only what is new);
 * after a stop, completed stages (those with a commit marker) are reused, and the job continues
-  with the first missing round;
+  with the first missing round; a journal at ``<temp_prefix>runs`` tells a stopped run from a finished
+  one, after which the job starts afresh at ``<temp_prefix>run<n>-``;
 * the union of all levels is written as headerless ``id<TAB>distance`` lines.
 
 Each round joins only the newest level to the edges, which are shuffled once into a persisted,
@@ -35,6 +36,7 @@ from edgewise.operators.hops import (
     distance_alternatives,
     expand_neighbors,
     first_hop_offers,
+    level_zero,
     merge_vertex_state,
     min_distance,
     next_level,
@@ -47,6 +49,7 @@ from edgewise.operators.skew import SkewSettings
 from edgewise.session import is_committed, new_work_dir
 from edgewise.sources.files import read_key_values, write_key_values, write_lines
 from edgewise.sources.follows import read_follows_input
+from edgewise.sources.runs import finish, resume_or_start
 from edgewise.plans.lines import INGEST_FOLLOW_LINES_SQL, ingest_follow_lines
 from edgewise.sources.tables import read_follow_lines, read_follows, table_path
 
@@ -146,10 +149,13 @@ def shortest_hop_levels(
     sources: Iterable[int] = DEFAULT_SOURCES,
     max_hops: int | None = DEFAULT_MAX_HOPS,
     skew: SkewSettings | None = None,
+    keep_lists: bool = True,
 ) -> DataFrame:
     """``(id, distance)`` for every vertex within ``max_hops`` (``None``: no bound) of a source.
 
-    Stages are stored under ``temp_prefix`` and reused when the job is run again.
+    Stages are stored under ``temp_prefix``. Those already there are reused, so they must come from the
+    same edges and sources; ``shortest_hops_job`` sees to that. Without ``keep_lists`` stage 0 holds
+    the start accounts only, which saves writing the whole graph when nobody needs the lists.
     """
     sources = list(sources)
     stage0 = _level_path(temp_prefix, 0)
@@ -157,7 +163,11 @@ def shortest_hop_levels(
     kept: list[DataFrame] = []
     r = 0
     try:
-        if not is_committed(spark, stage0):
+        if not keep_lists:
+            layout = build_edge_layout(edges.select("src", "dst"), skew)
+            if not is_committed(spark, stage0):
+                level_zero(layout.edges, sources).write.mode("overwrite").parquet(stage0)
+        elif not is_committed(spark, stage0):
             # The persisted layout is already partitioned by source (and block), so the adjacency
             # lists of stage 0 are collected from it without another shuffle of the edges. A hot
             # source's list is stored in several blocks, so no row holds an unbounded array.
@@ -210,11 +220,19 @@ def shortest_hops_job(
 ) -> DataFrame:
     """The iterative job from follows to ``id<TAB>distance`` lines, ordered by id.
 
-    Returns the written lines read back with a strict schema, ordered by id.
+    Returns the written lines read back with a strict schema, ordered by id. A stopped job resumes
+    when it is called again with the same input, sources and bound, and fails if these differ.
     """
+    sources = sorted(set(sources))
+    journal = f"{temp_prefix}runs"
+    run, parameters = resume_or_start(
+        spark, journal, input=input_path, format=input_format, sources=sources, max_hops=max_hops
+    )
+    prefix = temp_prefix if run == 1 else f"{temp_prefix}run{run}-"
     edges = orient_edges(read_follows_input(spark, input_path, input_format))
-    distances = shortest_hop_levels(spark, edges, temp_prefix, sources, max_hops, skew)
+    distances = shortest_hop_levels(spark, edges, prefix, sources, max_hops, skew)
     write_key_values(sort_by_key(distances, "id"), output_dir, "id", "distance")
+    finish(spark, journal, run, parameters)
     return sort_by_key(read_key_values(spark, output_dir, _DISTANCES), "id")
 
 
@@ -232,7 +250,7 @@ def hop_distribution_from_tables(spark: SparkSession, data_dir: str) -> DataFram
     """Also writes the ``(distance,n_vertices)`` report lines in distance order."""
     work = new_work_dir(spark, "hop-distribution")
     edges = orient_edges(read_follows(spark, data_dir))
-    hist = hop_distribution(shortest_hop_levels(spark, edges, f"{work}/state-"))
+    hist = hop_distribution(shortest_hop_levels(spark, edges, f"{work}/state-", keep_lists=False))
     write_lines(format_report(hist, "tuple", "distance", "n_vertices"), f"{work}/report")
     return hist
 
@@ -240,7 +258,7 @@ def hop_distribution_from_tables(spark: SparkSession, data_dir: str) -> DataFram
 def shortest_hops_unbounded_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "shortest-hops-unbounded")
     edges = orient_edges(read_follows(spark, data_dir))
-    return shortest_hop_levels(spark, edges, f"{work}/state-", max_hops=None)
+    return shortest_hop_levels(spark, edges, f"{work}/state-", max_hops=None, keep_lists=False)
 
 
 def hop_distribution_unbounded_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +276,7 @@ def hop_distribution_from_ingested_from_tables(spark: SparkSession, data_dir: st
         spark, read_follow_lines(spark, data_dir), f"{work}/follows", f"{work}/quarantine"
     )
     edges = orient_edges(stored.select("user_id", "follower_id"))
-    return hop_distribution(shortest_hop_levels(spark, edges, f"{work}/state-"))
+    return hop_distribution(shortest_hop_levels(spark, edges, f"{work}/state-", keep_lists=False))
 
 
 def seed_distances_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from edgewise.operators.matrix import (
     matrix_add,
     matrix_add_outer,
     matrix_duplicate_cells,
+    matrix_multiply,
     matrix_overlap_counts,
     matrix_row_sums,
     tagged_union,
@@ -29,6 +30,11 @@ SELECT m.i, m.j, m.value + n.value AS value
 FROM cells_m m JOIN cells_n n ON m.i = n.i AND m.j = n.j
 """
 
+MATRIX_MULTIPLY_SQL = """
+SELECT m.i, n.j, SUM(m.value * n.value) AS value
+FROM cells_m m JOIN cells_n n ON m.j = n.i GROUP BY m.i, n.j
+"""
+
 TAGGED_UNION_SQL = """
 SELECT CAST(0 AS SMALLINT) AS tag, i, j, value FROM cells_m
 UNION ALL
@@ -117,3 +123,7 @@ def matrix_duplicate_cells_from_tables(spark: SparkSession, data_dir: str) -> Da
 
 def matrix_overlap_counts_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix_overlap_counts(*_m_n(spark, data_dir))
+
+
+def matrix_multiply_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matrix_multiply(read_cells(spark, data_dir, "m"), read_cells(spark, data_dir, "n"))

@@ -33,6 +33,7 @@ from edgewise.operators.skew import SkewSettings
 from edgewise.session import is_committed, new_work_dir
 from edgewise.sources.files import materialize_stage, write_lines
 from edgewise.sources.follows import read_follows_input
+from edgewise.sources.runs import finish, resume_or_start
 from edgewise.sources.tables import read_follows, table_path
 
 _RANK_CTES = """
@@ -146,7 +147,8 @@ def pagerank_rounds(
     """``(id, degree, rank)`` after ``iterations`` rounds; resumes from stored rounds.
 
     Stage 0 stores the vertex table ``(id, degree)``; round 0 is that table with the constant
-    starting rank. Round ``t`` is stored at ``<work_dir>/round-<t>``.
+    starting rank. Round ``t`` is stored at ``<work_dir>/round-<t>``. Stored rounds must come from the
+    same edges and damping; ``pagerank_job`` sees to that.
     """
     last = last_stored_round(spark, work_dir, iterations)
     if last < 0:
@@ -183,9 +185,20 @@ def pagerank_job(
     input_format: str = "parquet",
     skew: SkewSettings | None = None,
 ) -> DataFrame:
-    """Ranks ``(id, rank)`` of every account from the follow input at ``input_path``."""
+    """Ranks ``(id, rank)`` of every account from the follow input at ``input_path``.
+
+    A stopped job resumes when it is called again with the same input, damping and rounds, and fails
+    if these differ. After a finished one the next starts afresh, at ``<work_dir>/run-<n>``.
+    """
+    journal = f"{work_dir}/runs"
+    run, parameters = resume_or_start(
+        spark, journal, input=input_path, format=input_format, damping=damping, iterations=iterations
+    )
+    folder = work_dir if run == 1 else f"{work_dir}/run-{run}"
     edges = orient_edges(read_follows_input(spark, input_path, input_format))
-    return pagerank_rounds(spark, edges, work_dir, damping, iterations, skew).select("id", "rank")
+    ranked = pagerank_rounds(spark, edges, folder, damping, iterations, skew).select("id", "rank")
+    finish(spark, journal, run, parameters)
+    return ranked
 
 
 def pagerank_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

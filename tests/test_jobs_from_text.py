@@ -12,7 +12,9 @@ import pytest
 from edgewise.plans.degrees import degree_distribution_job
 from edgewise.plans.hops import shortest_hops_job
 from edgewise.plans.matrices import matrix_add_row_sums_job
+from edgewise.plans import ranks
 from edgewise.plans.ranks import pagerank_job
+from edgewise.plans.reports import degree_report_job, hop_report_job, rank_report_job
 from edgewise.session import is_committed
 from edgewise.sources.files import read_lines, write_lines
 
@@ -68,6 +70,50 @@ def test_rank_job_from_text(spark):
     assert got[6] == pytest.approx(0.182270702, abs=1e-9)
 
 
+def test_reports_from_text_set_invalid_lines_aside(spark):
+    work, lines = scratch(), text_folder(spark, [*GRAPH_LINES, "x,3", ""])
+    got = degree_report_job(spark, None, lines, f"{work}/degrees", f"{work}/bad")
+    assert rows(got) == [(1, 3), (2, 3)]
+    assert output_lines(spark, f"{work}/degrees") == ["(1,3)", "(2,3)"]
+    assert sorted(r["reason"] for r in spark.read.parquet(f"{work}/bad").collect()) == ["bad_user_id", "empty"]
+    got = hop_report_job(spark, None, lines, f"{work}/hops", f"{work}/bad", sources=[2], max_hops=2)
+    assert rows(got) == [(0, 1), (1, 2), (2, 2)]
+    assert output_lines(spark, f"{work}/hops") == ["(0,1)", "(1,2)", "(2,2)"]
+    top = rank_report_job(spark, None, lines, f"{work}/ranks", f"{work}/bad", k=1)
+    assert rows(top.select("id")) == [(6,)]
+    assert output_lines(spark, f"{work}/ranks") == ["%12d\t%.6f" % (6, 0.182270702)]
+
+
+def test_hops_job_answers_from_its_own_stages_only(spark):
+    work, lines = scratch(), text_folder(spark, GRAPH_LINES)
+    args = (f"{work}/state-", f"{work}/out")
+    first = rows(shortest_hops_job(spark, lines, *args, input_format="text"))
+    assert first[0] == (1, 0)
+    other = rows(shortest_hops_job(spark, lines, *args, sources=[5], input_format="text"))
+    assert other == [(5, 0), (6, 1)]
+    write_lines(spark.createDataFrame([("9,5",)], "line string"), lines)  # the input has changed since
+    assert rows(shortest_hops_job(spark, lines, *args, sources=[5], input_format="text")) == [(5, 0), (9, 1)]
+
+
+def test_rank_job_resumes_only_its_own_stopped_run(spark, monkeypatch):
+    work, lines = scratch(), text_folder(spark, GRAPH_LINES)
+    expected = sorted(rows(pagerank_job(spark, lines, scratch(), input_format="text")))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(ranks, "finish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            pagerank_job(spark, lines, work, input_format="text")
+    with pytest.raises(ValueError, match="other parameters"):
+        pagerank_job(spark, lines, work, damping=0.5, input_format="text")
+    assert sorted(rows(pagerank_job(spark, lines, work, input_format="text"))) == expected
+    assert not is_committed(spark, f"{work}/run-2/vertices")
+    assert sorted(rows(pagerank_job(spark, lines, work, damping=0.5, input_format="text"))) != expected
+    assert is_committed(spark, f"{work}/run-2/vertices")
+
+
 def test_strict_text_job_fails_on_bad_input(spark):
     work = scratch()
     with pytest.raises(Exception, match="invalid line"):
