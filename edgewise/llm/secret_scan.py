@@ -28,7 +28,7 @@ _PATTERNS = {
     "access": re.compile(r"AKIA[A-Z0-9]{16,}"),
     "hex": re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}"),
     "account": re.compile(r"""(?<![A-Za-z0-9_])(?:user|username|login|account|client_id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}"""),
-    "key": re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
+    "key": re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     "endpoint": re.compile(r"""(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+"""),
 }
 _ROLES = {"access": "identifier", "account": "identifier", "endpoint": "endpoint", "assign": "secret", "hex": "secret", "key": "secret"}
