@@ -3,8 +3,9 @@
 Strong finds stand alone: assignments to a password-like name, access key identifiers, long hex
 strings. Weak candidates (account names, 40-character keys, endpoint addresses) are common in
 harmless text. An interval join links the parts of a scope, which is one document: a weak candidate is
-reported only when a complementary part lies within REACH characters of it. The parts of a scope are
-sorted by position and joined where the text is read, so nothing is shuffled.
+reported only when a complementary part lies within REACH characters of it. An access key identifier and
+a 40-character key are specific enough to belong together wherever they stand in the scope. The parts of
+a scope are sorted by position and joined where the text is read, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ _PATTERNS = {
 }
 _ROLES = {"access": "identifier", "account": "identifier", "endpoint": "endpoint", "assign": "secret", "hex": "secret", "key": "secret"}
 _COMPLEMENTS = {"account": ("secret",), "key": ("identifier", "endpoint"), "endpoint": ("secret",)}
+_SPECIFIC = {"key": "access"}
 
 SPANS = T.ArrayType(
     T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())])
@@ -40,7 +42,8 @@ SPANS = T.ArrayType(
 
 
 def _linked(weak: list[tuple[str, int, int]], found: list[tuple[str, int, int]]) -> Iterator[tuple[str, int, int]]:
-    """Interval join: the weak spans with a complementary part within REACH characters."""
+    """Interval join: the weak spans with a complementary part within REACH characters, or anywhere if specific."""
+    kinds = {kind for kind, *_ in found}
     starts: dict[str, list[int]] = {"identifier": [], "endpoint": [], "secret": []}
     ends: dict[str, list[int]] = {role: [] for role in starts}
     for kind, start, end in found:
@@ -50,6 +53,9 @@ def _linked(weak: list[tuple[str, int, int]], found: list[tuple[str, int, int]])
         part.sort()
     for span in weak:
         kind, start, end = span
+        if _SPECIFIC.get(kind) in kinds:
+            yield span
+            continue
         for role in _COMPLEMENTS[kind]:  # parts that begin before the reach ends, less those that end before it begins
             if bisect_right(starts[role], end + REACH) > bisect_left(ends[role], start - REACH):
                 yield span
