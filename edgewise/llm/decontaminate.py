@@ -4,6 +4,9 @@ Pigeonhole: an item with an error budget of k edits is cut into k + 1 pieces, on
 any k edits unchanged. An automaton finds all exact piece hits in one pass over a text, and Myers'
 bit-parallel distance then checks the place that a hit points to.
 
+One replaced word can cost more edits than a short item has, so changed words have a budget of their own.
+It works the same way on words: the pieces are runs of words, and the distance counts words.
+
 The test items are a given set, small beside the corpus. They are read in blocks of bounded bytes, and
 each block goes to the tasks with the code, so documents are never shuffled.
 """
@@ -11,8 +14,10 @@ each block goes to the tasks with the code, so documents are never shuffled.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import ahocorasick
 import pyarrow as pa
@@ -21,9 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ERROR_RATE = 0.04  # edits for each character of an item
-LEAST_CHARS = 40  # a shorter item is found by chance in clean text, so it has to be the whole text
+CHANGED_WORDS = 3  # also allowed, however many edits they take,
+WORDS_A_CHANGE = 5  # if the item has so many words for each of them
+LEAST_CHARS = 40  # an altered shorter item is found by chance in clean text, so it has to be there exactly
 BLOCK_CHARS = 4_000_000
 _WORDS = re.compile(r"[^\W_]+")
+# Thai to Myanmar, Khmer, Japanese and Chinese are written without blanks: each character counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_UNITS = re.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+")
 
 LEAKS = T.ArrayType(
     T.StructType([T.StructField("item_id", T.LongType()), T.StructField("distance", T.IntegerType()), T.StructField("start", T.LongType())])
@@ -41,10 +51,24 @@ def pieces(item: str, edits: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
-def best_match(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
+def units(text: str) -> tuple[list[str], list[int]]:
+    """The words of a normalised text and where they start."""
+    found = [(m[0], m.start()) for m in _UNITS.finditer(text)]
+    return [w for w, _ in found], [at for _, at in found]
+
+
+def position_masks(pattern: Sequence[str]) -> dict[str, int]:
+    """For each character (or word) of a pattern, the bits of its positions."""
+    masks: dict[str, int] = defaultdict(int)
+    for i, part in enumerate(pattern):
+        masks[part] |= 1 << i
+    return dict(masks)
+
+
+def best_match(masks: dict[str, int], size: int, text: Sequence[str]) -> tuple[int, int]:
     """The least edit distance of a pattern to any part of ``text``, and where that part ends.
 
-    Myers' algorithm: ``masks`` has for each character the bits of its positions in the pattern.
+    Myers' algorithm over characters or words; ``masks`` are the pattern's ``position_masks``.
     """
     plus, minus, score = (1 << size) - 1, 0, size
     best, end, top, full = size, 0, 1 << (size - 1), (1 << size) - 1
@@ -61,22 +85,34 @@ def best_match(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
     return best, end
 
 
+@dataclass
+class Item:
+    key: int
+    text: str
+    masks: dict[str, int]
+    edits: int
+    words: dict[str, int]
+    n_words: int
+    changes: int
+
+
 class Matcher:
     """Finds the items of one block in normalised texts."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.whole, self.items, found = defaultdict(list), [], defaultdict(list)
-        for item_id, item in items:
-            if len(item) < LEAST_CHARS:
-                self.whole[item].append(item_id)
-                continue
-            masks: dict[str, int] = defaultdict(int)
-            for i, char in enumerate(item):
-                masks[char] |= 1 << i
-            edits = int(len(item) * ERROR_RATE)
-            for offset, piece in pieces(item, edits):
-                found[piece].append((len(self.items), offset))
-            self.items.append((item_id, item, dict(masks), edits))
+        self.items, found = [], defaultdict(list)
+        for key, text in items:
+            words, starts = units(text)
+            long = len(text) >= LEAST_CHARS
+            edits = int(len(text) * ERROR_RATE) if long else 0
+            changes = min(CHANGED_WORDS, len(words) // WORDS_A_CHANGE) if long else 0
+            for offset, piece in pieces(text, edits):
+                found[piece].append((len(self.items), offset, False))
+            cuts = [len(words) * i // (changes + 1) for i in range(changes + 2)] if changes else []
+            for first, end in zip(cuts, cuts[1:]):
+                piece = text[starts[first] : starts[end - 1] + len(words[end - 1])]
+                found[piece].append((len(self.items), first, True))
+            self.items.append(Item(key, text, position_masks(text), edits, position_masks(words), len(words), changes))
         self.automaton = ahocorasick.Automaton()
         for piece, places in found.items():
             self.automaton.add_word(piece, (len(piece), places))
@@ -85,24 +121,52 @@ class Matcher:
 
     def __call__(self, text: str) -> list[tuple[int, int, int]]:
         """``(item_id, distance, start)`` of each item in ``text``, at its best place."""
-        best = {i: (0, 0) for i in self.whole.get(text, ())} if text else {}
-        tried = set()
+        best: dict[int, tuple[int, int]] = {}
+        tried, words, starts = set(), None, []
         for last, (size, places) in self.automaton.iter(text) if self.items else ():
-            for number, offset in places:
-                item_id, item, masks, edits = self.items[number]
-                start = last + 1 - size - offset
-                if (number, start) in tried or best.get(item_id, (1,))[0] == 0:
+            for number, offset, by_words in places:
+                item, at = self.items[number], last + 1 - size
+                if best.get(item.key, (1,))[0] == 0:
                     continue
-                tried.add((number, start))
-                if text.startswith(item, max(0, start)):
-                    best[item_id] = (0, start)
+                if by_words:
+                    if words is None:
+                        words, starts = units(text)
+                    word = bisect_left(starts, at)
+                    if word == len(starts) or starts[word] != at:
+                        continue
+                    at = word
+                start = at - offset
+                if (number, start, by_words) in tried:
                     continue
-                begin = max(0, start - edits)
-                distance, end = best_match(masks, len(item), text[begin : start + len(item) + edits])
-                if distance <= edits:
-                    best[item_id] = min(best.get(item_id, (distance, start)), (distance, max(0, begin + end - len(item))))
+                tried.add((number, start, by_words))
+                match = self._by_words(item, text, words, starts, start) if by_words else self._by_edits(item, text, start)
+                if match:
+                    best[item.key] = min(best.get(item.key, match), match)
         return sorted((i, d, s) for i, (d, s) in best.items())
 
+    @staticmethod
+    def _by_edits(item: Item, text: str, start: int) -> tuple[int, int] | None:
+        if text.startswith(item.text, max(0, start)):
+            return (0, max(0, start)) if len(item.text) >= LEAST_CHARS or _bordered(text, start, start + len(item.text)) else None
+        begin = max(0, start - item.edits)
+        distance, end = best_match(item.masks, len(item.text), text[begin : start + len(item.text) + item.edits])
+        return (distance, max(0, begin + end - len(item.text))) if distance <= item.edits else None
+
+    @staticmethod
+    def _by_words(item: Item, text: str, words: list[str], starts: list[int], start: int) -> tuple[int, int] | None:
+        first, stop = max(0, start - item.changes), min(len(words), start + item.n_words + item.changes)
+        if best_match(item.words, item.n_words, words[first:stop])[0] > item.changes:
+            return None
+        begin = starts[first]
+        distance, end = best_match(item.masks, len(item.text), text[begin : starts[stop - 1] + len(words[stop - 1])])
+        return distance, max(0, begin + end - len(item.text))
+
+
+def _bordered(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text begins and ends where words do."""
+    around = (text[max(0, at - 1) : at + 1] for at in (start, end))
+    return all(len(pair) < 2 or " " in pair or len(_UNITS.findall(pair)) == 2 for pair in around)
+
 
 def _blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple[int, str]]]:
     block, size = [], 0
@@ -136,8 +200,9 @@ def find_leaks(
 ) -> DataFrame:
     """Add ``leaks array<struct<item_id,distance,start>>``: the test items within each whole text.
 
-    ``distance`` counts edits and ``start`` characters of the normalised text. An item of under
-    LEAST_CHARS characters counts only where it is the whole text. Null and empty texts leak nothing,
+    ``distance`` counts edits and ``start`` characters of the normalised text. An item may differ by
+    ERROR_RATE edits a character or by up to CHANGED_WORDS words; one of under LEAST_CHARS characters
+    has to stand in the text exactly, between word borders. Null and empty texts leak nothing,
     items with a null key or text are left out, and repeated items are reported once. A column
     ``leaks`` that is there already is replaced.
     """
