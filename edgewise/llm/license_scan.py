@@ -9,8 +9,10 @@ Two kinds of find, both in built-in functions only:
   at all (length filter), and enough words after the first common one (positional filter). Only what
   passes is verified.
 
-A block is a window of twice the longest notice, and windows overlap by half, so any passage as long as
-a notice lies within one.
+The notices are one-sentence notices, standard file headers, and paragraphs of the standard license texts.
+They are sorted into classes by length. A block is a window of twice the longest notice of a class, and
+windows overlap by half, so any passage as long as a notice lies within one. Licenses whose texts differ
+by a word or two also need that difference to be there (MARKS).
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
+SHORTEST = 14  # words in the longest notice of the first class; each further class has twice as many
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 NOTICES = {
     "released under the mit license": "mit",
@@ -31,6 +34,46 @@ NOTICES = {
     "licensed under a creative commons attribution noncommercial license": "cc-by-nc",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
+    "licensed under a creative commons attribution sharealike license": "cc-by-sa",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a "
+    "compiled binary for any purpose commercial or non commercial and by any means": "unlicense",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+    "files the software to deal in the software without restriction including without limitation the rights to use copy modify "
+    "merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is "
+    "furnished to do so subject to the following conditions": "mit",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+    "provided that the above copyright notice and this permission notice appear in all copies": "isc",
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": "bsd",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+    "disclaimer in the documentation and or other materials provided with the distribution": "bsd",
+    "you may not use this file except in compliance with the license you may obtain a copy of the license at http www apache "
+    "org licenses license 2 0": "apache-2",
+    "the gnu general public license is a free copyleft license for software and other kinds of works": "gpl-3",
+    "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically "
+    "designed to ensure cooperation with the community in the case of network server software": "agpl",
+    "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu "
+    "general public license supplemented by the additional permissions listed below": "lgpl",
+    **{
+        f"this {what} is free software you can redistribute it and or modify it under the terms of the gnu {name} as published by "
+        f"the free software foundation either version {version} of the license or at your option any later version": label
+        for what, name, version, label in (
+            ("program", "general public license", "2", "gpl-2"),
+            ("program", "general public license", "3", "gpl-3"),
+            ("library", "lesser general public license", "2 1", "lgpl"),
+            ("program", "affero general public license", "3", "agpl"),
+        )
+    },
+}
+MARKS = {  # by label and first word of a notice: what a block has to hold, as a regular expression over its words
+    ("cc-by-nc", "licensed"): r"\b(noncommercial|non commercial|nc)\b",
+    ("cc-by-sa", "licensed"): r"\battribution (sharealike|share alike)\b",
+    ("gpl-2", "this"): r"\bgnu general public license\b.*\bversion 2\b",
+    ("gpl-3", "this"): r"\bgnu general public license\b.*\b(version 3|v3)\b",
+    ("gpl-3", "the"): r"\bgnu general public license is\b",
+    ("lgpl", "this"): r"\b(lesser|library) general public license\b",
+    ("agpl", "this"): r"\baffero general public license\b",
+    ("agpl", "the"): r"\baffero general public license\b",
 }
 _SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -64,30 +107,68 @@ def _places(small: Column, words: Column, phrase: list[str]) -> Column:
     return F.when(likely, F.filter(starts, here)).otherwise(F.array().cast("array<int>"))
 
 
+def _stride(notice: str) -> int:
+    """The most words that a notice of the same class has."""
+    return SHORTEST << max(0, math.ceil(math.log2(len(notice.split()) / SHORTEST)))
+
+
 def containing_blocks(blocks: DataFrame, notices: dict[str, str], order: list[str], threshold: float) -> DataFrame:
-    """The blocks (rows with ``words``) that contain a notice: adds its ``label`` and ``containment``.
+    """The blocks (rows with ``stride`` and ``words``) that contain a notice: adds its ``label`` and ``containment``.
 
     ``order`` has all words of the notices, the rarest first. The notices are a parameter, so the
     joined table has as many rows as they have words.
     """
     rows = []
     for notice, label in notices.items():
+        mark = MARKS.get((label, notice.split()[0]), "")
         own = sorted(set(notice.split()), key=order.index)
         need = math.ceil(threshold * len(own))
-        rows += [(word, at, label, own, need) for at, word in enumerate(own[: len(own) - need + 1])]
-    prefixes = blocks.sparkSession.createDataFrame(rows, "word string, at int, label string, notice array<string>, need int")
-    sorted_words = blocks.withColumn("words", F.array_intersect(_strings(order), F.col("words")))
-    hits = sorted_words.select("*", F.posexplode("words").alias("own_at", "word")).join(F.broadcast(prefixes), "word")
+        rows += [(word, at, label, own, need, mark, _stride(notice)) for at, word in enumerate(own[: len(own) - need + 1])]
+    prefixes = blocks.sparkSession.createDataFrame(rows, "word string, at int, label string, notice array<string>, need int, mark string, stride int")
+    sorted_words = blocks.withColumn("block", F.array_join("words", " ")).withColumn("words", F.array_intersect(_strings(order), F.col("words")))
+    hits = sorted_words.select("*", F.posexplode("words").alias("own_at", "word")).join(F.broadcast(prefixes), ["word", "stride"])
     left = F.least(F.size("notice") - F.col("at"), F.size("words") - F.col("own_at"))
     first = F.get(F.array_intersect("words", "notice"), F.lit(0)) == F.col("word")
     both = F.size(F.array_intersect("words", "notice"))
     return (
         hits.where((F.size("words") >= F.col("need")) & (left >= F.col("need")) & first)
-        .where(both >= F.col("need"))
+        .where((both >= F.col("need")) & F.expr("block RLIKE mark"))
         .select(*blocks.columns, "label", (both / F.size("notice")).alias("containment"))
     )
 
 
+def _blocks(read: DataFrame, notices: dict[str, str], order: list[str], threshold: float) -> DataFrame:
+    """``(key, check, stride, words)``: the blocks that may contain a notice, by the notices' class."""
+    classes: dict[int, list[tuple[list[str], list[str], int]]] = {}
+    for notice in notices:
+        own = sorted(set(notice.split()), key=order.index)
+        need = math.ceil(threshold * len(own))
+        classes.setdefault(_stride(notice), []).append((own[: len(own) - need + 1], own, need))
+
+    def likely(small: Column) -> Column:
+        """The classes that pass the prefix and length filters for a whole text, before it is cut into words."""
+        return F.array_compact(F.array(*(
+            F.when(reduce(or_, (
+                reduce(or_, (small.contains(word) for word in first))
+                & (reduce(add, (small.contains(word).cast("int") for word in own)) >= need)
+                for first, own, need in some
+            )), F.lit(stride))
+            for stride, some in classes.items()
+        )))
+
+    small_once = F.array("small")  # a lambda's argument is worked out once, not once for each word
+    wanted = F.create_map(*(x for stride, some in classes.items() for x in (F.lit(stride), _strings(sorted({w for first, _, _ in some for w in first})))))
+    stride = F.col("stride")
+    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains("wanted", F.get("words", i)))
+    windows = F.transform(at, lambda i: F.floor(i / stride).cast("int"))
+    return (
+        read.withColumn("stride", F.explode(F.flatten(F.transform(small_once, likely))))
+        .withColumn("words", _words(F.col("small"))).withColumn("wanted", wanted[stride]).where(F.arrays_overlap("words", "wanted"))
+        .select("key", "check", "stride", "words", F.explode(F.array_union(windows, F.transform(windows, lambda w: F.greatest(w - 1, F.lit(0))))).alias("window"))
+        .select("key", "check", "stride", F.slice("words", F.col("window") * stride + 1, 2 * stride).alias("words"))
+    )
+
+
 def find_licenses(
     docs: DataFrame,
     key: str = "doc_id",
@@ -110,32 +191,8 @@ def find_licenses(
     counts = {r["word"]: r["count"] for r in known.collect()}  # a row for each word of the notices at most
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
-    stride = max(len(notice.split()) for notice in notices)
-    prefixes = []
-    for notice in notices:
-        own = sorted(set(notice.split()), key=order.index)
-        need = math.ceil(threshold * len(own))
-        prefixes.append((own[: len(own) - need + 1], own, need))
-    wanted = _strings(sorted({word for first, _, _ in prefixes for word in first}))
-
-    def likely(small: Column) -> Column:
-        """The prefix and length filters for a whole text, before it is cut into words."""
-        return reduce(or_, (
-            reduce(or_, (small.contains(word) for word in first))
-            & (reduce(add, (small.contains(word).cast("int") for word in own)) >= need)
-            for first, own, need in prefixes
-        ))
-
-    small_once = F.array("small")  # a lambda's argument is worked out once, not once for each word
-    at = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.array_contains(wanted, F.get("words", i)))
-    windows = F.transform(at, lambda i: F.floor(i / stride).cast("int"))
-    blocks = (
-        read.where(F.exists(small_once, likely)).withColumn("words", _words(F.col("small"))).where(F.arrays_overlap("words", wanted))
-        .select("key", "check", "words", F.explode(F.array_union(windows, F.transform(windows, lambda w: F.greatest(w - 1, F.lit(0))))).alias("window"))
-        .select("key", "check", F.slice("words", F.col("window") * stride + 1, F.lit(2 * stride)).alias("words"))
-    )
     found = (
-        containing_blocks(blocks, notices, order, threshold)
+        containing_blocks(_blocks(read, notices, order, threshold), notices, order, threshold)
         .groupBy("key", "check")
         .agg(F.collect_set("label").alias("joined"), F.max("containment").alias("containment"))
         .withColumnsRenamed({"key": "found_key", "check": "found_check"})
