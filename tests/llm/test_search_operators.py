@@ -84,3 +84,13 @@ def test_scores_of_held_out_texts(spark, monkeypatch):
         assert (rows[i]["n_tokens"], rows[i]["n_known"]) == (len(tokens), sum(t in counts for t in tokens))
     bits = lambda i: -rows[i]["score"] * math.log2(10) / len(texts[i])
     assert max(bits(i) for i in range(30, 40)) < 2 < 5 < bits(42)
+
+
+def test_context_counts_stay_exact_for_any_number_of_contexts():
+    rng = np.random.default_rng(3)
+    keys = np.unique(rng.integers(0, 1 << 48, 600_000).astype(np.uint64))
+    n = rng.integers(1, 9, len(keys))
+    counts = context_mixing.RunCounts(keys, n, 5)(keys)
+    assert (counts[8] == n).all()
+    contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
+    assert (counts[0] == np.bincount(at, weights=n)[at]).all()
