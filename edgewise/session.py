@@ -58,6 +58,72 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/edgewise/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it wants it."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a new small file to any storage that Spark knows, from the driver's memory."""
+    files, target = _file_system(spark, path)
+    out = files.create(target, False)
+    try:
+        out.write(data)
+    finally:
+        out.close()
+
+
+class Stages:
+    """Tables that one call stores for itself, in a new folder of the shared work folder.
+
+    ``drop`` deletes a table as soon as its last reader is done. Leaving the ``with`` block deletes all
+    that are left, except those handed to ``keep`` because the call's result reads them.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.root = spark, new_work_dir(spark, name)
+        self.tables: list[tuple[DataFrame, str]] = []
+        self.n_saved = self.n_kept = 0
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def save(self, df: DataFrame) -> DataFrame:
+        """Store ``df`` and return the stored table, which no longer depends on what it was made from."""
+        path = f"{self.root}/{self.n_saved}"
+        self.n_saved += 1
+        df.write.parquet(path)
+        stored = self.spark.read.schema(df.schema).parquet(path)
+        self.tables.append((stored, path))
+        return stored
+
+    def _forget(self, table: DataFrame) -> list[str]:
+        paths = [p for t, p in self.tables if t is table]
+        self.tables = [(t, p) for t, p in self.tables if t is not table]
+        return paths
+
+    def _delete(self, path: str) -> None:
+        files, target = _file_system(self.spark, path)
+        files.delete(target, True)
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that ``save`` returned. Nothing may read them afterwards."""
+        for table in tables:
+            for path in self._forget(table):
+                self._delete(path)
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Leave a stored table to whoever reads the result."""
+        self.n_kept += len(self._forget(table))
+        return table
+
+    def __exit__(self, *_) -> None:
+        self.drop(*(t for t, _ in self.tables))
+        if not self.n_kept:
+            self._delete(self.root)
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished: its job-commit marker file exists."""
     try:
