@@ -8,9 +8,9 @@ grouping plus a join, the number of rounds grows with the logarithm of the graph
 than its diameter, and when no link points at a non-root the links form one star per component
 centred on its smallest id.
 
-Link tables are deduplicated and checkpointed to the shared folder every round. A vertex whose
-neighbourhood holds a large share of all links (a very popular account) is joined map-side
-against a broadcast of its single row, so no task receives its whole neighbourhood.
+Link tables are deduplicated and stored in the shared folder every round, and deleted when the next
+round is stored. The links of a very popular account are joined in blocks (see ``operators.skew``), so
+no task receives its whole neighbourhood.
 """
 
 from __future__ import annotations
@@ -18,43 +18,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.skew import SkewSettings, keyed_join_with_hot_split
-from edgewise.session import reliable_checkpoint
+from edgewise.operators.graph import undirected_links, vertex_ids
+from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks
+from edgewise.session import Stages
 
 
-def _links(follows: DataFrame) -> DataFrame:
-    """Undirected links ``(a, b)`` with ``a > b``, self-follows and repeats removed."""
-    return (
-        follows.where(F.col("user_id") != F.col("follower_id"))
-        .select(
-            F.greatest("user_id", "follower_id").alias("a"),
-            F.least("user_id", "follower_id").alias("b"),
-        )
-        .distinct()
-    )
-
-
-def _large_star(links: DataFrame, settings: SkewSettings) -> DataFrame:
+def _large_star(links: DataFrame, block_rows: int) -> DataFrame:
     """For each vertex u with neighbourhood N(u): link every v in N(u) with v > u to min(N(u) + u)."""
     both = links.select("a", "b").unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     per_vertex = both.groupBy("a").agg(
         F.least(F.min("b"), F.col("a")).alias("m"), F.count(F.lit(1)).alias("n")
     )
     larger = both.where(F.col("b") > F.col("a"))
-    joined = keyed_join_with_hot_split(
-        larger, per_vertex.select("a", "m"), "a", settings, per_vertex.select("a", "n")
-    )
+    joined = join_in_blocks(larger, per_vertex.select("a", "m"), "a", "b", per_vertex.select("a", "n"), block_rows)
     out = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     return out.where(F.col("a") != F.col("b")).distinct()
 
 
-def _small_star(links: DataFrame, settings: SkewSettings) -> DataFrame:
+def _small_star(links: DataFrame, block_rows: int) -> DataFrame:
     """For each vertex u and its smaller neighbours S(u): link u and all of S(u) to min(S(u))."""
     per_vertex = links.groupBy("a").agg(F.min("b").alias("m"), F.count(F.lit(1)).alias("n"))
     smallest = per_vertex.select("a", "m")
-    moved = keyed_join_with_hot_split(
-        links, smallest, "a", settings, per_vertex.select("a", "n")
-    ).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    joined = join_in_blocks(links, smallest, "a", "b", per_vertex.select("a", "n"), block_rows)
+    moved = joined.select(F.col("b").alias("a"), F.col("m").alias("b"))
     centre = smallest.select("a", F.col("m").alias("b"))
     out = moved.unionByName(centre)
     return out.where(F.col("a") != F.col("b")).select(
@@ -74,21 +60,18 @@ def _is_star_forest(links: DataFrame) -> bool:
     return per_child.select("a").join(parents, "a").isEmpty()
 
 
-def weak_components(follows: DataFrame, skew: SkewSettings | None = None) -> DataFrame:
-    """``(id, component)`` for every account: the smallest id reachable ignoring direction.
-
-    ``skew`` sets when a vertex's neighbourhood is large enough to be joined map-side.
-    """
-    settings = skew or SkewSettings()
-    links = reliable_checkpoint(_links(follows))
-    while not _is_star_forest(links):
-        large = reliable_checkpoint(_large_star(links, settings))
-        links = reliable_checkpoint(_small_star(large, settings))
-    centre = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
-    ids = follows.select(F.explode(F.array("user_id", "follower_id")).alias("id")).distinct()
-    return ids.join(centre, "id", "left").select(
-        "id", F.coalesce("component", "id").alias("component")
-    )
+def weak_components(follows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(id, component)`` for every account: the smallest id reachable ignoring direction."""
+    with Stages(follows.sparkSession, "weak-components") as stages:
+        links = stages.save(undirected_links(follows))
+        while not _is_star_forest(links):
+            large = stages.save(_large_star(links, block_rows))
+            stages.drop(links)
+            links = stages.save(_small_star(large, block_rows))
+            stages.drop(large)
+        centre = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
+        named = vertex_ids(follows).join(centre, "id", "left")
+        return stages.result(named.select("id", F.coalesce("component", "id").alias("component")))
 
 
 def component_sizes(components: DataFrame) -> DataFrame:

@@ -125,6 +125,15 @@ def reciprocal_follows(follows: DataFrame) -> DataFrame:
     )
 
 
+def undirected_links(follows: DataFrame) -> DataFrame:
+    """Links ``(a, b)`` with ``a > b`` between accounts of which one follows the other, each once."""
+    return (
+        follows.where(F.col("user_id") != F.col("follower_id"))
+        .select(F.greatest("user_id", "follower_id").alias("a"), F.least("user_id", "follower_id").alias("b"))
+        .distinct()
+    )
+
+
 def mutual_follow_counts(follows: DataFrame) -> DataFrame:
     """``(id, n_mutual)``: for each account in a mutual pair, how many mutual partners it has."""
     pairs = reciprocal_follows(follows)
@@ -160,8 +169,8 @@ def adjacency_blocks(salted_edges: DataFrame) -> DataFrame:
     """``(id, block, following)``: adjacency lists cut into blocks by the edges' ``salt``.
 
     Edges of a hot source carry salts ``0 .. n_blocks-1`` (see ``operators.skew``), so its list
-    is spread over ``n_blocks`` rows and tasks; every other source has one block, 0. Each array
-    then holds about as many entries as the hot threshold at most, whatever the out-degree.
+    is spread over ``n_blocks`` rows and tasks; every other source has one block, 0. No array then
+    holds many more entries than a block has rows, whatever the out-degree.
     """
     return salted_edges.groupBy(F.col("src").alias("id"), F.col("salt").alias("block")).agg(
         F.array_sort(F.collect_list("dst")).alias("following")

@@ -12,12 +12,12 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from edgewise.operators.layout import EdgeLayout
-from edgewise.session import reliable_checkpoint
+from edgewise.session import Stages
 
 # The two start accounts of the hop analysis; each is seeded only if it follows someone.
 DEFAULT_SOURCES = (1, 14701391)
@@ -122,30 +122,35 @@ def _relax_once(layout: EdgeLayout, current: DataFrame, frontier: DataFrame) ->
     )
 
 
-def relax_distances(state: DataFrame, layout: EdgeLayout, rounds: int = 1) -> DataFrame:
-    """Advance a distance table by ``rounds`` synchronous rounds, keeping all of its rows.
+def relax_distances(state: DataFrame, layout: EdgeLayout, rounds: int | None = 1) -> DataFrame:
+    """Advance a distance table by ``rounds`` synchronous rounds (``None``: until nothing changes), keeping all rows.
 
-    Vertices first reached by an offer are added. The state is checkpointed to the shared folder
-    after each round, so the plan does not grow with the number of rounds.
+    Vertices first reached by an offer are added. The state is stored in the shared folder
+    after each round, so the plan does not grow with the number of rounds; only the last state stays there.
     """
     current = state.select("id", "distance")
-    frontier = reachable_only(current)
-    for _ in range(rounds):
-        merged = reliable_checkpoint(_relax_once(layout, current, frontier))
-        current = merged.select("id", "distance")
-        frontier = merged.where("improved").select("id", "distance")
-        if frontier.isEmpty():
-            break
+    frontier, done = reachable_only(current), 0
+    with Stages(state.sparkSession, "relax-distances") as stages:
+        stored = None
+        while done != rounds:
+            merged = stages.save(_relax_once(layout, current, frontier))
+            if stored is not None:
+                stages.drop(stored)
+            stored, done = merged, done + 1
+            current = merged.select("id", "distance")
+            frontier = merged.where("improved").select("id", "distance")
+            if frontier.isEmpty():
+                break
+        if stored is not None:
+            stages.keep(stored)
     return current
 
 
 def next_level(layout: EdgeLayout, frontier: DataFrame, visited: list[DataFrame], distance: int) -> DataFrame:
     """Vertices first reached at ``distance``: targets of ``frontier`` in none of ``visited``.
 
-    ``visited`` holds the earlier levels, each ideally partitioned and sorted by ``id`` like the
-    edge layout (see ``partitioned_level``). Then only the candidate targets, deduplicated on the
-    map side, are shuffled; the frontier meets the edges and the targets meet every earlier level
-    without moving those tables.
+    ``visited`` holds the earlier levels in a few tables, each ideally partitioned and sorted by ``id`` (see
+    ``VisitedLevels``). Then only the frontier and the candidate targets, deduplicated on the map side, are shuffled.
     """
     targets = layout.join_sources(frontier.select("id")).select(F.col("dst").alias("id")).distinct()
     for level in visited:
@@ -153,6 +158,33 @@ def next_level(layout: EdgeLayout, frontier: DataFrame, visited: list[DataFrame]
     return targets.select("id", F.lit(distance).alias("distance"))
 
 
+class VisitedLevels:
+    """The stored levels of a search, kept in memory as a few tables of growing size.
+
+    Each new level is a table of its own. Whenever the last two tables hold equally many levels, they are
+    merged, so after ``n`` levels there are at most ``log2(n) + 1`` tables, and a level is moved as often at most.
+    A merged table is read from the stored levels again, so losing an executor costs no more than that.
+    """
+
+    def __init__(self, spark: SparkSession, num_partitions: int):
+        self.spark, self.num_partitions = spark, num_partitions
+        self.tables: list[DataFrame] = []
+        self.paths: list[list[str]] = []
+
+    def add(self, path: str) -> None:
+        paths = [path]
+        while self.paths and len(self.paths[-1]) == len(paths):
+            paths = self.paths.pop() + paths
+            self.tables.pop().unpersist()
+        self.paths.append(paths)
+        level = self.spark.read.schema("id bigint, distance int").parquet(*paths).where("distance is not null")
+        self.tables.append(partitioned_level(level.select("id"), self.num_partitions))
+
+    def release(self) -> None:
+        for table in self.tables:
+            table.unpersist()
+
+
 def partitioned_level(level: DataFrame, num_partitions: int) -> DataFrame:
     """A level hash-partitioned and sorted by ``id`` and kept for the rest of the search."""
     return (

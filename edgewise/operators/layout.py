@@ -2,11 +2,9 @@
 
 Every round of shortest hops, rank propagation or relaxation joins some per-vertex state to the
 edges on the edge source. Re-reading and re-shuffling all edges each round would dominate the
-cost, so the edges are shuffled once by ``src`` (by ``(src, salt)`` when hot sources are split),
-sorted within partitions and persisted; each round then shuffles only the (much smaller)
-per-vertex state to meet them, and state already partitioned by ``id`` the same way (such as a
-kept breadth-first level) meets them without any shuffle. Hot sources are split into blocks (see
-``operators.skew``) so that no join task receives a huge share of the edges.
+cost, so the edges are shuffled once by source and block, sorted within partitions and persisted; each
+round then shuffles only the (much smaller) per-vertex state to meet them. A source with many edges has
+them in blocks of a fixed size (see ``operators.skew``), so no join task receives a huge share of the edges.
 """
 
 from __future__ import annotations
@@ -16,10 +14,9 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from edgewise.operators.degrees import out_degree
-from edgewise.operators.skew import SkewSettings, hot_keys, replicate_hot, salt_edges
+from edgewise.operators.skew import BLOCK_ROWS, hot_keys, replicate_hot, salt_rows
 
 
 def layout_partitions(spark) -> int:
@@ -33,24 +30,15 @@ def layout_partitions(spark) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-HOT_SCHEMA = T.StructType(
-    [T.StructField("hot_key", T.LongType()), T.StructField("n_blocks", T.IntegerType())]
-)
-
-
 @dataclass
 class EdgeLayout:
-    """Edges hash-partitioned for the join on their source and kept across rounds.
+    """Edges ``(src, dst, salt)``, partitioned by source and block number and kept across rounds.
 
-    ``hot`` lists the split sources ``(hot_key, n_blocks)``. With hot sources the edges are
-    ``(src, dst, salt)`` partitioned by ``(src, salt)``; without, they are ``(src, dst)``
-    partitioned by ``src`` and no state row is replicated.
+    ``hot`` lists the sources that have more than one block, as ``(hot_key, n_blocks)``.
     """
 
     edges: DataFrame
     hot: DataFrame
-    n_hot: int
-    n_edges: int
     num_partitions: int
 
     def join_sources(self, state: DataFrame, key: str = "id") -> DataFrame:
@@ -59,14 +47,8 @@ class EdgeLayout:
         Returns the state columns plus ``dst``. Sources absent from ``state`` produce nothing.
         The join keys match the persisted partitioning, so only ``state`` is shuffled.
         """
-        e = self.edges.alias("e")
-        if self.n_hot:
-            rep = replicate_hot(state, self.hot, key).alias("v")
-            cond = (F.col("e.src") == F.col(f"v.{key}")) & (F.col("e.salt") == F.col("v.salt"))
-        else:
-            rep = state.alias("v")
-            cond = F.col("e.src") == F.col(f"v.{key}")
-        joined = e.join(rep, cond, "inner")
+        e, v = self.edges.alias("e"), replicate_hot(state, self.hot, key).alias("v")
+        joined = e.join(v, (F.col("e.src") == F.col(f"v.{key}")) & (F.col("e.salt") == F.col("v.salt")))
         return joined.select(*[F.col(f"v.{c}") for c in state.columns], F.col("e.dst").alias("dst"))
 
     def release(self) -> None:
@@ -75,44 +57,21 @@ class EdgeLayout:
 
 def build_edge_layout(
     edges: DataFrame,
-    settings: SkewSettings | None = None,
+    block_rows: int = BLOCK_ROWS,
     degrees: DataFrame | None = None,
     num_partitions: int | None = None,
-    totals: tuple[int, int] | None = None,
 ) -> EdgeLayout:
     """Shuffle ``edges (src, dst)`` once by their join keys and persist them for the loop.
 
-    ``degrees`` -- ``(id, degree)`` out-degrees, when the caller already has them;
-    ``totals``  -- ``(n_edges, max_degree)`` of those degrees, when already counted. When the
-    largest degree is below the hot threshold, no hot-key pass is run at all.
+    ``degrees`` -- ``(id, degree)`` out-degrees, when the caller already has them.
     """
-    settings = settings or SkewSettings()
-    spark = edges.sparkSession
-    if degrees is None:
-        degrees = out_degree(edges)
-    if totals is None:
-        row = degrees.agg(
-            F.coalesce(F.sum("degree"), F.lit(0)).alias("n"), F.coalesce(F.max("degree"), F.lit(0)).alias("m")
-        ).first()
-        totals = (int(row["n"]), int(row["m"]))
-    n_edges, max_degree = totals
-    # At most settings.max_hot_keys rows by construction, so collecting them is safe; the
-    # small local table is then broadcast to every round without being recomputed.
-    if max_degree > settings.threshold(n_edges):
-        hot_rows = hot_keys(degrees, "id", "degree", n_edges, settings).collect()
-    else:
-        hot_rows = []
-    hot = spark.createDataFrame(hot_rows, HOT_SCHEMA)
-    parts = num_partitions or layout_partitions(spark)
-    flat = edges.select("src", "dst")
-    keys = ["src", "salt"] if hot_rows else ["src"]
-    laid_out = salt_edges(flat, hot) if hot_rows else flat
+    hot = hot_keys(out_degree(edges) if degrees is None else degrees, "id", "degree", block_rows)
+    parts = num_partitions or layout_partitions(edges.sparkSession)
     # Sorted within partitions as well, so the per-round sort-merge join sorts only the state.
     laid_out = (
-        laid_out.repartition(parts, *keys)
-        .sortWithinPartitions(*keys)
+        salt_rows(edges.select("src", "dst"), hot, "src", "dst")
+        .repartition(parts, "src", "salt")
+        .sortWithinPartitions("src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    return EdgeLayout(
-        edges=laid_out, hot=hot, n_hot=len(hot_rows), n_edges=n_edges, num_partitions=parts
-    )
+    return EdgeLayout(laid_out, hot, parts)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.layout import EdgeLayout
-from edgewise.operators.skew import SkewSettings, keyed_join_with_hot_split
+from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
@@ -29,13 +29,11 @@ DEFAULT_ITERATIONS = 10
 
 @dataclass(frozen=True)
 class RankConstants:
-    """Graph counts behind the rank formula, plus edge totals the edge layout reuses."""
+    """Graph counts behind the rank formula."""
 
     n_vertices: int
     n_sources: int
     damping: float = DEFAULT_DAMPING
-    n_edges: int = 0
-    max_degree: int = 0
 
     @property
     def teleport(self) -> float:
@@ -48,14 +46,12 @@ class RankConstants:
 
 
 def rank_constants(vertices: DataFrame, damping: float = DEFAULT_DAMPING) -> RankConstants:
-    """Count ``n`` and ``s`` (and edge totals) from a vertex table ``(id, degree)`` in one pass."""
+    """Count ``n`` and ``s`` from a vertex table ``(id, degree)`` in one pass."""
     row = vertices.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("degree") > 0).alias("s"),
-        F.coalesce(F.sum("degree"), F.lit(0)).alias("e"),
-        F.coalesce(F.max("degree"), F.lit(0)).alias("m"),
     ).first()
-    return RankConstants(int(row["n"]), int(row["s"]), damping, int(row["e"]), int(row["m"]))
+    return RankConstants(int(row["n"]), int(row["s"]), damping)
 
 
 def initial_ranks(vertices: DataFrame, constants: RankConstants) -> DataFrame:
@@ -63,18 +59,16 @@ def initial_ranks(vertices: DataFrame, constants: RankConstants) -> DataFrame:
     return vertices.select("id", "degree", F.lit(constants.initial).alias("rank"))
 
 
-def edge_contributions(
-    edges: DataFrame, ranked: DataFrame, skew: SkewSettings | None = None
-) -> DataFrame:
+def edge_contributions(edges: DataFrame, ranked: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(src, dst, share)``: each edge carries its source's ``rank / degree``.
 
-    Sources with a very large out-degree are joined map-side (see ``keyed_join_with_hot_split``).
+    The edges of a source with a very large out-degree are joined in blocks (see ``operators.skew``).
     """
     sources = ranked.where(F.col("degree") > 0).select(
         F.col("id").alias("src"), (F.col("rank") / F.col("degree")).alias("share"), "degree"
     )
     counts = sources.select("src", F.col("degree").alias("n"))
-    joined = keyed_join_with_hot_split(edges.select("src", "dst"), sources.drop("degree"), "src", skew, counts)
+    joined = join_in_blocks(edges.select("src", "dst"), sources.drop("degree"), "src", "dst", counts, block_rows)
     return joined.select("src", "dst", "share")
 
 

@@ -1,100 +1,56 @@
-"""Splitting hot join keys so that no single task processes a huge share of the edges.
+"""Splitting hot join keys into blocks of a fixed number of rows.
 
-Iterative graph jobs join per-vertex state to the edge table on the edge source. If one source
-holds a third of all edges, a plain hash join sends all of them to one task. We split such hot
-sources into blocks:
+A plain join sends all rows of a key to one task. If one account holds a third of all edges, that task
+never ends. So rows of a key with more than ``BLOCK_ROWS`` rows are dealt into blocks of about that many:
 
-1. ``hot_keys`` finds the sources whose edge count exceeds a threshold ``T`` chosen so that at
-   most ``max_hot_keys`` sources can qualify (``T >= total / max_hot_keys``). The table of hot
-   keys is therefore bounded by construction and safe to broadcast, whatever the data size.
-2. ``salt_edges`` gives every edge of a hot source a block number ``0 .. n_blocks-1`` from a hash
-   of its target, so a hot source's edges spread over ``n_blocks`` join keys; other edges get 0.
-3. ``replicate_hot`` copies the per-vertex row of a hot source once per block.
+1. ``hot_keys`` lists those keys with their numbers of blocks. There are at most ``rows / BLOCK_ROWS``, about a
+   million for 10^12 edges, so the list fits in the driver and in a broadcast.
+2. ``salt_rows`` gives each row a block number, by a hash of another column; rows of other keys get 0.
+3. ``replicate_hot`` copies the one row of a key on the other side once for each of its blocks.
 
-Joining on ``(source, block)`` then balances the work, at the price of replicating at most
-``2 * max_hot_keys`` small state rows per round.
+Joining on key and block then gives no task more than a block of any key, however large the table is. Tables
+without hot keys take the same way, with block 0 for every row.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_HOT_KEYS = 10_000
-DEFAULT_MIN_HOT_ROWS = 1_000_000
-
-
-@dataclass(frozen=True)
-class SkewSettings:
-    """How hot a key must be before it is split.
-
-    ``max_hot_keys`` bounds the broadcast table; ``min_hot_rows`` keeps ordinary keys whole.
-    """
-
-    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS
-    min_hot_rows: int = DEFAULT_MIN_HOT_ROWS
+BLOCK_ROWS = 1_000_000
 
-    def threshold(self, total_rows: int) -> int:
-        return max(self.min_hot_rows, math.ceil(total_rows / self.max_hot_keys), 1)
 
-
-def hot_keys(counts: DataFrame, key: str, count: str, total_rows: int, settings: SkewSettings) -> DataFrame:
-    """``(hot_key, n_blocks)`` for keys whose ``count`` exceeds the threshold.
-
-    At most ``settings.max_hot_keys`` rows, because each hot key holds more than
-    ``total_rows / max_hot_keys`` of the ``total_rows`` rows.
-    """
-    t = settings.threshold(total_rows)
-    return counts.where(F.col(count) > t).select(
-        F.col(key).alias("hot_key"), F.ceil(F.col(count) / F.lit(t)).cast("int").alias("n_blocks")
+def hot_keys(counts: DataFrame, key: str, count: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """``(hot_key, n_blocks)`` for the keys of more than ``block_rows`` rows, held as a small local table."""
+    hot = counts.where(F.col(count) > block_rows).select(
+        F.col(key).alias("hot_key"), F.ceil(F.col(count) / block_rows).cast("int").alias("n_blocks")
     )
+    return counts.sparkSession.createDataFrame(hot.toArrow())
 
 
-def salt_edges(edges: DataFrame, hot: DataFrame, key: str = "src", spread: str = "dst") -> DataFrame:
+def salt_rows(many: DataFrame, hot: DataFrame, key: str, spread: str) -> DataFrame:
     """Add ``salt``: a block number that spreads each hot key's rows by a hash of ``spread``."""
-    joined = edges.join(F.broadcast(hot), edges[key] == hot["hot_key"], "left")
-    salt = F.when(F.col("n_blocks").isNull(), F.lit(0)).otherwise(
-        F.pmod(F.xxhash64(F.col(spread)), F.col("n_blocks")).cast("int")
-    )
-    return joined.select(*[edges[c] for c in edges.columns], salt.alias("salt"))
+    joined = many.join(F.broadcast(hot), many[key] == hot["hot_key"], "left")
+    salt = F.pmod(F.xxhash64(F.col(spread)), F.coalesce("n_blocks", F.lit(1))).cast("int")
+    return joined.select(*[many[c] for c in many.columns], salt.alias("salt"))
 
 
-def replicate_hot(df: DataFrame, hot: DataFrame, key: str = "id") -> DataFrame:
-    """Add ``salt``: one copy of each hot key's row per block, ordinary rows once with 0."""
-    joined = df.join(F.broadcast(hot), df[key] == hot["hot_key"], "left")
+def replicate_hot(one: DataFrame, hot: DataFrame, key: str = "id") -> DataFrame:
+    """Add ``salt``: one copy of a hot key's row for each of its blocks, other rows once with 0."""
+    joined = one.join(F.broadcast(hot), one[key] == hot["hot_key"], "left")
     blocks = F.coalesce(F.col("n_blocks"), F.lit(1))
-    return joined.select(
-        *[df[c] for c in df.columns], F.explode(F.sequence(F.lit(0), blocks - 1)).alias("salt")
-    )
+    return joined.select(*[one[c] for c in one.columns], F.explode(F.sequence(F.lit(0), blocks - 1)).alias("salt"))
 
 
-def keyed_join_with_hot_split(
-    many: DataFrame,
-    one: DataFrame,
-    key: str,
-    settings: SkewSettings | None = None,
-    counts: DataFrame | None = None,
+def join_in_blocks(
+    many: DataFrame, one: DataFrame, key: str, spread: str, counts: DataFrame | None = None, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Inner join of ``many`` (many rows per ``key``) with ``one`` (one row per ``key``).
 
-    Keys holding more than the hot threshold of ``many``'s rows are joined map-side against a
-    broadcast of their ``one`` rows, so no task receives a hot key's rows; the remaining keys go
-    through the ordinary shuffled join. The hot set has at most ``settings.max_hot_keys`` keys,
-    which bounds the broadcast. ``counts`` -- ``(key, n)`` rows per key of ``many``, when known.
+    ``spread`` is a column of ``many`` whose values differ within a key; ``counts`` has ``(key, n)``, the rows per
+    key of ``many``, when known.
     """
-    settings = settings or SkewSettings()
     if counts is None:
         counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    stats = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(0))).first()
-    total, largest = int(stats[0]), int(stats[1])
-    if largest <= settings.threshold(total):
-        return many.join(one, key)
-    hot_ids = [r[0] for r in counts.where(F.col("n") > settings.threshold(total)).select(key).collect()]
-    hot = one.sparkSession.createDataFrame([(k,) for k in hot_ids], one.select(key).schema)
-    hot_one = one.join(F.broadcast(hot), key, "left_semi")
-    hot_many = many.join(F.broadcast(hot), key, "left_semi")
-    cold_many = many.join(F.broadcast(hot), key, "left_anti")
-    return cold_many.join(one, key).unionByName(hot_many.join(F.broadcast(hot_one), key))
+    hot = hot_keys(counts, key, "n", block_rows)
+    return salt_rows(many, hot, key, spread).join(replicate_hot(one, hot, key), [key, "salt"]).drop("salt")

@@ -20,7 +20,6 @@ reach anything new.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ from edgewise.functions.report import format_report
 from edgewise.operators.degrees import orient_edges, sort_by_key, value_histogram
 from edgewise.operators.graph import adjacency_blocks, adjacency_lists
 from edgewise.operators.hops import (
+    VisitedLevels,
     DEFAULT_MAX_HOPS,
     DEFAULT_SOURCES,
     adjacency_state,
@@ -40,13 +40,12 @@ from edgewise.operators.hops import (
     merge_vertex_state,
     min_distance,
     next_level,
-    partitioned_level,
     relax_distances,
     seed_distances,
 )
 from edgewise.operators.layout import build_edge_layout
-from edgewise.operators.skew import SkewSettings
-from edgewise.session import is_committed, new_work_dir
+from edgewise.operators.skew import BLOCK_ROWS
+from edgewise.session import Stages, is_committed, new_work_dir
 from edgewise.sources.files import read_key_values, write_key_values, write_lines
 from edgewise.sources.follows import read_follows_input
 from edgewise.sources.runs import finish, resume_or_start
@@ -148,7 +147,7 @@ def shortest_hop_levels(
     temp_prefix: str,
     sources: Iterable[int] = DEFAULT_SOURCES,
     max_hops: int | None = DEFAULT_MAX_HOPS,
-    skew: SkewSettings | None = None,
+    block_rows: int = BLOCK_ROWS,
     keep_lists: bool = True,
 ) -> DataFrame:
     """``(id, distance)`` for every vertex within ``max_hops`` (``None``: no bound) of a source.
@@ -159,53 +158,42 @@ def shortest_hop_levels(
     """
     sources = list(sources)
     stage0 = _level_path(temp_prefix, 0)
-    layout = None
-    kept: list[DataFrame] = []
-    r = 0
+    layout = visited = None
+    paths = [stage0]
     try:
-        if not keep_lists:
-            layout = build_edge_layout(edges.select("src", "dst"), skew)
-            if not is_committed(spark, stage0):
-                level_zero(layout.edges, sources).write.mode("overwrite").parquet(stage0)
-        elif not is_committed(spark, stage0):
-            # The persisted layout is already partitioned by source (and block), so the adjacency
-            # lists of stage 0 are collected from it without another shuffle of the edges. A hot
-            # source's list is stored in several blocks, so no row holds an unbounded array.
-            layout = build_edge_layout(edges.select("src", "dst"), skew)
-            if layout.n_hot:
-                lists = adjacency_blocks(layout.edges)
+        if not is_committed(spark, stage0):
+            layout = build_edge_layout(edges.select("src", "dst"), block_rows)
+            if keep_lists:
+                # The layout is already partitioned by source and block, so the lists are collected
+                # without another shuffle of the edges, and no row holds an unbounded array.
+                stage = adjacency_state(adjacency_blocks(layout.edges), sources).select("id", "block", "distance", "following")
             else:
-                lists = adjacency_lists(layout.edges).withColumn("block", F.lit(0))
-            stage = adjacency_state(lists, sources).select("id", "block", "distance", "following")
+                stage = level_zero(layout.edges, sources)
             stage.write.mode("overwrite").parquet(stage0)
-        graph = spark.read.parquet(stage0)
-        levels = [graph.where(F.col("distance") == 0).select("id", "distance").distinct()]
-        while max_hops is None or r < max_hops:
-            r += 1
-            path = _level_path(temp_prefix, r)
+        frontier = spark.read.schema(_DISTANCES).parquet(stage0).where("distance = 0").distinct()
+        while max_hops is None or len(paths) <= max_hops:
+            r, path = len(paths), _level_path(temp_prefix, len(paths))
             if not is_committed(spark, path):
                 if layout is None:
-                    flat = graph.select(
-                        F.col("id").alias("src"), F.explode("following").alias("dst")
-                    )
-                    degrees = graph.groupBy("id").agg(
-                        F.sum(F.size("following")).cast("bigint").alias("degree")
-                    )
-                    layout = build_edge_layout(flat, skew, degrees=degrees)
-                if len(kept) < len(levels):
-                    parts = layout.num_partitions
-                    kept += [partitioned_level(lv, parts) for lv in levels[len(kept):]]
-                next_level(layout, kept[-1], kept, r).write.mode("overwrite").parquet(path)
-            level = spark.read.schema(_DISTANCES).parquet(path)
-            if level.isEmpty():
+                    layout = build_edge_layout(edges.select("src", "dst"), block_rows)
+                if visited is None:
+                    visited = VisitedLevels(spark, layout.num_partitions)
+                    for earlier in paths:
+                        visited.add(earlier)
+                next_level(layout, frontier, visited.tables, r).write.mode("overwrite").parquet(path)
+            frontier = spark.read.schema(_DISTANCES).parquet(path)
+            if frontier.isEmpty():
                 break
-            levels.append(level)
+            paths.append(path)
+            if visited is not None:
+                visited.add(path)
     finally:
         if layout is not None:
             layout.release()
-        for lv in kept:
-            lv.unpersist()
-    return reduce(DataFrame.unionByName, levels)
+        if visited is not None:
+            visited.release()
+    starts = spark.read.schema(_DISTANCES).parquet(stage0).where("distance = 0").distinct()
+    return starts.unionByName(spark.read.schema(_DISTANCES).parquet(*paths[1:])) if paths[1:] else starts
 
 
 def shortest_hops_job(
@@ -216,7 +204,7 @@ def shortest_hops_job(
     sources: Iterable[int] = DEFAULT_SOURCES,
     max_hops: int = DEFAULT_MAX_HOPS,
     input_format: str = "parquet",
-    skew: SkewSettings | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The iterative job from follows to ``id<TAB>distance`` lines, ordered by id.
 
@@ -230,15 +218,17 @@ def shortest_hops_job(
     )
     prefix = temp_prefix if run == 1 else f"{temp_prefix}run{run}-"
     edges = orient_edges(read_follows_input(spark, input_path, input_format))
-    distances = shortest_hop_levels(spark, edges, prefix, sources, max_hops, skew)
+    distances = shortest_hop_levels(spark, edges, prefix, sources, max_hops, block_rows)
     write_key_values(sort_by_key(distances, "id"), output_dir, "id", "distance")
     finish(spark, journal, run, parameters)
     return sort_by_key(read_key_values(spark, output_dir, _DISTANCES), "id")
 
 
 def shortest_hops_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "shortest-hops")
-    return shortest_hops_job(spark, table_path(data_dir, "follows"), f"{work}/state-", f"{work}/out")
+    """The job on the follows table. Its stages are deleted, its output stays in the work folder."""
+    output = f"{new_work_dir(spark, 'shortest-hops')}/out"
+    with Stages(spark, "shortest-hops-stages") as stages:
+        return shortest_hops_job(spark, table_path(data_dir, "follows"), f"{stages.folder('stages')}/state-", output)
 
 
 def hop_distribution(distances: DataFrame) -> DataFrame:
@@ -248,17 +238,20 @@ def hop_distribution(distances: DataFrame) -> DataFrame:
 
 def hop_distribution_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Also writes the ``(distance,n_vertices)`` report lines in distance order."""
-    work = new_work_dir(spark, "hop-distribution")
+    report = f"{new_work_dir(spark, 'hop-distribution')}/report"
     edges = orient_edges(read_follows(spark, data_dir))
-    hist = hop_distribution(shortest_hop_levels(spark, edges, f"{work}/state-", keep_lists=False))
-    write_lines(format_report(hist, "tuple", "distance", "n_vertices"), f"{work}/report")
+    with Stages(spark, "hop-distribution-stages") as stages:
+        levels = shortest_hop_levels(spark, edges, f"{stages.folder('levels')}/", keep_lists=False)
+        hist = stages.result(hop_distribution(levels), F.col("distance"))
+    write_lines(format_report(hist, "tuple", "distance", "n_vertices"), report)
     return hist
 
 
 def shortest_hops_unbounded_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "shortest-hops-unbounded")
     edges = orient_edges(read_follows(spark, data_dir))
-    return shortest_hop_levels(spark, edges, f"{work}/state-", max_hops=None, keep_lists=False)
+    with Stages(spark, "shortest-hops-unbounded") as stages:
+        levels = f"{stages.folder('levels')}/"
+        return stages.result(shortest_hop_levels(spark, edges, levels, max_hops=None, keep_lists=False))
 
 
 def hop_distribution_unbounded_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,12 +264,12 @@ def hop_distribution_from_ingested_from_tables(spark: SparkSession, data_dir: st
     Runs the line ingest into a fresh follows table, then the hop job on it, so the result can be
     compared with the histogram of the typed follows table.
     """
-    work = new_work_dir(spark, "hops-from-ingested")
-    stored = ingest_follow_lines(
-        spark, read_follow_lines(spark, data_dir), f"{work}/follows", f"{work}/quarantine"
-    )
-    edges = orient_edges(stored.select("user_id", "follower_id"))
-    return hop_distribution(shortest_hop_levels(spark, edges, f"{work}/state-", keep_lists=False))
+    with Stages(spark, "hops-from-ingested") as stages:
+        work = stages.folder("ingest")
+        stored = ingest_follow_lines(spark, read_follow_lines(spark, data_dir), f"{work}/follows", f"{work}/quarantine")
+        edges = orient_edges(stored.select("user_id", "follower_id"))
+        levels = shortest_hop_levels(spark, edges, f"{stages.folder('levels')}/", keep_lists=False)
+        return stages.result(hop_distribution(levels), F.col("distance"))
 
 
 def seed_distances_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

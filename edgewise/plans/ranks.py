@@ -29,8 +29,8 @@ from edgewise.operators.rank import (
     sum_contributions,
     update_ranks,
 )
-from edgewise.operators.skew import SkewSettings
-from edgewise.session import is_committed, new_work_dir
+from edgewise.operators.skew import BLOCK_ROWS
+from edgewise.session import Stages, is_committed, new_work_dir
 from edgewise.sources.files import materialize_stage, write_lines
 from edgewise.sources.follows import read_follows_input
 from edgewise.sources.runs import finish, resume_or_start
@@ -142,7 +142,7 @@ def pagerank_rounds(
     work_dir: str,
     damping: float = DEFAULT_DAMPING,
     iterations: int = DEFAULT_ITERATIONS,
-    skew: SkewSettings | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """``(id, degree, rank)`` after ``iterations`` rounds; resumes from stored rounds.
 
@@ -164,9 +164,7 @@ def pagerank_rounds(
     if last == iterations:
         return ranked
     degrees = vertices.where(F.col("degree") > 0)
-    layout = build_edge_layout(
-        edges, skew, degrees=degrees, totals=(constants.n_edges, constants.max_degree)
-    )
+    layout = build_edge_layout(edges, block_rows, degrees=degrees)
     try:
         for t in range(last + 1, iterations + 1):
             rank_round(layout, ranked, constants).write.mode("overwrite").parquet(_round_path(work_dir, t))
@@ -183,7 +181,7 @@ def pagerank_job(
     damping: float = DEFAULT_DAMPING,
     iterations: int = DEFAULT_ITERATIONS,
     input_format: str = "parquet",
-    skew: SkewSettings | None = None,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Ranks ``(id, rank)`` of every account from the follow input at ``input_path``.
 
@@ -196,13 +194,14 @@ def pagerank_job(
     )
     folder = work_dir if run == 1 else f"{work_dir}/run-{run}"
     edges = orient_edges(read_follows_input(spark, input_path, input_format))
-    ranked = pagerank_rounds(spark, edges, folder, damping, iterations, skew).select("id", "rank")
+    ranked = pagerank_rounds(spark, edges, folder, damping, iterations, block_rows).select("id", "rank")
     finish(spark, journal, run, parameters)
     return ranked
 
 
 def pagerank_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pagerank_job(spark, table_path(data_dir, "follows"), new_work_dir(spark, "pagerank"))
+    with Stages(spark, "pagerank") as stages:
+        return stages.result(pagerank_job(spark, table_path(data_dir, "follows"), stages.folder("rounds")))
 
 
 def top_ranked(ranks: DataFrame, k: int = 30) -> DataFrame:
@@ -223,8 +222,10 @@ def pagerank_top30_job(spark: SparkSession, input_path: str, work_dir: str, repo
 
 
 def pagerank_top30_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    work = new_work_dir(spark, "pagerank-top30")
-    return pagerank_top30_job(spark, table_path(data_dir, "follows"), f"{work}/rounds", f"{work}/report")
+    report = f"{new_work_dir(spark, 'pagerank-top30')}/report"
+    with Stages(spark, "pagerank-top30-stages") as stages:
+        top = pagerank_top30_job(spark, table_path(data_dir, "follows"), stages.folder("rounds"), report)
+        return stages.result(top, F.desc("rank"), F.col("id"))
 
 
 def pagerank_report_lines_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,22 +234,21 @@ def pagerank_report_lines_from_tables(spark: SparkSession, data_dir: str) -> Dat
     The order comes from the full-precision ranks of the top 30, not from the printed ones, so
     two ranks that print alike keep their true order.
     """
-    work = new_work_dir(spark, "pagerank-report")
-    top = pagerank_top30_job(spark, table_path(data_dir, "follows"), f"{work}/rounds", f"{work}/report")
-    return rank_report_lines(top)
+    return rank_report_lines(pagerank_top30_from_tables(spark, data_dir))
 
 
 def pagerank_rank_mass_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total rank kept after ten rounds, overall and on sinks, with the two graph counts."""
-    work = new_work_dir(spark, "pagerank-mass")
     edges = orient_edges(read_follows(spark, data_dir))
-    ranked = pagerank_rounds(spark, edges, work)
-    return ranked.agg(
-        F.count(F.lit(1)).alias("n_vertices"),
-        F.count_if(F.col("degree") > 0).alias("n_sources"),
-        F.sum("rank").alias("rank_sum"),
-        F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("rank"))), F.lit(0.0)).alias("sink_rank_sum"),
-    )
+    with Stages(spark, "pagerank-mass") as stages:
+        ranked = pagerank_rounds(spark, edges, stages.folder("rounds"))
+        mass = ranked.agg(
+            F.count(F.lit(1)).alias("n_vertices"),
+            F.count_if(F.col("degree") > 0).alias("n_sources"),
+            F.sum("rank").alias("rank_sum"),
+            F.coalesce(F.sum(F.when(F.col("degree") == 0, F.col("rank"))), F.lit(0.0)).alias("sink_rank_sum"),
+        )
+        return stages.result(mass)
 
 
 def stored_rounds(spark: SparkSession, work_dir: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
@@ -282,9 +282,10 @@ def round_deltas(rounds: DataFrame) -> DataFrame:
 
 def pagerank_round_deltas_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per round, the total and the largest absolute rank change, to watch the rounds settle."""
-    work = new_work_dir(spark, "pagerank-deltas")
-    pagerank_rounds(spark, orient_edges(read_follows(spark, data_dir)), work)
-    return round_deltas(stored_rounds(spark, work))
+    with Stages(spark, "pagerank-deltas") as stages:
+        work = stages.folder("rounds")
+        pagerank_rounds(spark, orient_edges(read_follows(spark, data_dir)), work)
+        return stages.result(round_deltas(stored_rounds(spark, work)), F.col("round"))
 
 
 def _round_zero(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, RankConstants]:
@@ -329,11 +330,7 @@ def propagate_ranks(
     vertices = materialize_stage(vertex_table(profile), _vertices_path(work_dir))
     constants = rank_constants(vertices, damping)
     start = vertices.select("id", "degree", F.lit(0.0).alias("value"))
-    layout = build_edge_layout(
-        edges,
-        degrees=vertices.where(F.col("degree") > 0),
-        totals=(constants.n_edges, constants.max_degree),
-    )
+    layout = build_edge_layout(edges, degrees=vertices.where(F.col("degree") > 0))
 
     def store(r: int, state: DataFrame) -> DataFrame:
         path = f"{work_dir}/round-{r}"
@@ -358,4 +355,5 @@ def propagate_ranks(
 
 def propagate_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = orient_edges(read_follows(spark, data_dir))
-    return propagate_ranks(spark, edges, new_work_dir(spark, "propagate"))
+    with Stages(spark, "propagate") as stages:
+        return stages.result(propagate_ranks(spark, edges, stages.folder("rounds")))

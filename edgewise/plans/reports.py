@@ -21,7 +21,7 @@ from edgewise.plans.degrees import DEGREE_DISTRIBUTION_BY_FREQUENCY_SQL, degree_
 from edgewise.plans.hops import HOP_DISTRIBUTION_SQL, hop_distribution, shortest_hop_levels
 from edgewise.plans.lines import INGEST_FOLLOW_LINES_SQL, LINE_KEY
 from edgewise.plans.ranks import PAGERANK_TOP30_SQL, pagerank_rounds, rank_report_lines, top_ranked
-from edgewise.session import new_work_dir
+from edgewise.session import Stages, new_work_dir
 from edgewise.sources.files import read_lines, write_lines
 from edgewise.sources.follows import parse_follows_lenient, read_follows_input
 from edgewise.sources.tables import table_path
@@ -44,6 +44,7 @@ RANK_REPORT_SQL = _over_all_follows(PAGERANK_TOP30_SQL)
 
 def follows_with_arrivals(
     spark: SparkSession,
+    stages: Stages,
     follows_path: str | None,
     arrivals_path: str,
     quarantine_dir: str,
@@ -52,7 +53,7 @@ def follows_with_arrivals(
     """``(user_id, follower_id)`` of the stored table and of every valid arrived line, repeats kept.
 
     ``arrivals_format`` is ``"text"`` for a folder of text files or ``"lines"`` for a line table. Invalid
-    lines go to ``quarantine_dir`` with their reason. Without ``follows_path`` only the lines count.
+    lines go to ``quarantine_dir`` with their reason; the valid ones are parsed once and stored in ``stages``. Without ``follows_path`` only the lines count.
     """
     if arrivals_format == "text":
         lines = read_lines(spark, arrivals_path)
@@ -60,9 +61,10 @@ def follows_with_arrivals(
         lines = spark.read.parquet(arrivals_path).select(*LINE_KEY, "line").dropDuplicates(list(LINE_KEY))
     else:
         raise ValueError(f"unknown arrivals format {arrivals_format!r}")
-    tagged = lines.withColumn("reason", follow_line_reason(F.col("line")))
+    tagged = stages.save(lines.withColumn("reason", follow_line_reason(F.col("line"))))
     tagged.where("reason IS NOT NULL").write.mode("overwrite").parquet(quarantine_dir)
-    arrived = parse_follows_lenient(tagged.where("reason IS NULL"))
+    arrived = stages.save(parse_follows_lenient(tagged.where("reason IS NULL")))
+    stages.drop(tagged)
     if follows_path is None:
         return arrived
     return read_follows_input(spark, follows_path).unionByName(arrived)
@@ -80,8 +82,9 @@ def degree_report_job(
 
     Writes ``(degree,n_users)`` lines and returns them read back.
     """
-    follows = follows_with_arrivals(spark, follows_path, arrivals_path, quarantine_dir, arrivals_format)
-    return degree_report_by_frequency(follows, output_dir)
+    with Stages(spark, "degree-report") as stages:
+        follows = follows_with_arrivals(spark, stages, follows_path, arrivals_path, quarantine_dir, arrivals_format)
+        return degree_report_by_frequency(follows, output_dir)
 
 
 def hop_report_job(
@@ -95,10 +98,11 @@ def hop_report_job(
     max_hops: int | None = DEFAULT_MAX_HOPS,
 ) -> DataFrame:
     """How many accounts are how many hops away from the sources; writes ``(distance,n_vertices)`` lines."""
-    follows = follows_with_arrivals(spark, follows_path, arrivals_path, quarantine_dir, arrivals_format)
-    levels = new_work_dir(spark, "hop-report")
-    reached = shortest_hop_levels(spark, orient_edges(follows), f"{levels}/", sources, max_hops, keep_lists=False)
-    histogram = hop_distribution(reached)
+    with Stages(spark, "hop-report") as stages:
+        follows = follows_with_arrivals(spark, stages, follows_path, arrivals_path, quarantine_dir, arrivals_format)
+        levels = f"{stages.folder('levels')}/"
+        reached = shortest_hop_levels(spark, orient_edges(follows), levels, sources, max_hops, keep_lists=False)
+        histogram = stages.result(hop_distribution(reached), F.col("distance"))
     write_lines(format_report(histogram, "tuple", "distance", "n_vertices"), output_dir)
     return histogram
 
@@ -115,9 +119,10 @@ def rank_report_job(
     k: int = 30,
 ) -> DataFrame:
     """The ``k`` accounts of highest rank; writes a line for each, the highest first."""
-    follows = follows_with_arrivals(spark, follows_path, arrivals_path, quarantine_dir, arrivals_format)
-    rounds = new_work_dir(spark, "rank-report")
-    top = top_ranked(pagerank_rounds(spark, orient_edges(follows), rounds, damping, iterations), k)
+    with Stages(spark, "rank-report") as stages:
+        follows = follows_with_arrivals(spark, stages, follows_path, arrivals_path, quarantine_dir, arrivals_format)
+        ranks = pagerank_rounds(spark, orient_edges(follows), stages.folder("rounds"), damping, iterations)
+        top = stages.result(top_ranked(ranks, k), F.desc("rank"), F.col("id"))
     write_lines(rank_report_lines(top), output_dir)
     return top
 

@@ -21,6 +21,9 @@ from edgewise.operators.graph import (
     vertex_ids,
     vertex_table,
 )
+from edgewise.operators.strong import strong_components
+from edgewise.operators.suggestions import follow_suggestions
+from edgewise.operators.triangles import triangle_counts
 from edgewise.session import new_work_dir
 from edgewise.sources.tables import read_follows
 
@@ -165,3 +168,36 @@ def mutual_follow_counts_from_tables(spark: SparkSession, data_dir: str) -> Data
 
 def component_sizes_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return component_sizes(weak_components(read_follows(spark, data_dir)))
+
+
+TRIANGLE_COUNTS_SQL = """
+WITH l AS (
+  SELECT DISTINCT greatest(user_id, follower_id) AS a, least(user_id, follower_id) AS b
+  FROM follows WHERE user_id <> follower_id),
+ids AS (SELECT user_id AS id FROM follows UNION SELECT follower_id FROM follows),
+n AS (SELECT id, COUNT(*) AS n FROM (SELECT a AS id FROM l UNION ALL SELECT b FROM l) GROUP BY id),
+t AS (SELECT p.a AS i, p.b AS j, q.b AS k FROM l p JOIN l q ON q.a = p.b JOIN l r ON r.a = p.a AND r.b = q.b),
+c AS (SELECT id, COUNT(*) AS t FROM (SELECT unnest([i, j, k]) AS id FROM t) GROUP BY id)
+SELECT id, COALESCE(n, 0) AS n_neighbors, COALESCE(t, 0) AS n_triangles,
+       CASE WHEN n >= 2 THEN 2 * COALESCE(t, 0) / (n * (n - 1)) END AS clustering
+FROM ids LEFT JOIN n USING (id) LEFT JOIN c USING (id)
+"""
+
+FOLLOW_SUGGESTIONS_SQL = """
+WITH e AS (SELECT DISTINCT follower_id AS a, user_id AS b FROM follows WHERE user_id <> follower_id),
+p AS (SELECT e.a, f.b AS c, COUNT(*) AS n_via FROM e JOIN e f ON f.a = e.b WHERE e.a <> f.b GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY a ORDER BY n_via DESC, c) AS place FROM p ANTI JOIN e ON e.a = p.a AND e.b = p.c)
+SELECT a AS id, c AS suggested_id, n_via FROM r WHERE place <= 10
+"""
+
+
+def triangle_counts_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triangle_counts(read_follows(spark, data_dir))
+
+
+def strong_components_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return strong_components(read_follows(spark, data_dir))
+
+
+def follow_suggestions_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return follow_suggestions(read_follows(spark, data_dir))

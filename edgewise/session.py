@@ -15,7 +15,7 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -84,6 +84,7 @@ class Stages:
     def __init__(self, spark: SparkSession, name: str):
         self.spark, self.root = spark, new_work_dir(spark, name)
         self.tables: list[tuple[DataFrame, str]] = []
+        self.folders: list[str] = []
         self.n_saved = self.n_kept = 0
 
     def __enter__(self) -> Stages:
@@ -98,6 +99,12 @@ class Stages:
         self.tables.append((stored, path))
         return stored
 
+    def folder(self, name: str) -> str:
+        """The path of a folder for stages that a job stores itself, deleted with the others."""
+        path = f"{self.root}/{name}"
+        self.folders.append(path)
+        return path
+
     def _forget(self, table: DataFrame) -> list[str]:
         paths = [p for t, p in self.tables if t is table]
         self.tables = [(t, p) for t, p in self.tables if t is not table]
@@ -118,10 +125,15 @@ class Stages:
         self.n_kept += len(self._forget(table))
         return table
 
+    def result(self, df: DataFrame, *order: Column) -> DataFrame:
+        """Store the call's result, which no longer needs the other tables, and leave it to the reader."""
+        stored = self.keep(self.save(df))
+        return stored.orderBy(*order) if order else stored
+
     def __exit__(self, *_) -> None:
         self.drop(*(t for t, _ in self.tables))
-        if not self.n_kept:
-            self._delete(self.root)
+        for path in self.folders if self.n_kept else [self.root]:
+            self._delete(path)
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:

@@ -6,6 +6,7 @@ Graphs built here are made up for the tests.
 from __future__ import annotations
 
 import collections
+import os
 import tempfile
 
 import pytest
@@ -14,20 +15,20 @@ from pyspark.sql import functions as F
 from edgewise import schemas
 from edgewise.operators.components import component_sizes, weak_components
 from edgewise.operators.degrees import orient_edges, out_degree
-from edgewise.operators.hops import relax_distances, seed_distances
+from edgewise.operators.hops import VisitedLevels, relax_distances, seed_distances
 from edgewise.operators.graph import vertex_table
 from edgewise.operators.layout import build_edge_layout
 from edgewise.operators.rank import propagate
-from edgewise.operators.skew import SkewSettings, keyed_join_with_hot_split
+from edgewise.operators.skew import join_in_blocks
 from edgewise.plans.hops import shortest_hop_levels
 from edgewise.plans.ranks import pagerank_rounds, propagate_ranks
-from edgewise.session import is_committed
+from edgewise.session import is_committed, work_root
 from edgewise.sources.tables import read_follows
 
 from conftest import rows
 
-# Threshold 5200 / 200 = 26 edges: the busiest followers of the small tables get split.
-SPLIT_EVERYTHING = SkewSettings(max_hot_keys=200, min_hot_rows=2)
+# The busiest followers of the small tables get several blocks of this size.
+SMALL_BLOCKS = 26
 
 
 def scratch() -> str:
@@ -83,17 +84,18 @@ def test_hops_resume_from_stored_rounds(spark, follows, follow_pairs):
 
 def test_hops_with_split_hot_sources(spark, follows, follow_pairs):
     got = sorted(
-        rows(shortest_hop_levels(spark, orient_edges(follows), f"{scratch()}/s-", skew=SPLIT_EVERYTHING))
+        rows(shortest_hop_levels(spark, orient_edges(follows), f"{scratch()}/s-", block_rows=SMALL_BLOCKS))
     )
     assert got == python_bfs(follow_pairs, (1, 14701391), 5)
 
 
 def test_layout_splits_hot_sources(spark, follows):
-    layout = build_edge_layout(orient_edges(follows), SPLIT_EVERYTHING)
+    layout = build_edge_layout(orient_edges(follows), SMALL_BLOCKS)
     try:
-        assert 0 < layout.hot.count() <= SPLIT_EVERYTHING.max_hot_keys
+        assert 0 < layout.hot.count() <= follows.count() / SMALL_BLOCKS
         salts = layout.edges.groupBy("src").agg(F.countDistinct("salt").alias("k"))
         assert salts.agg(F.max("k")).first()[0] > 1
+        assert layout.edges.groupBy("src", "salt").count().agg(F.max("count")).first()[0] < 3 * SMALL_BLOCKS
         assert layout.edges.count() == follows.count()
     finally:
         layout.release()
@@ -123,7 +125,7 @@ def test_pagerank_resume_and_skew_split(spark, follows):
     work = scratch()
     pagerank_rounds(spark, edges, work, iterations=3)
     resumed = _ranks(pagerank_rounds(spark, edges, work, iterations=10))
-    split = _ranks(pagerank_rounds(spark, edges, scratch(), skew=SPLIT_EVERYTHING))
+    split = _ranks(pagerank_rounds(spark, edges, scratch(), block_rows=SMALL_BLOCKS))
     generic = _ranks(propagate_ranks(spark, edges, scratch()))
     assert fresh.keys() == resumed.keys() == split.keys() == generic.keys()
     for k, v in fresh.items():
@@ -175,19 +177,18 @@ def test_hot_split_join_matches_plain_join(spark, follows):
     edges = orient_edges(follows)
     one = out_degree(edges).withColumnRenamed("id", "src")
     plain = sorted(rows(edges.join(one, "src")))
-    split = keyed_join_with_hot_split(edges, one, "src", SPLIT_EVERYTHING)
-    assert sorted(rows(split)) == plain
-    assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+    split = join_in_blocks(edges, one, "src", "dst", block_rows=SMALL_BLOCKS)
+    assert sorted(rows(split.select("src", "dst", "degree"))) == plain
 
 
 def test_weak_components_with_hot_split(spark, follows, follow_pairs):
-    got = sorted(rows(weak_components(follows, SPLIT_EVERYTHING)))
+    got = sorted(rows(weak_components(follows, SMALL_BLOCKS)))
     assert got == union_find_components(follow_pairs)
 
 
 def test_stage_zero_cuts_hot_lists_into_blocks(spark, follows):
     prefix = f"{scratch()}/state-"
-    shortest_hop_levels(spark, orient_edges(follows), prefix, skew=SPLIT_EVERYTHING)
+    shortest_hop_levels(spark, orient_edges(follows), prefix, block_rows=SMALL_BLOCKS)
     stage = spark.read.parquet(f"{prefix}0")
     assert stage.groupBy("id").count().agg(F.max("count")).first()[0] > 1
     assert stage.agg(F.sum(F.size("following"))).first()[0] == follows.count()
@@ -234,3 +235,27 @@ def test_propagate_expresses_shortest_hops(spark, follows, follow_pairs):
     finally:
         layout.release()
     assert got == python_bfs(follow_pairs, sources, 5)
+
+
+def test_an_unbounded_search_keeps_few_tables(spark):
+    chain = spark.range(1, 12).select(F.col("id").alias("src"), (F.col("id") + 1).alias("dst"))
+    prefix = f"{scratch()}/state-"
+    found = shortest_hop_levels(spark, chain, prefix, sources=[1], max_hops=None, keep_lists=False)
+    assert sorted(rows(found)) == [(i, i - 1) for i in range(1, 13)]
+    visited = VisitedLevels(spark, 2)
+    for level in range(11):
+        visited.add(f"{prefix}{level}")
+    assert [len(p) for p in visited.paths] == [8, 2, 1]
+    assert [t.count() for t in visited.tables] == [8, 2, 1]
+    visited.release()
+
+
+def test_a_finished_call_leaves_only_its_result(spark, follows):
+    folder = f"{work_root(spark)}/edgewise"
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    weak_components(follows)
+    layout = build_edge_layout(orient_edges(follows))
+    relax_distances(seed_distances(orient_edges(follows)), layout, rounds=3)
+    layout.release()
+    left = {name: os.listdir(f"{folder}/{name}") for name in set(os.listdir(folder)) - before}
+    assert sorted(len(tables) for tables in left.values()) == [1, 1]

@@ -1,29 +1,29 @@
-"""The hot-key table stays within its bound for any count distribution."""
+"""No block of a key is large, for any distribution of rows over keys."""
 
 from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from edgewise.operators.skew import SkewSettings, hot_keys
+from edgewise.operators.skew import hot_keys, salt_rows
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(
-    counts=st.lists(st.integers(min_value=1, max_value=5_000), min_size=1, max_size=200),
-    max_hot=st.integers(min_value=1, max_value=20),
+    counts=st.lists(st.integers(min_value=1, max_value=300), min_size=1, max_size=30),
+    block_rows=st.integers(min_value=20, max_value=200),
     hot_share=st.integers(min_value=0, max_value=3),
 )
-def test_hot_keys_bounded(spark, counts, max_hot, hot_share):
-    # Optionally let one key hold about a third of all rows.
-    if hot_share:
-        counts = counts + [sum(counts) // 2 * hot_share]
-    total = sum(counts)
-    skew = SkewSettings(max_hot_keys=max_hot, min_hot_rows=1)
-    df = spark.createDataFrame(list(enumerate(counts)), "id bigint, n bigint")
-    hot = hot_keys(df, "id", "n", total, skew).collect()
-    assert len(hot) <= max_hot
-    t = skew.threshold(total)
-    assert {r["hot_key"] for r in hot} == {k for k, c in enumerate(counts) if c > t}
-    for r in hot:
-        assert r["n_blocks"] * t >= counts[r["hot_key"]]
+def test_blocks_do_not_grow_with_the_table(spark, counts, block_rows, hot_share):
+    if hot_share:  # one key holds at least a third of all rows
+        counts = [*counts, sum(counts) // 2 * hot_share + 1]
+    n = spark.createDataFrame(list(enumerate(counts)), "id bigint, n bigint")
+    hot = hot_keys(n, "id", "n", block_rows)
+    assert {r["hot_key"]: r["n_blocks"] for r in hot.collect()} == {
+        k: -(-c // block_rows) for k, c in enumerate(counts) if c > block_rows
+    }
+    rows = n.select("id", F.explode(F.sequence(F.lit(1), "n")).alias("other"))
+    blocks = salt_rows(rows, hot, "id", "other").groupBy("id", "salt").count()
+    assert blocks.agg(F.sum("count"), F.max("count")).first()[0] == sum(counts)
+    assert blocks.agg(F.max("count")).first()[0] < 2 * block_rows + 40
