@@ -60,12 +60,15 @@ def build_edge_layout(
     block_rows: int = BLOCK_ROWS,
     degrees: DataFrame | None = None,
     num_partitions: int | None = None,
+    hot: DataFrame | None = None,
 ) -> EdgeLayout:
     """Shuffle ``edges (src, dst)`` once by their join keys and persist them for the loop.
 
-    ``degrees`` -- ``(id, degree)`` out-degrees, when the caller already has them.
+    ``degrees`` -- ``(id, degree)`` out-degrees, when the caller already has them;
+    ``hot``     -- the split sources, when they are known from these edges or a larger set.
     """
-    hot = hot_keys(out_degree(edges) if degrees is None else degrees, "id", "degree", block_rows)
+    if hot is None:
+        hot = hot_keys(out_degree(edges) if degrees is None else degrees, "id", "degree", block_rows)
     parts = num_partitions or layout_partitions(edges.sparkSession)
     # Sorted within partitions as well, so the per-round sort-merge join sorts only the state.
     laid_out = (

@@ -43,14 +43,20 @@ def replicate_hot(one: DataFrame, hot: DataFrame, key: str = "id") -> DataFrame:
 
 
 def join_in_blocks(
-    many: DataFrame, one: DataFrame, key: str, spread: str, counts: DataFrame | None = None, block_rows: int = BLOCK_ROWS
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    spread: str,
+    counts: DataFrame | None = None,
+    block_rows: int = BLOCK_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join of ``many`` (many rows per ``key``) with ``one`` (one row per ``key``).
 
-    ``spread`` is a column of ``many`` whose values differ within a key; ``counts`` has ``(key, n)``, the rows per
-    key of ``many``, when known.
+    ``spread`` is a column of ``many`` whose values differ within a key. ``counts (key, n)`` are the rows per
+    key of ``many``, when known; ``hot`` is what ``hot_keys`` gives for them or for a larger table.
     """
-    if counts is None:
-        counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    hot = hot_keys(counts, key, "n", block_rows)
+    if hot is None:
+        counts = many.groupBy(key).agg(F.count(F.lit(1)).alias("n")) if counts is None else counts
+        hot = hot_keys(counts, key, "n", block_rows)
     return salt_rows(many, hot, key, spread).join(replicate_hot(one, hot, key), [key, "salt"]).drop("salt")

@@ -13,6 +13,7 @@ chains. In a round only accounts whose value has changed send it on.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,68 +21,80 @@ from pyspark.sql import functions as F
 
 from edgewise.operators.graph import vertex_ids
 from edgewise.operators.layout import build_edge_layout
-from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks
+from edgewise.operators.skew import BLOCK_ROWS, hot_keys, join_in_blocks
 from edgewise.session import Stages
 
 
-def spread_smallest(stages: Stages, edges: DataFrame, start: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+@dataclass
+class HotEnds:
+    """Accounts whose edges are dealt into blocks: as sources and as targets. They hold for any part of the edges."""
+
+    src: DataFrame
+    dst: DataFrame
+
+    def on_both_ends(self, edges: DataFrame, values: DataFrame) -> DataFrame:
+        """``(src, dst, value, dst_value)``: the edges whose ends both have a row in ``values (id, value)``."""
+        one = join_in_blocks(edges, values.toDF("src", "value"), "src", "dst", hot=self.src)
+        both = join_in_blocks(one, values.toDF("dst", "dst_value"), "dst", "src", hot=self.dst)
+        return both.select("src", "dst", "value", "dst_value")
+
+
+def spread_smallest(stages: Stages, edges: DataFrame, start: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """Send ``(id, value)`` along ``edges (src, dst)`` until every vertex has the smallest value that reaches it.
 
     A vertex that no value reaches is absent from the result.
     """
-    layout = build_edge_layout(edges, block_rows)
+    layout = build_edge_layout(edges, hot=hot)
     try:
-        state = stages.save(start.select("id", "value", F.lit(True).alias("changed")))
-        while not (changed := state.where("changed")).isEmpty():
-            sent = layout.join_sources(changed.select("id", "value")).select("dst", F.lit(None).cast("bigint"), "value")
+        state, n_changed = stages.save_counted(start.select("id", "value", F.lit(True).alias("changed")))
+        while n_changed:
+            changed = state.where("changed").select("id", "value")
+            sent = layout.join_sources(changed).select("dst", F.lit(None).cast("bigint"), "value")
             old = state.select("id", F.col("value").alias("old"), F.lit(None).cast("bigint").alias("new"))
             met = old.union(sent).groupBy("id").agg(F.min("old").alias("old"), F.min("new").alias("new"))
             better = F.coalesce(F.col("new") < F.col("old"), F.col("new").isNotNull())
-            last, state = state, stages.save(met.select("id", F.least("old", "new").alias("value"), better.alias("changed")))
+            updated = met.select("id", F.least("old", "new").alias("value"), better.alias("changed"))
+            last = state
+            state, n_changed = stages.save_counted(updated, "changed")
             stages.drop(last)
     finally:
         layout.release()
     return state
 
 
-def _on_both_ends(edges: DataFrame, values: DataFrame, block_rows: int) -> DataFrame:
-    """``(src, dst, value, dst_value)``: the edges whose ends both have a row in ``values (id, value)``."""
-    one = join_in_blocks(edges, values.toDF("src", "value"), "src", "dst", block_rows=block_rows)
-    return join_in_blocks(one, values.toDF("dst", "dst_value"), "dst", "src", block_rows=block_rows).select("src", "dst", "value", "dst_value")
-
-
-def _trimmed(stages: Stages, edges: DataFrame, block_rows: int) -> DataFrame:
+def _trimmed(stages: Stages, edges: DataFrame, n_edges: int, hot: HotEnds) -> tuple[DataFrame, int]:
     """Drop edges at accounts without an incoming or without an outgoing edge, until none are left."""
-    n_edges = edges.count()
-    while n_edges:
+    before = None
+    while n_edges and n_edges != before:
         ends = edges.select(F.posexplode(F.array("src", "dst")).alias("side", "id"))
         inner = ends.groupBy("id").agg(F.min("side").alias("value"), F.max("side").alias("most")).where("value < most")
-        last, edges = edges, stages.save(_on_both_ends(edges, inner.select("id", "value"), block_rows).select("src", "dst"))
+        last, before = edges, n_edges
+        edges, n_edges = stages.save_counted(hot.on_both_ends(edges, inner.select("id", "value")).select("src", "dst"))
         stages.drop(last)
-        before, n_edges = n_edges, edges.count()
-        if n_edges == before:
-            break
-    return edges
+    return edges, n_edges
 
 
 def strong_components(follows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(id, component)`` for every account: the smallest id among those it can reach and that can reach it."""
     with Stages(follows.sparkSession, "strong-components") as stages:
-        follows_others = follows.where("user_id != follower_id")
-        edges = stages.save(follows_others.select(F.col("follower_id").alias("src"), F.col("user_id").alias("dst")).distinct())
+        others = follows.where("user_id != follower_id")
+        pairs = others.select(F.col("follower_id").alias("src"), F.col("user_id").alias("dst")).distinct()
+        edges, n_edges = stages.save_counted(pairs)
+        hot = HotEnds(*(hot_keys(edges.groupBy(c).count(), c, "count", block_rows) for c in ("src", "dst")))
         found = []
-        while not (edges := _trimmed(stages, edges, block_rows)).isEmpty():
-            ids = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-            colors = spread_smallest(stages, edges, ids.select("id", F.col("id").alias("value")), block_rows)
-            colored = _on_both_ends(edges, colors.select("id", "value"), block_rows).where("value = dst_value")
-            last, edges = edges, stages.save(colored.select("src", "dst"))
-            back = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-            part = spread_smallest(stages, back, colors.where("id = value").select("id", "value"), block_rows)
-            stages.drop(last, colors)
-            found.append(part)
-            rest = edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct().join(part, "id", "left_anti")
-            last, edges = edges, stages.save(_on_both_ends(edges, rest.select("id", F.col("id").alias("value")), block_rows).select("src", "dst"))
-            stages.drop(last)
+        while True:
+            edges, n_edges = _trimmed(stages, edges, n_edges, hot)
+            if not n_edges:
+                break
+            ids = vertex_ids(edges.toDF("follower_id", "user_id"))
+            colors = spread_smallest(stages, edges, ids.select("id", F.col("id").alias("value")), hot.src)
+            colored = stages.save(hot.on_both_ends(edges, colors.select("id", "value")).where("value = dst_value"))
+            back = colored.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+            found.append(spread_smallest(stages, back, colors.where("id = value"), hot.dst))
+            rest = colors.join(found[-1], "id", "left_anti").select("id", "value")
+            last = edges
+            edges, n_edges = stages.save_counted(hot.on_both_ends(colored.select("src", "dst"), rest).select("src", "dst"))
+            stages.drop(last, colors, colored)
         result = vertex_ids(follows).withColumn("component", F.col("id"))
         if found:
             known = reduce(DataFrame.union, found).select("id", "value")

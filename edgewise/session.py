@@ -15,7 +15,8 @@ import time
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -90,6 +91,12 @@ class Stages:
     def __enter__(self) -> Stages:
         return self
 
+    def save_counted(self, df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+        """``save``, with the number of rows that meet the condition, counted while they are written."""
+        seen = Observation()
+        stored = self.save(df.observe(seen, F.count_if(F.expr(condition)).alias("n")))
+        return stored, seen.get["n"]
+
     def save(self, df: DataFrame) -> DataFrame:
         """Store ``df`` and return the stored table, which no longer depends on what it was made from."""
         path = f"{self.root}/{self.n_saved}"
