@@ -12,7 +12,7 @@ Two kinds of find, both in built-in functions only:
 The notices are one-sentence notices, standard file headers, and paragraphs of the standard license texts.
 They are sorted into classes by length. A block is a window of twice the longest notice of a class, and
 windows overlap by half, so any passage as long as a notice lies within one. Licenses whose texts differ
-by a word or two also need that difference to be there (MARKS).
+by a word or two also need that difference to be there (MARKS), and so do short notices that name their license.
 """
 
 from __future__ import annotations
@@ -66,6 +66,10 @@ NOTICES = {
     },
 }
 MARKS = {  # by label and first word of a notice: what a block has to hold, as a regular expression over its words
+    ("mit", "released"): r"\bmit (\w+ )?licen[sc]e\b",
+    ("apache-2", "licensed"): r"\bapache (\w+ ){0,4}2\b",
+    ("apache-2", "you"): r"\bapache org licen[sc]es\b",
+    ("mpl", "this"): r"\bmozilla public licen[sc]e\b",
     ("cc-by-nc", "licensed"): r"\b(noncommercial|non commercial|nc)\b",
     ("cc-by-sa", "licensed"): r"\battribution (sharealike|share alike)\b",
     ("gpl-2", "this"): r"\bgnu general public license\b.*\bversion 2\b",

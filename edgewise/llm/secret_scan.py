@@ -3,7 +3,8 @@
 Strong finds stand alone: assignments to a password-like name, access key identifiers, long hex
 strings. Weak candidates (account names, 40-character keys, endpoint addresses) are common in
 harmless text. An interval join links the parts of a scope, which is one document: a weak candidate is
-reported only when a complementary part lies within REACH characters of it. An access key identifier and
+reported only when complementary parts lie within REACH characters of it; an endpoint needs both an
+identifier and a secret, unless it holds a password itself. An access key identifier and
 a 40-character key are specific enough to belong together wherever they stand in the scope. The parts of
 a scope are sorted by position and joined where the text is read, so nothing is shuffled.
 """
@@ -32,8 +33,10 @@ _PATTERNS = {
     "key": re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"),
     "endpoint": re.compile(r"""(?:https?|postgres|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+"""),
 }
+_PASSWORD_IN_ADDRESS = re.compile(r"[a-z0-9]+://[^/\s:@]*:[^/\s@]+@")
+_PLAIN_WORD = re.compile(r"[A-Za-z][a-z]{,14}[.-]*")
 _ROLES = {"access": "identifier", "account": "identifier", "endpoint": "endpoint", "assign": "secret", "hex": "secret", "key": "secret"}
-_COMPLEMENTS = {"account": ("secret",), "key": ("identifier", "endpoint"), "endpoint": ("secret",)}
+_COMPLEMENTS = {"account": [("secret",)], "key": [("identifier",), ("endpoint",)], "endpoint": [("identifier", "secret")]}
 _SPECIFIC = {"key": "access"}
 
 SPANS = T.ArrayType(
@@ -56,10 +59,11 @@ def _linked(weak: list[tuple[str, int, int]], found: list[tuple[str, int, int]])
         if _SPECIFIC.get(kind) in kinds:
             yield span
             continue
-        for role in _COMPLEMENTS[kind]:  # parts that begin before the reach ends, less those that end before it begins
-            if bisect_right(starts[role], end + REACH) > bisect_left(ends[role], start - REACH):
-                yield span
-                break
+        near = {  # parts that begin before the reach ends, less those that end before it begins
+            role for role in starts if bisect_right(starts[role], end + REACH) > bisect_left(ends[role], start - REACH)
+        }
+        if any(near.issuperset(roles) for roles in _COMPLEMENTS[kind]):
+            yield span
 
 
 def secret_spans(text: str) -> list[tuple[str, int, int]]:
@@ -68,13 +72,17 @@ def secret_spans(text: str) -> list[tuple[str, int, int]]:
     strong += [(kind, *m.span()) for kind in STRONG[1:] for m in _PATTERNS[kind].finditer(text)]
     weak = [(kind, *m.span()) for kind in KINDS[3:] for m in _PATTERNS[kind].finditer(text)]
     if weak:
-        strong += list(_linked(weak, strong + weak))
+        telling = {s for s in weak if s[0] == "endpoint" and _PASSWORD_IN_ADDRESS.match(text, s[1], s[2])}
+        strong += [*telling, *_linked([s for s in weak if s not in telling], strong + weak)]
     return sorted(strong, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def redacted(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """The text with a mark in place of each span. Assignments of a plain word, as in "password: required", stay."""
     out, at = [], 0
-    for _, start, end in spans:
+    for kind, start, end in spans:
+        if kind == "assign" and _PLAIN_WORD.fullmatch(_ASSIGN.match(text, start)[2]):
+            continue
         if start >= at:
             out += [text[at:start], "[SECRET]"]
         at = max(at, end)

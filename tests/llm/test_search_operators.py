@@ -86,6 +86,15 @@ def test_scores_of_held_out_texts(spark, monkeypatch):
     assert max(bits(i) for i in range(30, 40)) < 2 < 5 < bits(42)
 
 
+def test_texts_without_any_known_word_have_scores(spark):
+    english = [(i, "the cat sat on the mat") for i in range(5)]
+    for train, asked in ((english, [(9, None)]), (english, [(9, "日本語のテキスト")]), ([], [(9, "new words"), (10, "")])):
+        docs = spark.createDataFrame(train, "id int, text string").union(spark.createDataFrame(asked, "id int, text string"))
+        rows = {r["id"]: r for r in context_mixing.score_texts(docs, F.col("id") < 9).collect()}
+        assert len(rows) == len(train) + len(asked)
+        assert all(rows[i]["score"] < 0 and rows[i]["base_score"] <= 0 for i, _ in asked)
+
+
 def test_context_counts_stay_exact_for_any_number_of_contexts():
     rng = np.random.default_rng(3)
     keys = np.unique(rng.integers(0, 1 << 48, 600_000).astype(np.uint64))
