@@ -23,6 +23,7 @@ from edgewise.operators.skew import join_in_blocks
 from edgewise.plans.hops import shortest_hop_levels
 from edgewise.plans.ranks import pagerank_rounds, propagate_ranks
 from edgewise.session import is_committed, work_root
+from edgewise.sources.runs import resume_or_start
 from edgewise.sources.tables import read_follows
 
 from conftest import rows
@@ -259,3 +260,13 @@ def test_a_finished_call_leaves_only_its_result(spark, follows):
     layout.release()
     left = {name: os.listdir(f"{folder}/{name}") for name in set(os.listdir(folder)) - before}
     assert sorted(len(tables) for tables in left.values()) == [1, 1]
+
+
+def test_a_stopped_job_refuses_changed_input(spark):
+    work = scratch()
+    spark.range(5).write.parquet(f"{work}/in")
+    first = resume_or_start(spark, f"{work}/runs", input=f"{work}/in", rounds=3)
+    assert first[0] == 1 and resume_or_start(spark, f"{work}/runs", input=f"{work}/in", rounds=3) == first
+    spark.range(5).write.mode("append").parquet(f"{work}/in")
+    with pytest.raises(ValueError):
+        resume_or_start(spark, f"{work}/runs", input=f"{work}/in", rounds=3)
