@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from edgewise.llm.chunks import cut, spread, text_blocks
+from edgewise.llm.chunks import cut, text_blocks
 from edgewise.llm.lexicon import ByteBpe
 from edgewise.session import Stages
 
