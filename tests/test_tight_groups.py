@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 
 from edgewise.operators.strong import strong_components
-from edgewise.operators.suggestions import follow_suggestions
+from edgewise.operators.suggestions import follow_suggestions, hub_teams, team_rankings
 from edgewise.operators.triangles import triangle_counts
 from edgewise.plans import structure
 from conftest import rows, same_bag, sql_rows
@@ -24,6 +24,9 @@ def _graphs() -> dict[str, list[tuple[int, int]]]:
     return {
         "random": [(rng.randrange(40), rng.randrange(40)) for _ in range(130)],
         "rings and chains": ring + chain + [(3, 100), (112, 900), (900, 901), (901, 900), (5, 5), (9, 9)],
+        "three popular accounts": [(i, h) for i in range(60) for h in (100, 101, 102) if (i + h) % 3]
+        + [(h, i) for h in (100, 101, 102) for i in range(10, 60, h - 98)]
+        + [(rng.randrange(60), rng.randrange(60)) for _ in range(60)],
         "one popular account": popular + [(rng.randrange(501, 590), rng.randrange(501, 590)) for _ in range(80)],
         "none": [],
     }
@@ -77,6 +80,16 @@ def test_suggestions(graph):
     assert sorted(got) == sorted(want)
 
 
+def test_followers_of_the_same_hubs_share_one_ranking(spark):
+    edges = [(i, 1) for i in range(100, 400)] + [(i, 2) for i in range(300, 400)] + [(1, i) for i in range(10, 60)] + [(2, 10)]
+    pairs, hubs = spark.createDataFrame(edges, "src bigint, dst bigint"), spark.createDataFrame([(1,), (2,)], "via bigint")
+    members = hub_teams(pairs, hubs)
+    assert {(r.team, tuple(r.hubs)) for r in members.collect()} == {(100, (1,)), (300, (1, 2))}
+    ranked = team_rankings(pairs, hubs, members)
+    assert ranked.count() == 2 * 50  # 300 * 50 + 100 paths lead through the hubs
+    assert [tuple(r) for r in ranked.where("team = 300 and rank < 3").orderBy("rank").collect()] == [(300, 10, 2, 1), (300, 11, 1, 2)]
+
+
 def test_queries_match_their_sql(spark, small_dir, duck):
     pairs = [
         (structure.triangle_counts_from_tables, structure.TRIANGLE_COUNTS_SQL),
