@@ -8,8 +8,9 @@ result. The bits' costs add up to the text's log-probability, its end included.
 The counters cover all training texts and are exact. They are a table of distinct six-byte runs, which
 grows with the texts and stays in Spark. Runs that share a context lie in one partition, where each gets its
 counters and then its cost. Texts are dealt into groups of bounded bytes, and the costs of a group's distinct
-runs are joined to it. Weights and map are fitted online on FIT_DRAWS draws from FIT_RUNS of those runs, each
-counted as if its own occurrence had not been seen; they stay as they are while texts are scored.
+runs are joined to it. Weights and map are fitted online on all training runs, each counted as if its own
+occurrence had not been seen: every part of about PART_RUNS runs fits its own, and their means over all parts, by how
+often each entry was used, are the model. It stays as it is while texts are scored.
 
 A unigram word model over the same training texts gives a base score. Counts of the most frequent words
 go to every task, DICTIONARY of them at most; all other words are joined with their counts.
@@ -17,7 +18,7 @@ go to every task, DICTIONARY of them at most; all other words are joined with th
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +31,9 @@ from edgewise.session import Stages, free_shuffles
 
 ORDERS = 5
 GROUP_BYTES = 8 << 20
-FIT_RUNS = 200_000
-FIT_DRAWS = 400_000
+TEXT_RUN_BYTES = 1 << 20
+PART_RUNS = 1 << 19
+STEP_RUNS = 2000
 DICTIONARY = 1 << 18
 MAP_STEPS = 33
 _U = np.uint64
@@ -68,12 +70,12 @@ class RunCounts:
         return out[:, at]
 
 
-def _refine(table: np.ndarray, at: np.ndarray, steps: np.ndarray) -> None:
-    """Move each entry that ``at`` names by the mean of its steps."""
-    sums = np.zeros_like(table)
-    np.add.at(sums, at, steps)
-    n = np.maximum(np.bincount(at, minlength=len(table)), 1)
-    table += sums / (n if table.ndim == 1 else n[:, None])
+def _refine(table: np.ndarray, used: np.ndarray, at: np.ndarray, steps: np.ndarray, n: np.ndarray) -> None:
+    """Move each entry that ``at`` names by the mean of its steps, each taken ``n`` times, and note its use."""
+    mass = np.bincount(at, weights=n, minlength=len(table))
+    for column, values in zip(table.reshape(len(table), -1).T, steps.reshape(len(at), -1).T):
+        column += np.bincount(at, weights=n * values, minlength=len(table)) / np.maximum(mass, 1e-9)
+    used += mass
 
 
 class Mixer:
@@ -83,6 +85,8 @@ class Mixer:
         self.weights = np.full((8 * (ORDERS + 1), ORDERS), 0.35)
         steps = 1 / (1 + np.exp(-np.linspace(-8, 8, MAP_STEPS)))
         self.map = np.tile(steps, (256, 1))
+        self.n_steps = 0
+        self.used = np.zeros(len(self.weights)), np.zeros(self.map.size)
 
     def _predict(self, keys: np.ndarray, counts: np.ndarray, position: int, unseen: bool) -> tuple[np.ndarray, ...]:
         byte = (keys & _U(255)).astype(np.int64)
@@ -98,18 +102,34 @@ class Mixer:
         step = np.rint((mixed + 8) * (MAP_STEPS - 1) / 16).astype(np.int64)
         return inputs, gate, 1 / (1 + np.exp(-mixed)), node, step, bit
 
-    def fit(self, keys: np.ndarray, counts: np.ndarray, repeats: np.ndarray) -> None:
-        """Refine weights and map online, over draws in proportion to how often a run occurs."""
-        if not len(keys):
-            return
-        drawn = np.random.default_rng(7).choice(len(keys), FIT_DRAWS, p=repeats / repeats.sum())
-        for number, some in enumerate(np.array_split(drawn, FIT_DRAWS // 500)):
-            rate = 0.5 / (1 + number / 100)
+    def fit(self, keys: np.ndarray, counts: np.ndarray, n: np.ndarray) -> None:
+        """Refine weights and map online, with all ``n`` occurrences of each run.
+
+        A run is in one step, but one that would be 2 % of a step or more takes an equal part in all of them.
+        """
+        steps = -(-len(keys) // STEP_RUNS)
+        often = n * steps * 50 > n.sum()
+        for some in np.array_split(np.flatnonzero(~often), max(steps, 1)):
+            some = np.concatenate([some, np.flatnonzero(often)])
+            mass = n[some] / np.where(often[some], steps, 1)
+            rate = 0.5 / (1 + self.n_steps / 100)
+            self.n_steps += 1
             for position in range(8):
                 inputs, gate, p, node, step, bit = self._predict(keys[some], counts[:, :, some], position, unseen=True)
-                _refine(self.weights, gate, rate * ((bit - p) * inputs).T)
-                _refine(self.map.reshape(-1), node * MAP_STEPS + step, 0.05 * (bit - self.map[node, step]))
-        self.map = np.clip(self.map, 1e-5, 1 - 1e-5)
+                _refine(self.weights, self.used[0], gate, rate * ((bit - p) * inputs).T, mass)
+                _refine(self.map.reshape(-1), self.used[1], node * MAP_STEPS + step, 0.05 * (bit - self.map[node, step]), mass)
+
+    def entries(self) -> pa.RecordBatch:
+        """``(entry, value, used)`` for all weights and the map."""
+        values = np.concatenate([self.weights.reshape(-1), self.map.reshape(-1)])
+        used = np.concatenate([np.repeat(self.used[0], ORDERS), self.used[1]])
+        return pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values), pa.array(used)], ["entry", "value", "used"])
+
+    def set_entries(self, entries: np.ndarray, values: np.ndarray) -> None:
+        n = self.weights.size
+        first = entries < n
+        self.weights.reshape(-1)[entries[first]] = values[first]
+        self.map.reshape(-1)[entries[~first] - n] = np.clip(values[~first], 1e-5, 1 - 1e-5)
 
     def costs(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Minus the natural logarithm of each key's last byte's probability."""
@@ -142,53 +162,54 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _with_counts(grams: DataFrame, schema: str, make) -> DataFrame:
-    """Apply ``make(keys, n, counts)`` to the distinct runs of ``grams(key, n)``, a partition at a time.
+def _with_counts(grams: DataFrame, schema: str, make: Callable[[Iterator[tuple[np.ndarray, ...]]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """Apply ``make`` to each part of the distinct runs of ``grams(key, n)``; it gets ``(keys, n, counts)`` piece by piece.
 
-    Runs with the same last three bytes of context lie in one partition. Shorter contexts have at most
-    2^24 different runs whatever the texts, and go to every task.
+    Runs with the same last three bytes of context lie in one part. Shorter contexts have at most
+    2^24 different runs whatever the texts, and go to every task. Parts and the order in them depend on the runs alone.
     """
     short = grams.where("n > 0").groupBy(F.col("key").bitwiseAND((1 << 24) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow()
     keys, n = short["key"].to_numpy().view(_U), short["n"].to_numpy()
     common = grams.sparkSession.sparkContext.broadcast([RunCounts(keys, n, order) for order in (1, 2)])
 
+    def pieces(keys: np.ndarray, n: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        tables = [*common.value, *(RunCounts(keys, n, order) for order in range(3, ORDERS + 1))]
+        order = np.argsort(mix(keys))
+        for start in range(0, len(keys), 1 << 15):
+            some = order[start : start + (1 << 15)]
+            yield keys[some], n[some], np.stack([table(keys[some]) for table in tables])
+
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = [(b.column("key").to_numpy().view(_U), b.column("n").to_numpy()) for b in batches]
-        if not parts:
-            return
-        keys, n = (np.concatenate(x) for x in zip(*parts))
-        order = np.argsort(keys & _U((1 << 32) - 1))
-        keys, n = keys[order], n[order]
-        tables = [*common.value, *(RunCounts(keys, n, order) for order in range(3, ORDERS + 1))]
-        for start in range(0, len(keys), 1 << 16):
-            some = slice(start, start + (1 << 16))
-            yield make(keys[some], n[some], np.stack([table(keys[some]) for table in tables]))
+        if parts:
+            yield from make(pieces(*(np.concatenate(x) for x in zip(*parts))))
 
     context = F.shiftright(F.col("key").bitwiseAND((1 << 32) - 1), 8)
-    return grams.repartition(context).mapInArrow(counted, schema)
+    return grams.repartition(1 + grams.count() // PART_RUNS, context).mapInArrow(counted, schema)
 
 
 def train_mixer(grams: DataFrame) -> Mixer:
-    """Fit weights and map on ``grams(key, n)``. Without training texts, all bytes are alike."""
-    mixer, known = Mixer(), grams.where("n > 0").count()
-    share = min(1.0, FIT_RUNS / max(known, 1))
-
-    def sampled(keys: np.ndarray, n: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        chosen = (n > 0) & (mix(keys) <= _U(int(share * (2**64 - 2**12))))
-        rows = pa.array([c.tobytes() for c in np.moveaxis(counts[:, :, chosen], 2, 0)], pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(keys[chosen].view(np.int64)), pa.array(n[chosen]), rows], ["key", "n", "counts"])
-
-    sample = _with_counts(grams, "key long, n long, counts binary", sampled).toArrow().sort_by("key")
-    counts = np.frombuffer(b"".join(sample["counts"].to_pylist())).reshape(-1, ORDERS, 9)
-    mixer.fit(sample["key"].to_numpy().view(_U), np.ascontiguousarray(np.moveaxis(counts, 0, 2)), sample["n"].to_numpy())
+    """Fit weights and map on all of ``grams(key, n)``. Without training texts, all bytes are alike."""
+
+    def fitted(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        own = Mixer()
+        for keys, n, counts in pieces:
+            own.fit(keys, counts, n)
+        yield own.entries()
+
+    entries = _with_counts(grams.where("n > 0"), "entry long, value double, used double", fitted).where("used > 0")
+    means = entries.groupBy("entry").agg((F.sum(F.col("value") * F.col("used")) / F.sum("used")).alias("value")).toArrow()
+    mixer = Mixer()
+    mixer.set_entries(means["entry"].to_numpy(), means["value"].to_numpy())
     return mixer
 
 
 def run_costs(grams: DataFrame, mixer: Mixer) -> DataFrame:
     """``(key, cost)`` for each distinct run of ``grams(key, n)``."""
 
-    def priced(keys: np.ndarray, n: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(mixer.costs(keys, counts))], ["key", "cost"])
+    def priced(pieces: Iterator[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+        for keys, _, counts in pieces:
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(mixer.costs(keys, counts))], ["key", "cost"])
 
     return _with_counts(grams, "key long, cost double", priced)
 
@@ -201,7 +222,7 @@ def _group_runs(texts: DataFrame) -> DataFrame:
             groups, known = batch.column("group").to_numpy(), batch.column("known").to_numpy(zero_copy_only=False)
             for group in np.unique(groups):
                 at, parts = np.flatnonzero(groups == group), []
-                for start, run in runs(batch.column("text").take(pa.array(at))):
+                for start, run in runs(batch.column("text").take(pa.array(at)), TEXT_RUN_BYTES):
                     keys, owners = byte_runs([t.lower() for t in run])
                     keys, places = np.unique(keys, return_inverse=True)
                     parts.append((keys, np.bincount(places, weights=known[at[start + owners]])))
@@ -250,7 +271,7 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", keep: list[s
             priced, first = np.unique(costs["key"].to_numpy().view(_U), return_index=True)
             price = costs["cost"].to_numpy()[first]
             for batch in own.to_batches():
-                for start, run in runs(batch.column("text")):
+                for start, run in runs(batch.column("text"), TEXT_RUN_BYTES):
                     grams, owners = byte_runs([t.lower() for t in run])
                     cost = np.bincount(owners, weights=price[np.searchsorted(priced, grams)], minlength=len(run))
                     hashes, begins = hasher(run)

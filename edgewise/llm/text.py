@@ -64,12 +64,12 @@ class WordHasher:
         return hashes, np.searchsorted(starts, begins)
 
 
-def runs(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Cut a column of texts into runs of bounded bytes (at least one text each); null is empty."""
+def runs(texts: pa.Array, most: int = RUN_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Cut a column of texts into runs of at most ``most`` bytes (at least one text each); null is empty."""
     start, size, run = 0, 0, []
     for i, text in enumerate(texts.cast(pa.large_binary())):
         value = text.as_py() or b""
-        if run and size + len(value) > RUN_BYTES:
+        if run and size + len(value) > most:
             yield start, run
             start, size, run = i, 0, []
         run.append(value)

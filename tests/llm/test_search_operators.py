@@ -103,3 +103,13 @@ def test_context_counts_stay_exact_for_any_number_of_contexts():
     assert (counts[8] == n).all()
     contexts, at = np.unique(keys >> np.uint64(8), return_inverse=True)
     assert (counts[0] == np.bincount(at, weights=n)[at]).all()
+
+
+def test_mixer_learns_from_every_occurrence_of_every_run():
+    rng = np.random.default_rng(5)
+    keys = np.unique(rng.integers(0, 1 << 12, 9_000).astype(np.uint64))
+    n = rng.integers(1, 4, len(keys))
+    n[7] = 50_000
+    mixer = context_mixing.Mixer()
+    mixer.fit(keys, np.stack([context_mixing.RunCounts(keys, n, order)(keys) for order in range(1, context_mixing.ORDERS + 1)]), n)
+    assert np.isclose(mixer.used[0].sum(), 8 * n.sum()) and np.isclose(mixer.used[1].sum(), 8 * n.sum())
