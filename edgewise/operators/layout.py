@@ -61,20 +61,21 @@ def build_edge_layout(
     degrees: DataFrame | None = None,
     num_partitions: int | None = None,
     hot: DataFrame | None = None,
+    keep_degrees: bool = False,
 ) -> EdgeLayout:
     """Shuffle ``edges (src, dst)`` once by their join keys and persist them for the loop.
 
     ``degrees`` -- ``(id, degree)`` out-degrees, when the caller already has them;
-    ``hot``     -- the split sources, when they are known from these edges or a larger set.
+    ``hot``     -- the split sources, when they are known from these edges or a larger set;
+    ``keep_degrees`` -- store each source's degree with its edges, as ``degree``.
     """
     if hot is None:
         hot = hot_keys(out_degree(edges) if degrees is None else degrees, "id", "degree", block_rows)
     parts = num_partitions or layout_partitions(edges.sparkSession)
     # Sorted within partitions as well, so the per-round sort-merge join sorts only the state.
-    laid_out = (
-        salt_rows(edges.select("src", "dst"), hot, "src", "dst")
-        .repartition(parts, "src", "salt")
-        .sortWithinPartitions("src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    laid_out = salt_rows(edges.select("src", "dst"), hot, "src", "dst").repartition(parts, "src", "salt")
+    if keep_degrees:
+        known = (out_degree(edges) if degrees is None else degrees).select(F.col("id").alias("src"), "degree")
+        laid_out = laid_out.join(replicate_hot(known, hot, "src"), ["src", "salt"])
+    laid_out = laid_out.sortWithinPartitions("src", "salt").persist(StorageLevel.MEMORY_AND_DISK)
     return EdgeLayout(laid_out, hot, parts)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.operators.layout import EdgeLayout
-from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks
+from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks, replicate_hot
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
@@ -89,28 +89,21 @@ def update_ranks(ranked: DataFrame, totals: DataFrame, constants: RankConstants)
     )
 
 
-def rank_round(layout: EdgeLayout, ranked: DataFrame, constants: RankConstants) -> DataFrame:
-    """One round over a persisted edge layout, with one shuffle for the update.
+def rank_round(layout: EdgeLayout, ranks: DataFrame | None, constants: RankConstants) -> DataFrame:
+    """``(id, rank)`` of every followed account after one more round over a layout that keeps degrees.
 
-    Shares ``rank / degree`` of each source are joined to its edges; the arriving shares and the
-    current vertex rows are then merged by one aggregation over their union (map-side partial
-    sums included), which replaces a totals aggregation followed by a join.
+    Accounts without a row in ``ranks (id, rank)`` are still at the starting rank, as those that nobody follows always are.
+    Without ``ranks``, all are. So a round moves only ranks to the edges and partial sums to their targets.
     """
-    shares = ranked.where(F.col("degree") > 0).select(
-        "id", (F.col("rank") / F.col("degree")).alias("share")
-    )
-    arriving = layout.join_sources(shares).select(
-        F.col("dst").alias("id"),
-        F.lit(None).cast("bigint").alias("degree"),
-        F.lit(None).cast("double").alias("rank"),
-        "share",
-    )
-    current = ranked.select("id", "degree", "rank", F.lit(None).cast("double").alias("share"))
-    merged = current.unionByName(arriving).groupBy("id").agg(
-        F.max("degree").alias("degree"), F.max("rank").alias("rank"), F.sum("share").alias("total")
-    )
-    new_rank = F.lit(constants.teleport) + F.lit(constants.damping) * F.col("total")
-    return merged.select("id", "degree", F.coalesce(new_rank, F.col("rank")).alias("rank"))
+    rank = F.lit(constants.initial)
+    edges = layout.edges.alias("e")
+    if ranks is not None:
+        v = replicate_hot(ranks.select("id", "rank"), layout.hot).alias("v")
+        edges = edges.join(v, (F.col("e.src") == F.col("v.id")) & (F.col("e.salt") == F.col("v.salt")), "left")
+        rank = F.coalesce("v.rank", rank)
+    total = F.sum(rank / F.col("e.degree"))
+    new_rank = F.lit(constants.teleport) + F.lit(constants.damping) * total
+    return edges.groupBy(F.col("e.dst").alias("id")).agg(new_rank.alias("rank"))
 
 
 def propagate(

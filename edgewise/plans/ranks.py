@@ -4,8 +4,9 @@
 is that table with the constant starting rank) and the ranks after every round at
 ``<work_dir>/round-<t>``. A stored round both cuts the lineage (each round reads the previous
 one back) and lets a stopped run resume from the last completed round. The edges are shuffled
-once into a persisted, skew-split layout; each round shuffles only per-source shares and, in one
-aggregation with the current ranks, the partially aggregated arriving shares.
+once into a persisted, skew-split layout with their sources' degrees; each round shuffles only the last
+ranks and the partially aggregated arriving shares. A stored round holds the accounts that somebody
+follows; all others keep their starting rank.
 """
 
 from __future__ import annotations
@@ -157,21 +158,20 @@ def pagerank_rounds(
         last = 0
     vertices = spark.read.parquet(_vertices_path(work_dir))
     constants = rank_constants(vertices, damping)
-    if last == 0:
-        ranked = initial_ranks(vertices, constants)
-    else:
-        ranked = spark.read.parquet(_round_path(work_dir, last))
-    if last == iterations:
-        return ranked
-    degrees = vertices.where(F.col("degree") > 0)
-    layout = build_edge_layout(edges, block_rows, degrees=degrees)
-    try:
-        for t in range(last + 1, iterations + 1):
-            rank_round(layout, ranked, constants).write.mode("overwrite").parquet(_round_path(work_dir, t))
-            ranked = spark.read.parquet(_round_path(work_dir, t))
-    finally:
-        layout.release()
-    return ranked
+    start = initial_ranks(vertices, constants)
+    ranks = spark.read.parquet(_round_path(work_dir, last)) if last else None
+    if last < iterations:
+        layout = build_edge_layout(edges, block_rows, degrees=vertices.where(F.col("degree") > 0), keep_degrees=True)
+        try:
+            for t in range(last + 1, iterations + 1):
+                rank_round(layout, ranks, constants).write.mode("overwrite").parquet(_round_path(work_dir, t))
+                ranks = spark.read.parquet(_round_path(work_dir, t))
+        finally:
+            layout.release()
+    if ranks is None:
+        return start
+    last_ranks = ranks.select("id", F.col("rank").alias("last_rank"))
+    return start.join(last_ranks, "id", "left").select("id", "degree", F.coalesce("last_rank", "rank").alias("rank"))
 
 
 def pagerank_job(
@@ -252,7 +252,10 @@ def pagerank_rank_mass_from_tables(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stored_rounds(spark: SparkSession, work_dir: str, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """``(round, id, rank)`` for rounds 0 to ``iterations`` as stored by ``pagerank_rounds``."""
+    """``(round, id, rank)`` for rounds 0 to ``iterations`` as stored by ``pagerank_rounds``.
+
+    Accounts that nobody follows are in round 0 only, as their rank never changes.
+    """
     vertices = spark.read.parquet(_vertices_path(work_dir))
     constants = rank_constants(vertices)
     frames = [initial_ranks(vertices, constants).select(F.lit(0).alias("round"), "id", "rank")]

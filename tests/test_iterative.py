@@ -270,3 +270,10 @@ def test_a_stopped_job_refuses_changed_input(spark):
     spark.range(5).write.mode("append").parquet(f"{work}/in")
     with pytest.raises(ValueError):
         resume_or_start(spark, f"{work}/runs", input=f"{work}/in", rounds=3)
+
+
+def test_stored_rank_rounds_hold_only_ranks_that_can_change(spark):
+    edges, work = spark.createDataFrame([(1, 2), (3, 2), (2, 4)], "src bigint, dst bigint"), scratch()
+    ranked = pagerank_rounds(spark, edges, work, iterations=2)
+    assert sorted(r["id"] for r in ranked.collect()) == [1, 2, 3, 4]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{work}/round-2").select("id").collect()) == [(2,), (4,)]
