@@ -120,8 +120,7 @@ def propagate(
 
     ``initial()`` -- optional new ``value`` for every vertex before round 1;
     ``send()``    -- the message an edge carries, from its source's columns (NULL sends nothing);
-                     it must be defined on every vertex, since filters on it may be evaluated
-                     before the join;
+                     it is evaluated once for every vertex, before the join with the edges;
     ``merge(c)``  -- an aggregate combining the messages ``c`` arriving at one vertex;
     ``update()``  -- the new ``value`` from the vertex's columns and the merged ``msg``.
 
@@ -133,11 +132,9 @@ def propagate(
         state = state.withColumn("value", initial())
     cols = state.columns
     for r in range(1, rounds + 1):
-        messages = (
-            layout.join_sources(state.select(*cols))
-            .select(F.col("dst").alias("id"), send().alias("msg"))
-            .where(F.col("msg").isNotNull())
-        )
+        # Messages are worked out before they meet the edges, so vertices that send nothing aren't moved.
+        sent = state.select("id", send().alias("msg")).where(F.col("msg").isNotNull())
+        messages = layout.join_sources(sent).select(F.col("dst").alias("id"), "msg")
         merged = messages.groupBy("id").agg(merge(F.col("msg")).alias("msg"))
         joined = state.join(merged, "id", "left")
         state = joined.select(
