@@ -32,6 +32,8 @@ from edgewise.llm.lexicon import ByteBpe
 from edgewise.session import Stages
 
 SPACE_MARK = "▁"
+STEP_CHUNKS = 1 << 18
+STEP_DISTINCT = 1 << 15
 NEW_COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups")
 
 
@@ -99,24 +101,33 @@ class AlignedChunks:
     """The alignment of distinct chunks: per chunk its tokens, groups and links, and the distinct linked pairs."""
 
     def __init__(self, chunks: pa.Array, a: ByteBpe, b: PieceBpe, pieces_a: pa.Array, pieces_b: pa.Array):
-        data = chunks.cast(pa.large_binary())
-        ids = [a.encode(chunks), b.encode(chunks)]
-        texts = [_joined(p.take(i.flatten()), i.offsets.to_numpy()[1:], b"") for i, p in zip(ids, (pieces_a, pieces_b))]
-        good = pc.and_(pc.equal(texts[0], data), pc.equal(texts[1], data))
-        self.good = good.to_numpy(zero_copy_only=False)
-        ids = [pc.if_else(good, i, pa.scalar([], i.type)) for i in ids]
-        self.sizes = [pc.list_value_length(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in ids]
-        flat = [i.flatten() for i in ids]
-        ends = [np.cumsum(pc.binary_length(p.take(f)).to_numpy(zero_copy_only=False)) for f, p in zip(flat, (pieces_a, pieces_b))]
-        common_a, common_b, link_a, link_b = overlaps(*ends)
-        chunk_of_a = np.repeat(np.arange(len(chunks)), self.sizes[0])
-        self.n_groups = np.bincount(chunk_of_a[common_a], minlength=len(chunks))
-        sides = [_joined(f.cast(pa.large_string()), c + 1, ",") for f, c in zip(flat, (common_a, common_b))]
-        self.groups = _joined(pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string())), np.cumsum(self.n_groups), ";")
-        codes = flat[0].to_numpy()[link_a].astype(np.int64) << 32 | flat[1].to_numpy()[link_b]
-        self.pairs, numbers = np.unique(codes, return_inverse=True)
-        n_links = np.bincount(chunk_of_a[link_a], minlength=len(chunks))
-        self.links = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_links)]), pa.int32()), pa.array(numbers, pa.int32()))
+        parts = [_aligned(chunks.slice(i, STEP_DISTINCT), a, b, pieces_a, pieces_b) for i in range(0, max(1, len(chunks)), STEP_DISTINCT)]
+        good, sizes_a, sizes_b, n_groups, groups, n_links, pairs, numbers = zip(*parts)
+        self.good, self.sizes, self.n_groups = np.concatenate(good), [np.concatenate(x) for x in (sizes_a, sizes_b)], np.concatenate(n_groups)
+        self.groups = pa.concat_arrays(groups)
+        self.pairs = np.unique(np.concatenate(pairs))
+        numbers = np.concatenate([np.searchsorted(self.pairs, p).astype(np.int32)[n] for p, n in zip(pairs, numbers)])
+        ends = np.concatenate([[0], np.cumsum(np.concatenate(n_links))])
+        self.links = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers))
+
+
+def _aligned(chunks: pa.Array, a: ByteBpe, b: PieceBpe, pieces_a: pa.Array, pieces_b: pa.Array) -> tuple:
+    """For each chunk: whether both tokenizers give it back, its tokens of both, its groups, as text too, and its links; all distinct pairs, and each link's."""
+    data = chunks.cast(pa.large_binary())
+    ids = [a.encode(chunks), b.encode(chunks)]
+    texts = [_joined(p.take(i.flatten()), i.offsets.to_numpy()[1:], b"") for i, p in zip(ids, (pieces_a, pieces_b))]
+    good = pc.and_(pc.equal(texts[0], data), pc.equal(texts[1], data))
+    ids = [pc.if_else(good, i, pa.scalar([], i.type)) for i in ids]
+    sizes = [pc.list_value_length(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in ids]
+    flat = [i.flatten() for i in ids]
+    ends = [np.cumsum(pc.binary_length(p.take(f)).to_numpy(zero_copy_only=False)) for f, p in zip(flat, (pieces_a, pieces_b))]
+    common_a, common_b, link_a, link_b = overlaps(*ends)
+    chunk_of_a = np.repeat(np.arange(len(chunks)), sizes[0])
+    n_groups, n_links = (np.bincount(chunk_of_a[x], minlength=len(chunks)) for x in (common_a, link_a))
+    sides = [_joined(f.cast(pa.large_string()), c + 1, ",") for f, c in zip(flat, (common_a, common_b))]
+    groups = _joined(pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string())), np.cumsum(n_groups), ";")
+    codes = flat[0].to_numpy()[link_a].astype(np.int64) << 32 | flat[1].to_numpy()[link_b]
+    return good.to_numpy(zero_copy_only=False), *sizes, n_groups, groups, n_links, *np.unique(codes, return_inverse=True)
 
 
 def _align_block(rows: pa.Array, texts: pa.Array, block: int, a: ByteBpe, b: PieceBpe, pieces: list[pa.Array], digest: bool) -> pa.RecordBatch:
@@ -131,20 +142,26 @@ def _align_block(rows: pa.Array, texts: pa.Array, block: int, a: ByteBpe, b: Pie
     used[offsets[:-1]] = False
     numbers, offsets = numbers[used], np.concatenate([[0], np.cumsum(sizes)])
     sums = [np.diff(np.concatenate([[0], np.cumsum(v[numbers])])[offsets]) for v in (*found.sizes, found.n_groups)]
-    groups = _joined(found.groups.take(pa.array(numbers)), offsets[1:], ";")
-    if digest:
-        groups = pa.array([hashlib.sha256(g.as_buffer()).hexdigest() if len(g.as_buffer()) else "" for g in groups])
-    links = found.links.take(pa.array(numbers))
-    of_link = np.repeat(np.repeat(np.arange(len(rows)), sizes), pc.list_value_length(links).to_numpy(zero_copy_only=False))
-    text_pairs = np.unique(of_link * len(found.pairs) + links.flatten().to_numpy())
-    n_docs = np.bincount(text_pairs % max(1, len(found.pairs)), minlength=len(found.pairs))
+    groups, n_docs, start = [], np.zeros(len(found.pairs), np.int64), 0
+    while start < len(rows):  # groups and links take many times the bytes of their texts, so only some texts at a time have them
+        stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + STEP_CHUNKS, "right")) - 1)
+        own = pa.array(numbers[offsets[start] : offsets[stop]])
+        joined = _joined(found.groups.take(own), offsets[start + 1 : stop + 1] - offsets[start], ";")
+        if digest:
+            joined = pa.array([hashlib.sha256(g.as_buffer()).hexdigest() if len(g.as_buffer()) else "" for g in joined])
+        groups.append(joined.cast(pa.string()))
+        links = found.links.take(own)
+        of_link = np.repeat(np.repeat(np.arange(stop - start), sizes[start:stop]), pc.list_value_length(links).to_numpy(zero_copy_only=False))
+        text_pairs = np.unique(of_link * len(found.pairs) + links.flatten().to_numpy())
+        n_docs += np.bincount(text_pairs % max(1, len(found.pairs)), minlength=len(found.pairs))
+        start = stop
     pairs = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (found.pairs >> 32, found.pairs & 0xFFFFFFFF, n_docs)], ["a", "b", "n"])
 
     def on_first_row(values: pa.Array) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array([0] + [len(values)] * len(rows), pa.int32()), values)
 
     lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(numbers, pa.int32()))
-    columns = [rows, pa.array(np.full(len(rows), block)), *map(pa.array, sums), groups.cast(pa.string()), lists]
+    columns = [rows, pa.array(np.full(len(rows), block)), *map(pa.array, sums), pa.concat_arrays(groups), lists]
     names = ["row", "block", "n_a", "n_b", "n_groups", "groups", "chunks", "pairs", "links"]
     return pa.RecordBatch.from_arrays([*columns, on_first_row(pairs), on_first_row(found.links)], names)
 
