@@ -24,7 +24,8 @@ BUCKETS = 1 << 16
 SWITCH_PENALTY = 12.0
 LEAST_SCRIPT_SHARE = 0.01
 UNKNOWN = "und"
-RUN_CHARS = 1 << 20
+RUN_CHARS = 1 << 21
+STEP_WORDS = 1 << 14
 # First code points of Unicode's script ranges: Latin, Greek, Cyrillic, Armenian, Hebrew, Arabic, Indic
 # scripts, Thai and its neighbours, Georgian, Ethiopic and others, Latin and Greek additions, kana,
 # Han, Yi and others, Hangul, the rest.
@@ -39,9 +40,11 @@ class Letters:
     """Finds words (runs of letters) in texts, and the hashed trigrams of their small letters."""
 
     def __init__(self) -> None:
-        every = [chr(i) if not 0xD800 <= i < 0xE000 else " " for i in range(0x110000)]
-        self.is_letter = np.array([c.isalpha() or unicodedata.combining(c) > 0 for c in every])
-        self.small = np.array([ord(s) if len(s := c.lower()) == 1 else ord(c) for c in every], np.uint32)
+        def every() -> Iterator[str]:
+            return (chr(i) if not 0xD800 <= i < 0xE000 else " " for i in range(0x110000))
+
+        self.is_letter = np.fromiter((c.isalpha() or unicodedata.combining(c) > 0 for c in every()), bool, 0x110000)
+        self.small = np.fromiter((ord(s) if len(s := c.lower()) == 1 else ord(c) for c in every()), np.uint32, 0x110000)
 
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, ...]:
         """Per letter its bucket; per word its first letter, script, text, start and end in the text."""
@@ -146,19 +149,22 @@ def viterbi(scores: np.ndarray, sizes: np.ndarray, penalty: float = SWITCH_PENAL
     return labels
 
 
-def _labelled(model: Model, letters: Letters, texts: pa.Array) -> pa.StructArray:
-    found, count = [], 0
-    for run in _runs(texts):
-        buckets, firsts, scripts, owners, starts, ends = letters(run)
-        if len(firsts):
-            scores = np.add.reduceat(model.scores[buckets], firsts, axis=0)
-            scores[~model.allowed[scripts]] -= 1000
-            found.append((scores, owners + count, starts, ends))
-        count += len(run)
-    if not found or not model.languages:
+def _word_scores(model: Model, buckets: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Each word's log-likelihood in each language. Letters take a number per language for STEP_WORDS words at a time."""
+    scores, ends = np.empty((len(firsts), len(model.languages)), np.float32), np.append(firsts, len(buckets))
+    for a in range(0, len(firsts), STEP_WORDS):
+        b = min(a + STEP_WORDS, len(firsts))
+        scores[a:b] = np.add.reduceat(model.scores[buckets[ends[a] : ends[b]]], firsts[a:b] - firsts[a], axis=0)
+    return scores
+
+
+def _labelled_run(model: Model, letters: Letters, texts: list[str]) -> pa.StructArray:
+    buckets, firsts, scripts, owners, starts, ends = letters(texts)
+    if not len(firsts) or not model.languages:
         rows = [{"lang": UNKNOWN, "score": 0.0, "spans": []}] * len(texts)
         return pa.array(rows, pa.struct({"lang": pa.string(), "score": pa.float64(), "spans": _SPAN_TYPE}))
-    scores, owners, starts, ends = (np.concatenate(x) for x in zip(*found))
+    scores = _word_scores(model, buckets, firsts)
+    scores[~model.allowed[scripts]] -= 1000
     labels = viterbi(scores, np.bincount(owners, minlength=len(texts)))
     weights = np.zeros((len(texts), len(model.languages)))
     np.add.at(weights, (owners, labels), ends - starts)
@@ -190,10 +196,15 @@ def identify(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = Letters()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column("row"), _labelled(model, letters, batch.column("text"))], ["row", "language"])
+            start, texts = 0, batch.column("row").field(text) if text in keep else batch.column("text")
+            for run in _runs(texts):
+                rows = batch.column("row").slice(start, len(run))
+                yield pa.RecordBatch.from_arrays([rows, _labelled_run(model, letters, run)], ["row", "language"])
+                start += len(run)
 
     keep = [c for c in docs.columns if c != "language"]
-    read = docs.select(F.struct(*(docs[f"`{c}`"] for c in keep)).alias("row"), docs[f"`{text}`"].alias("text"))
+    apart = [] if text in keep else [docs[f"`{text}`"].alias("text")]
+    read = docs.select(F.struct(*(docs[f"`{c}`"] for c in keep)).alias("row"), *apart)
     language = T.StructType([T.StructField("lang", T.StringType()), T.StructField("score", T.DoubleType()), T.StructField("spans", SPANS)])
     out = read.mapInArrow(labelled, T.StructType([read.schema["row"], T.StructField("language", language)]))
     return out.select(*(F.col("row")[c].alias(c) for c in keep), "language")

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 from edgewise.llm.alignment import AlignedChunks, PieceBpe
+from edgewise.llm.language_id import Letters
 from edgewise.llm.lexicon import ByteBpe
 
 
@@ -23,6 +24,10 @@ def _peak_mb(call: Callable[[], object]) -> float:
         tracemalloc.stop()
 
 
+def test_letter_tables_are_built_without_a_list_of_all_letters():
+    assert _peak_mb(Letters) < 20
+
+
 def test_distinct_chunks_are_aligned_in_portions():
     folder, draw = os.environ["TOKENIZER_DIR"], random.Random(3)
     with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
