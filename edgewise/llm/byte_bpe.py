@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from edgewise.llm.text import split_words, word_blocks
 
 NO_RANK = 2**31 - 1
+STEP_ROWS = 1000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -141,8 +142,8 @@ def decode_documents(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "tok
 
     def concatenated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.array(by_rank, pa.large_binary())
-        for batch in batches:
-            lists = batch.column("ids")
+        for batch in (b.slice(start, STEP_ROWS) for b in batches for start in range(0, len(b), STEP_ROWS)):
+            lists = batch.column("row").field(ids) if ids in keep else batch.column("ids")
             taken = pieces.take(lists.flatten())
             data, ends = taken.buffers()[2], np.frombuffer(taken.buffers()[1], np.int64)[: len(taken) + 1]
             sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
@@ -152,7 +153,8 @@ def decode_documents(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "tok
             yield pa.RecordBatch.from_arrays([batch.column("row"), decoded], ["row", "decoded"])
 
     keep = [c for c in tokens.columns if c != "decoded"]
-    read = tokens.select(F.struct(*(tokens[f"`{c}`"] for c in keep)).alias("row"), tokens[f"`{ids}`"].alias("ids"))
+    apart = [] if ids in keep else [tokens[f"`{ids}`"].alias("ids")]
+    read = tokens.select(F.struct(*(tokens[f"`{c}`"] for c in keep)).alias("row"), *apart)
     out = T.StructType([read.schema["row"], T.StructField("decoded", T.BinaryType())])
     return read.mapInArrow(concatenated, out).select(*(F.col("row")[c].alias(c) for c in keep), "decoded")
 

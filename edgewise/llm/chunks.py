@@ -54,15 +54,15 @@ def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return chunks, (np.cumsum(seen) - 1)[keys], offsets
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Cut batches into blocks of bounded bytes (at least one row each); with each its texts, null as empty."""
+def text_blocks(batches: Iterator[pa.RecordBatch], most: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Cut batches into blocks of at most ``most`` bytes (at least one row each); with each its texts, null as empty."""
     for batch in batches:
-        texts = pc.fill_null(batch.column(text).cast(pa.large_string()), "")
+        texts = pc.fill_null(batch.column("text").cast(pa.large_string()), "")
         ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
         start = 0
         while start < len(texts):
             before = ends[start - 1] if start else 0
-            stop = max(start + 1, int(np.searchsorted(ends, before + BLOCK_BYTES, "right")))
+            stop = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
             yield batch.slice(start, stop - start), texts.slice(start, stop - start)
             start = stop
 

@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 
 from edgewise.llm.alignment import AlignedChunks, PieceBpe
+from edgewise.llm.chunks import text_blocks
 from edgewise.llm.language_id import Letters
-from edgewise.llm.lexicon import ByteBpe
+from edgewise.llm.lexicon import TEXT_BYTES, ByteBpe
 
 
 def _peak_mb(call: Callable[[], object]) -> float:
@@ -28,6 +29,13 @@ def test_letter_tables_are_built_without_a_list_of_all_letters():
     assert _peak_mb(Letters) < 20
 
 
+def test_texts_are_encoded_in_blocks_of_a_few_megabytes():
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 20_000] * 100 + [None]})
+    blocks = [texts for _, texts in text_blocks([batch], TEXT_BYTES)]
+    assert [t for b in blocks for t in b.to_pylist()] == ["word " * 20_000] * 100 + [""]
+    assert max(b.nbytes for b in blocks) < 5 << 20
+
+
 def test_distinct_chunks_are_aligned_in_portions():
     folder, draw = os.environ["TOKENIZER_DIR"], random.Random(3)
     with open(f"{folder}/byte_bpe_50k.json", encoding="utf-8") as a, open(f"{folder}/piece_bpe_32k.model", "rb") as b:
