@@ -185,6 +185,28 @@ class VisitedLevels:
             table.unpersist()
 
 
+def reached_from(stages: Stages, layout: EdgeLayout, start: int, least_growth: float = 0.0) -> tuple[DataFrame, int]:
+    """``(id)`` of the vertices that ``start`` reaches, itself included, and their number.
+
+    The search ends early after a step that adds at most the share ``least_growth`` to the vertices found. Only
+    the newest ones are expanded, so the search moves each vertex and edge once, not once per step.
+    """
+    spark = stages.spark
+    visited, paths = VisitedLevels(spark, layout.num_partitions), []
+    frontier, n = stages.save_counted(spark.createDataFrame([(start, 0)], "id bigint, distance int"))
+    total = 0
+    try:
+        while n > least_growth * total:
+            total += n
+            paths.append(stages.path(frontier))
+            visited.add(paths[-1])
+            frontier, n = stages.save_counted(next_level(layout, frontier, visited.tables, len(paths)))
+    finally:
+        visited.release()
+    paths.append(stages.path(frontier))
+    return spark.read.schema("id bigint").parquet(*paths), total + n
+
+
 def partitioned_level(level: DataFrame, num_partitions: int) -> DataFrame:
     """A level hash-partitioned and sorted by ``id`` and kept for the rest of the search."""
     return (

@@ -1,6 +1,10 @@
 """Strongly connected components: groups of accounts that can all reach each other along follows.
 
-Each pass works on the edges that may still lie within a component:
+Follow graphs have one component that holds most accounts, so it is found first: it's what a well-connected
+account reaches and is reached from. Two searches find both sets. Any other component lies in one of them or in
+neither, so all edges between these parts are dropped.
+
+Each pass then works on the edges that may still lie within a component:
 
 1. Trimming drops accounts that nothing leads to or from; they are alone in their component.
 2. Every account takes the smallest id that reaches it as its colour. A component has one colour throughout.
@@ -19,9 +23,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.graph import vertex_ids
-from edgewise.operators.layout import build_edge_layout
-from edgewise.operators.skew import BLOCK_ROWS, hot_keys, join_in_blocks
+from edgewise.operators.graph import vertex_ids, vertex_profile
+from edgewise.operators.hops import reached_from
+from edgewise.operators.layout import EdgeLayout, build_edge_layout
+from edgewise.operators.skew import BLOCK_ROWS, hot_keys, join_in_blocks, replicate_hot, salt_rows
 from edgewise.session import Stages
 
 
@@ -74,14 +79,45 @@ def _trimmed(stages: Stages, edges: DataFrame, n_edges: int, hot: HotEnds) -> tu
     return edges, n_edges
 
 
+def _sides(stages: Stages, forward: EdgeLayout, backward: EdgeLayout, start: int) -> DataFrame:
+    """``(id, side)``: 1 for what ``start`` reaches, 2 for what reaches it, 3 for both, which is its component."""
+    ahead, behind = (reached_from(stages, layout, start)[0] for layout in (forward, backward))
+    marked = ahead.select("id", F.lit(1).alias("side")).union(behind.select("id", F.lit(2)))
+    return stages.save(marked.groupBy("id").agg(F.sum("side").alias("side")))
+
+
+def _edges_within_sides(forward: EdgeLayout, hot: HotEnds, sides: DataFrame) -> DataFrame:
+    """``(src, dst)``: the distinct edges that may lie in a component other than that of side 3."""
+    edges, own = forward.edges.alias("e"), replicate_hot(sides, hot.src).alias("v")
+    side = F.coalesce("v.side", F.lit(0))
+    known = edges.join(own, (F.col("e.src") == F.col("v.id")) & (F.col("e.salt") == F.col("v.salt")), "left")
+    others = known.where(side != 3).select("src", "dst", side.alias("src_side"))
+    dealt, own = salt_rows(others, hot.dst, "dst", "src").alias("e"), replicate_hot(sides, hot.dst).alias("v")
+    both = dealt.join(own, (F.col("e.dst") == F.col("v.id")) & (F.col("e.salt") == F.col("v.salt")), "left")
+    return both.where(F.col("src_side") == side).select("src", "dst").distinct()
+
+
 def strong_components(follows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(id, component)`` for every account: the smallest id among those it can reach and that can reach it."""
     with Stages(follows.sparkSession, "strong-components") as stages:
-        others = follows.where("user_id != follower_id")
-        pairs = others.select(F.col("follower_id").alias("src"), F.col("user_id").alias("dst")).distinct()
-        edges, n_edges = stages.save_counted(pairs)
-        hot = HotEnds(*(hot_keys(edges.groupBy(c).count(), c, "count", block_rows) for c in ("src", "dst")))
-        found = []
+        accounts = stages.save(vertex_profile(follows))
+        connected = F.least("out_rows", "in_rows")
+        start = accounts.where(F.col("id").isNotNull() & (connected > 0)).orderBy(connected.desc(), "id").first()
+        if start is None:
+            return stages.result(accounts.select("id", F.col("id").alias("component")))
+        edges = follows.where("user_id != follower_id").select(F.col("follower_id").alias("src"), F.col("user_id").alias("dst"))
+        turned = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        hot = HotEnds(*(hot_keys(accounts, "id", rows, block_rows) for rows in ("out_rows", "in_rows")))
+        forward, backward = build_edge_layout(edges, hot=hot.src), build_edge_layout(turned, hot=hot.dst)
+        try:
+            sides = _sides(stages, forward, backward, start["id"])
+            backward.release()
+            edges, n_edges = stages.save_counted(_edges_within_sides(forward, hot, sides))
+        finally:
+            forward.release()
+            backward.release()
+        core = sides.where("side = 3")
+        found = [core.select("id", F.lit(core.agg(F.min("id")).first()[0]).alias("value"))]
         while True:
             edges, n_edges = _trimmed(stages, edges, n_edges, hot)
             if not n_edges:
@@ -95,8 +131,6 @@ def strong_components(follows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataF
             last = edges
             edges, n_edges = stages.save_counted(hot.on_both_ends(colored.select("src", "dst"), rest).select("src", "dst"))
             stages.drop(last, colors, colored)
-        result = vertex_ids(follows).withColumn("component", F.col("id"))
-        if found:
-            known = reduce(DataFrame.union, found).select("id", "value")
-            result = result.join(known, "id", "left").select("id", F.coalesce("value", "component").alias("component"))
+        known = reduce(DataFrame.union, (part.select("id", "value") for part in found))
+        result = accounts.join(known, "id", "left").select("id", F.coalesce("value", "id").alias("component"))
         return stages.result(result)

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from edgewise.operators import strong
 from edgewise.operators.strong import strong_components
 from edgewise.operators.suggestions import follow_suggestions, hub_teams, team_rankings
 from edgewise.operators.triangles import triangle_counts
@@ -97,3 +98,10 @@ def test_queries_match_their_sql(spark, small_dir, duck):
     ]
     for query, sql in pairs:
         assert same_bag(rows(query(spark, small_dir)), sql_rows(duck, sql))
+
+
+def test_the_largest_strong_component_needs_no_spreading(spark, monkeypatch):
+    pairs = [(k, (k + 1) % 12) for k in range(12)] + [(20, 0), (21, 20), (5, 30), (30, 31)]
+    monkeypatch.setattr(strong, "spread_smallest", None)
+    got = strong_components(spark.createDataFrame(pairs, "user_id long, follower_id long"))
+    assert sorted(rows(got)) == [(k, 0) for k in range(12)] + [(k, k) for k in (20, 21, 30, 31)]
