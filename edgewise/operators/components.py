@@ -1,6 +1,10 @@
-"""Weakly connected components by alternating large-star and small-star rounds.
+"""Weakly connected components: a search from the best-connected account, then large-star and small-star rounds.
 
-The method is from Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components
+Follow graphs have one component that holds most accounts. A short search over both directions of the follows
+finds most of it, and what it finds is merged into one account. Only links outside it are left for the rounds, which
+would otherwise move every link several times.
+
+The rounds are from Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected Components
 in MapReduce and Beyond" (SoCC 2014). Links are undirected pairs. A large-star round connects
 every larger neighbour of a vertex to the smallest vertex of its neighbourhood; a small-star
 round connects a vertex and its smaller neighbours to the smallest of them. Each round is a
@@ -18,10 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.graph import undirected_links, vertex_ids
-from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks
+from edgewise.operators.hops import reached_from
+from edgewise.operators.layout import EdgeLayout, build_edge_layout
+from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks, replicate_hot, salt_rows
 from edgewise.session import Stages
 
+LEAST_GROWTH = 0.1  # a search step that adds less leaves the rest to the rounds
+
 
 def _large_star(links: DataFrame, block_rows: int) -> DataFrame:
     """For each vertex u with neighbourhood N(u): link every v in N(u) with v > u to min(N(u) + u)."""
@@ -60,17 +67,50 @@ def _is_star_forest(links: DataFrame) -> bool:
     return per_child.select("a").join(parents, "a").isEmpty()
 
 
+def _links_outside(layout: EdgeLayout, merged: DataFrame, name: int) -> DataFrame:
+    """The links ``(a, b)``, ``a > b``, that are left when the accounts of ``merged (id)`` become the account ``name``.
+
+    ``layout`` has each link in both directions, so a link that is left has an end outside as its source.
+    """
+    inside = replicate_hot(merged, layout.hot).alias("v")
+    outside = layout.edges.alias("e").join(
+        inside, (F.col("e.src") == F.col("v.id")) & (F.col("e.salt") == F.col("v.salt")), "left_anti"
+    )
+    dealt = salt_rows(outside.select("src", "dst"), layout.hot, "dst", "src").alias("e")
+    ends = dealt.join(inside, (F.col("e.dst") == F.col("v.id")) & (F.col("e.salt") == F.col("v.salt")), "left")
+    other = F.when(F.col("v.id").isNull(), F.col("e.dst")).otherwise(F.lit(name))
+    return ends.select(F.greatest("e.src", other).alias("a"), F.least("e.src", other).alias("b")).distinct()
+
+
 def weak_components(follows: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """``(id, component)`` for every account: the smallest id reachable ignoring direction."""
     with Stages(follows.sparkSession, "weak-components") as stages:
-        links = stages.save(undirected_links(follows))
+        linked = F.expr("user_id != follower_id")
+        ends = follows.select(F.explode(F.array("user_id", "follower_id")).alias("id"), linked.alias("linked"))
+        accounts = stages.save(ends.groupBy("id").agg(F.count_if("linked").alias("degree")))
+        hub = accounts.where("degree > 0 AND id IS NOT NULL").orderBy(F.desc("degree"), "id").first()
+        if hub is None:
+            return stages.result(accounts.select("id", F.col("id").alias("component")))
+        directions = (("user_id", "follower_id"), ("follower_id", "user_id"))
+        both = F.array(*(F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in directions))
+        edges = follows.where(linked).select(F.inline(both))
+        layout = build_edge_layout(edges, block_rows, degrees=accounts)
+        try:
+            merged, _ = reached_from(stages, layout, hub["id"], LEAST_GROWTH)
+            name = merged.agg(F.min("id")).first()[0]
+            links = stages.save(_links_outside(layout, merged, name))
+        finally:
+            layout.release()
         while not _is_star_forest(links):
             large = stages.save(_large_star(links, block_rows))
             stages.drop(links)
             links = stages.save(_small_star(large, block_rows))
             stages.drop(large)
         centre = links.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
-        named = vertex_ids(follows).join(centre, "id", "left")
+        above = centre.where(F.col("id") == name).first()
+        root = F.lit(above["component"] if above else name)
+        known = centre.where(F.col("id") != name).union(merged.select("id", root))
+        named = accounts.join(known, "id", "left")
         return stages.result(named.select("id", F.coalesce("component", "id").alias("component")))
 
 

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from edgewise import schemas
+from edgewise.operators import components
 from edgewise.operators.components import component_sizes, weak_components
 from edgewise.operators.degrees import orient_edges, out_degree
 from edgewise.operators.hops import VisitedLevels, relax_distances, seed_distances
@@ -277,3 +278,10 @@ def test_stored_rank_rounds_hold_only_ranks_that_can_change(spark):
     ranked = pagerank_rounds(spark, edges, work, iterations=2)
     assert sorted(r["id"] for r in ranked.collect()) == [1, 2, 3, 4]
     assert sorted(tuple(r) for r in spark.read.parquet(f"{work}/round-2").select("id").collect()) == [(2,), (4,)]
+
+
+def test_the_largest_component_is_found_without_rounds_over_its_links(spark, monkeypatch):
+    pairs = [(k % 30, (k + 1) % 30) for k in range(30)] + [(0, k) for k in range(2, 30)]
+    follows = spark.createDataFrame(pairs, "user_id long, follower_id long")
+    monkeypatch.setattr(components, "_large_star", None)
+    assert sorted(rows(weak_components(follows))) == [(k, 0) for k in range(30)]
