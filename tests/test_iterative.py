@@ -285,3 +285,11 @@ def test_the_largest_component_is_found_without_rounds_over_its_links(spark, mon
     follows = spark.createDataFrame(pairs, "user_id long, follower_id long")
     monkeypatch.setattr(components, "_large_star", None)
     assert sorted(rows(weak_components(follows))) == [(k, 0) for k in range(30)]
+
+
+def test_sizes_count_accounts_beyond_a_short_search(spark):
+    chain = [(k, k + 1) for k in range(100, 160)] + [(3, 160), (7, 8)] + [(130, k) for k in range(300, 330)]
+    follows = spark.createDataFrame(chain, "user_id long, follower_id long")
+    found = weak_components(follows)
+    assert sorted(rows(found)) == union_find_components(chain)
+    assert rows(component_sizes(found)) == [(3, 93), (7, 2)]
