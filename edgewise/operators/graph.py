@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from edgewise.sources.files import materialize_stage
 
+PART_ROWS = 1_000_000
+
 
 def vertex_profile(follows: DataFrame) -> DataFrame:
     """``(id, out_rows, in_rows)`` for every account occurring in either column.
@@ -83,9 +85,14 @@ def unfollowed_vertices(follows: DataFrame) -> DataFrame:
     )
 
 
-def pair_counts(follows: DataFrame) -> DataFrame:
-    """``(user_id, follower_id, n_rows)`` for each distinct follow pair."""
-    return follows.groupBy("user_id", "follower_id").agg(F.count(F.lit(1)).alias("n_rows"))
+def pair_counts(follows: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """``(user_id, follower_id, n_rows)`` for each distinct follow pair.
+
+    Follows take few bytes in a file, so one part of a file can hold more pairs than fit in a task's memory. They are
+    dealt by pair into parts of about ``part_rows`` rows first, and a task counts one part.
+    """
+    parts = 1 + follows.count() // part_rows
+    return follows.repartition(parts, "user_id", "follower_id").groupBy("user_id", "follower_id").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def distinct_follows(follows: DataFrame) -> DataFrame:

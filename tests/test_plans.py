@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from edgewise.operators.degrees import degree_histogram, orient_edges
-from edgewise.operators.graph import graph_summary, reciprocal_follows, vertex_profile
+from edgewise.operators.graph import graph_summary, pair_counts, reciprocal_follows, vertex_profile
 from edgewise.operators.hops import first_hop_offers
 from edgewise.operators.matrix import matrix_add, matrix_add_outer
 from edgewise.plans.degrees import degree_distribution_sql
@@ -53,3 +53,10 @@ def test_histogram_independent_of_partitioning(follows):
     base = sorted(rows(degree_histogram(follows)))
     for n in (1, 3, 11):
         assert sorted(rows(degree_histogram(follows.repartition(n)))) == base
+
+
+def test_pairs_are_counted_in_parts_of_bounded_rows(spark):
+    follows = spark.range(1000).selectExpr("id % 100 AS user_id", "id % 90 AS follower_id")
+    counted = pair_counts(follows, part_rows=50)
+    assert counted.rdd.getNumPartitions() == 21
+    assert counted.count() == follows.distinct().count()
