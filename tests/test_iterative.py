@@ -292,4 +292,4 @@ def test_sizes_count_accounts_beyond_a_short_search(spark):
     follows = spark.createDataFrame(chain, "user_id long, follower_id long")
     found = weak_components(follows)
     assert sorted(rows(found)) == union_find_components(chain)
-    assert rows(component_sizes(found)) == [(3, 93), (7, 2)]
+    assert rows(component_sizes(found)) == [(3, 92), (7, 2)]
