@@ -17,14 +17,19 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.operators.layout import EdgeLayout
-from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks, replicate_hot
+from edgewise.operators.layout import EdgeLayout, layout_partitions
+from edgewise.operators.skew import BLOCK_ROWS, hot_keys, join_in_blocks, replicate_hot, salt_rows
 
 DEFAULT_DAMPING = 0.85
 DEFAULT_ITERATIONS = 10
+PART_EDGES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -89,21 +94,107 @@ def update_ranks(ranked: DataFrame, totals: DataFrame, constants: RankConstants)
     )
 
 
-def rank_round(layout: EdgeLayout, ranks: DataFrame | None, constants: RankConstants) -> DataFrame:
-    """``(id, rank)`` of every followed account after one more round over a layout that keeps degrees.
+@dataclass
+class RankLayout:
+    """Edges in parts by their source, and which targets get a sum from which part.
+
+    ``edges (part, src, target, dst)`` stay where they are in all rounds. ``targets (target, part, ids)`` lists the
+    accounts of each group of targets that a part's edges point at. Sums are sent in that order, so they need no ids.
+    ``target`` is -1 for edges to a null account. ``split (id, degree)`` are the sources whose edges lie in several parts.
+    """
+
+    edges: DataFrame
+    targets: DataFrame
+    hot: DataFrame
+    split: pa.Table
+    n_parts: int
+
+    def release(self) -> None:
+        self.targets.unpersist()
+        self.edges.unpersist()
+
+
+def _part(n_parts: int, account: str, block: Column) -> Column:
+    """The part of an account's edges. Its number is also that of the account's group of targets if ``block`` is 0."""
+    return F.pmod(F.xxhash64(F.col(account), block), F.lit(n_parts)).cast("int")
+
+
+def _by_target(edges: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Table, pa.Array]:
+    """How to sum up a part's edges by account: their order and where each account begins in it.
+
+    Also the groups of targets, as ``(target, part)``, and where each of them begins among the accounts.
+    """
+    dst, target = edges["dst"].to_numpy(), edges["target"].to_numpy()
+    order = np.lexsort((dst, target))
+    dst, target = dst[order], target[order]
+    first = np.flatnonzero(np.concatenate([[True], (dst[1:] != dst[:-1]) | (target[1:] != target[:-1])])[: len(dst)])
+    groups, begins = np.unique(target[first], return_index=True)
+    part = edges["part"].slice(0, 1).to_numpy().repeat(len(groups))
+    offsets = pa.array(np.append(begins, len(first)), pa.int32())
+    return order, first, pa.table({"target": groups, "part": part}), offsets
+
+
+def _target_ids(edges: pa.Table) -> pa.Table:
+    order, first, groups, offsets = _by_target(edges)
+    return groups.append_column("ids", pa.ListArray.from_arrays(offsets, pa.array(edges["dst"].to_numpy()[order[first]])))
+
+
+def build_rank_layout(edges: DataFrame, degrees: DataFrame, block_rows: int = BLOCK_ROWS) -> RankLayout:
+    """Shuffle ``edges (src, dst)`` once into parts of about PART_EDGES and persist them for the rounds.
+
+    ``degrees (id, degree)`` are the out-degrees. A source with many edges has them in several parts (see ``operators.skew``).
+    """
+    hot = hot_keys(degrees, "id", "degree", block_rows)
+    split = degrees.join(F.broadcast(hot), F.col("id") == F.col("hot_key")).select("id", "degree").toArrow().sort_by("id")
+    partitions = layout_partitions(edges.sparkSession)
+    n_parts = max(2 * partitions, 1 + (degrees.agg(F.sum("degree")).first()[0] or 0) // PART_EDGES)
+    salted = salt_rows(edges.where("src IS NOT NULL").select("src", "dst"), hot, "src", "dst")
+    dealt = salted.select(_part(n_parts, "src", F.col("salt")).alias("part"), "src", "dst").repartition(partitions, "part")
+    target = F.when(F.col("dst").isNull(), -1).otherwise(_part(n_parts, "dst", F.lit(0)))
+    known = dealt.select("part", "src", target.alias("target"), F.coalesce("dst", F.lit(0)).alias("dst"))
+    laid_out = known.sortWithinPartitions("part", "target", "dst").persist(StorageLevel.MEMORY_AND_DISK)
+    ids = laid_out.groupBy("part").applyInArrow(_target_ids, "target int, part int, ids array<bigint>")
+    targets = ids.repartition(partitions, "target").sortWithinPartitions("target").persist(StorageLevel.MEMORY_AND_DISK)
+    return RankLayout(laid_out, targets, hot, split, n_parts)
+
+
+def rank_round(layout: RankLayout, ranks: DataFrame | None, constants: RankConstants) -> DataFrame:
+    """``(id, rank)`` of every followed account after one more round.
 
     Accounts without a row in ``ranks (id, rank)`` are still at the starting rank, as those that nobody follows always are.
-    Without ``ranks``, all are. So a round moves only ranks to the edges and partial sums to their targets.
+    Without ``ranks``, all are. So a round moves only ranks to the edges and one number per part and target.
     """
-    rank = F.lit(constants.initial)
-    edges = layout.edges.alias("e")
-    if ranks is not None:
-        v = replicate_hot(ranks.select("id", "rank"), layout.hot).alias("v")
-        edges = edges.join(v, (F.col("e.src") == F.col("v.id")) & (F.col("e.salt") == F.col("v.salt")), "left")
-        rank = F.coalesce("v.rank", rank)
-    total = F.sum(rank / F.col("e.degree"))
-    new_rank = F.lit(constants.teleport) + F.lit(constants.damping) * total
-    return edges.groupBy(F.col("e.dst").alias("id")).agg(new_rank.alias("rank"))
+    split_ids, split_degrees = layout.split["id"].to_numpy(), layout.split["degree"].to_numpy()
+
+    def sent(edges: pa.Table, ranks: pa.Table) -> pa.Table:
+        order, first, groups, offsets = _by_target(edges)
+        sources, at, degree = np.unique(edges["src"].to_numpy(), return_inverse=True, return_counts=True)
+        _, here, there = np.intersect1d(sources, split_ids, assume_unique=True, return_indices=True)
+        degree[here] = split_degrees[there]
+        ranks = ranks.sort_by("id")
+        ids = ranks["id"].to_numpy()
+        place = np.searchsorted(ids, sources)
+        found = np.flatnonzero(np.append(ids, 0)[place] == sources)
+        found = found[place[found] < len(ids)]
+        rank = np.full(len(sources), constants.initial)
+        rank[found] = ranks["rank"].to_numpy()[place[found]]
+        shares = (rank / degree)[at][order]
+        sums = np.add.reduceat(shares, first) if len(first) else shares
+        return groups.append_column("sums", pa.ListArray.from_arrays(offsets, pa.array(sums)))
+
+    def updated(targets: pa.Table, sums: pa.Table) -> pa.Table:
+        ids, at = np.unique(pc.list_flatten(targets.sort_by("part")["ids"]).to_numpy(), return_inverse=True)
+        total = np.bincount(at, weights=pc.list_flatten(sums.sort_by("part")["sums"]).to_numpy())
+        ids = pa.array(ids, mask=np.full(len(ids), targets["target"][0].as_py() < 0))
+        return pa.table({"id": ids, "rank": constants.teleport + constants.damping * total})
+
+    if ranks is None:
+        ranks = layout.edges.sparkSession.createDataFrame([], "id bigint, rank double")
+    copies = replicate_hot(ranks.where("id IS NOT NULL").select("id", "rank"), layout.hot)
+    dealt = copies.select(_part(layout.n_parts, "id", F.col("salt")).alias("part"), "id", "rank")
+    parts = layout.edges.groupBy("part").cogroup(dealt.groupBy("part"))
+    sums = parts.applyInArrow(sent, "target int, part int, sums array<double>")
+    return layout.targets.groupBy("target").cogroup(sums.groupBy("target")).applyInArrow(updated, "id bigint, rank double")
 
 
 def propagate(

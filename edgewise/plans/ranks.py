@@ -4,8 +4,8 @@
 is that table with the constant starting rank) and the ranks after every round at
 ``<work_dir>/round-<t>``. A stored round both cuts the lineage (each round reads the previous
 one back) and lets a stopped run resume from the last completed round. The edges are shuffled
-once into a persisted, skew-split layout with their sources' degrees; each round shuffles only the last
-ranks and the partially aggregated arriving shares. A stored round holds the accounts that somebody
+once into a persisted, skew-split layout; each round shuffles only the last ranks and the partially summed
+shares, which need no account ids as they come in a fixed order. A stored round holds the accounts that somebody
 follows; all others keep their starting rank.
 """
 
@@ -22,6 +22,7 @@ from edgewise.operators.rank import (
     DEFAULT_DAMPING,
     DEFAULT_ITERATIONS,
     RankConstants,
+    build_rank_layout,
     edge_contributions,
     initial_ranks,
     propagate,
@@ -161,10 +162,11 @@ def pagerank_rounds(
     start = initial_ranks(vertices, constants)
     ranks = spark.read.parquet(_round_path(work_dir, last)) if last else None
     if last < iterations:
-        layout = build_edge_layout(edges, block_rows, degrees=vertices.where(F.col("degree") > 0), keep_degrees=True)
+        layout = build_rank_layout(edges, vertices.where(F.col("degree") > 0), block_rows)
         try:
             for t in range(last + 1, iterations + 1):
-                rank_round(layout, ranks, constants).write.mode("overwrite").parquet(_round_path(work_dir, t))
+                ranked = rank_round(layout, ranks, constants)
+                ranked.write.mode("overwrite").option("compression", "zstd").parquet(_round_path(work_dir, t))
                 ranks = spark.read.parquet(_round_path(work_dir, t))
         finally:
             layout.release()

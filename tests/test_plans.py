@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from edgewise.operators.degrees import degree_histogram, orient_edges
+from edgewise.operators.degrees import degree_histogram, orient_edges, out_degree
 from edgewise.operators.graph import graph_summary, pair_counts, reciprocal_follows, vertex_profile
 from edgewise.operators.hops import first_hop_offers
 from edgewise.operators.matrix import matrix_add, matrix_add_outer
+from edgewise.operators.rank import RankConstants, build_rank_layout, rank_round
 from edgewise.plans.degrees import degree_distribution_sql
 from edgewise.sources.tables import read_cells, read_follows
 
@@ -60,3 +61,21 @@ def test_pairs_are_counted_in_parts_of_bounded_rows(spark):
     counted = pair_counts(follows, part_rows=50)
     assert counted.rdd.getNumPartitions() == 21
     assert counted.count() == follows.distinct().count()
+
+
+def test_a_rank_round_moves_only_ranks_and_bare_sums(spark):
+    edges = spark.createDataFrame([(1, 2), (1, 3), (1, 3), (2, 3), (3, 1), (None, 1), (2, None)], "src bigint, dst bigint")
+    layout = build_rank_layout(edges, out_degree(edges), block_rows=2)
+    try:
+        ranks = spark.createDataFrame([(1, 0.3), (3, 0.5)], "id bigint, rank double")
+        constants = RankConstants(n_vertices=3, n_sources=3, damping=0.5)
+        assert rank_round(layout, None, constants).count() == 4
+        updated = rank_round(layout, ranks, constants)
+        moved = [line for line in plan_text(updated).splitlines() if "ENSURE_REQUIREMENTS" in line]
+        assert sum("hashpartitioning(target" in line for line in moved) == 1  # the sums; the lists of targets stay
+        assert "hashpartitioning(part" in moved[-1]  # the ranks
+        base, start = 0.5 / 3, 0.5 / 3 + 0.5 / 3
+        want = {1: base + 0.25, 2: base + 0.05, 3: base + 0.1 + start / 4, None: base + start / 4}
+        assert {r["id"]: r["rank"] for r in updated.collect()} == pytest.approx(want)
+    finally:
+        layout.release()
