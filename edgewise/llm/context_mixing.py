@@ -7,8 +7,8 @@ result. The bits' costs add up to the text's log-probability, its end included.
 
 The counters cover all training texts and are exact. They are a table of distinct six-byte runs, which
 grows with the texts and stays in Spark. Runs that share a context lie in one partition, where each gets its
-counters and then its cost. Texts are dealt into groups of bounded bytes, and the costs of a group's distinct
-runs are joined to it. Weights and map are fitted online on all training runs, each counted as if its own
+counters and then its cost. Texts are dealt into groups of bounded bytes, and each group is sent the costs of its
+distinct runs in an agreed order, without the runs. Weights and map are fitted online on all training runs, each counted as if its own
 occurrence had not been seen: every part of about PART_RUNS runs fits its own, and their means over all parts, by how
 often each entry was used, are the model. It stays as it is while texts are scored.
 
@@ -22,6 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +34,7 @@ ORDERS = 5
 GROUP_BYTES = 8 << 20
 TEXT_RUN_BYTES = 1 << 20
 PART_RUNS = 1 << 19
+PART_BYTES = 16 << 20
 STEP_RUNS = 2000
 DICTIONARY = 1 << 18
 MAP_STEPS = 33
@@ -214,22 +216,72 @@ def run_costs(grams: DataFrame, mixer: Mixer) -> DataFrame:
     return _with_counts(grams, "key long, cost double", priced)
 
 
+def _distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array]]:
+    """Each group of a batch, its texts' distinct runs, and how often training texts have them."""
+    for batch in batches:
+        groups, known = batch.column("group").to_numpy(), batch.column("known").to_numpy(zero_copy_only=False)
+        for group in np.unique(groups):
+            at, parts = np.flatnonzero(groups == group), []
+            for start, run in runs(batch.column("text").take(pa.array(at)), TEXT_RUN_BYTES):
+                keys, owners = byte_runs([t.lower() for t in run])
+                keys, places = np.unique(keys, return_inverse=True)
+                parts.append((keys, np.bincount(places, weights=known[at[start + owners]])))
+            yield group, *_summed(parts).columns
+
+
 def _group_runs(texts: DataFrame) -> DataFrame:
-    """``(group, key, n)``: the distinct runs of each group's texts, and how often training texts have them."""
+    """``(key, n)``: the distinct runs of each group's texts, and how often training texts have them."""
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups, known = batch.column("group").to_numpy(), batch.column("known").to_numpy(zero_copy_only=False)
-            for group in np.unique(groups):
-                at, parts = np.flatnonzero(groups == group), []
-                for start, run in runs(batch.column("text").take(pa.array(at)), TEXT_RUN_BYTES):
-                    keys, owners = byte_runs([t.lower() for t in run])
-                    keys, places = np.unique(keys, return_inverse=True)
-                    parts.append((keys, np.bincount(places, weights=known[at[start + owners]])))
-                keys, n = _summed(parts).columns
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), group)), keys, n], ["group", "key", "n"])
+        for _, keys, n in _distinct_runs(batches):
+            yield pa.RecordBatch.from_arrays([keys, n], ["key", "n"])
+
+    return texts.select("group", "known", "text").mapInArrow(found, "key long, n long")
+
+
+def _dealt(keys: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of each run, and the order of the runs by part. Sorted runs stay sorted within a part."""
+    part = (mix(keys) % _U(n_parts)).astype(np.int64)
+    return part, np.argsort(part, kind="stable")
+
 
-    return texts.select("group", "known", "text").mapInArrow(found, "group long, key long, n long")
+def group_costs(texts: DataFrame, costs: DataFrame, n_parts: int) -> DataFrame:
+    """``(group, part, costs)``: the costs of each group's distinct runs, in the order of the runs in that part.
+
+    The group knows its runs, so only their costs are sent to it. ``costs`` is ``(key, cost)``.
+    """
+
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, keys, _ in _distinct_runs(batches):
+            keys = keys.to_numpy()
+            part, order = _dealt(keys.view(_U), n_parts)
+            parts, begins = np.unique(part[order], return_index=True)
+            lists = pa.ListArray.from_arrays(pa.array(np.append(begins, len(keys)), pa.int32()), pa.array(keys[order]))
+            yield pa.RecordBatch.from_arrays([pa.array(parts), pa.array(np.full(len(parts), group)), lists], ["part", "group", "keys"])
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part, _ = _dealt(batch.column("key").to_numpy().view(_U), n_parts)
+            yield pa.RecordBatch.from_arrays([pa.array(part), *batch.columns], ["part", "key", "cost"])
+
+    def priced(wanted: pa.Table, costs: pa.Table) -> pa.Table:
+        costs = costs.sort_by("key")
+        known, cost = costs["key"].to_numpy(), costs["cost"].to_numpy()
+        lists = wanted.sort_by("group")
+        groups, begins = np.unique(lists["group"].to_numpy(), return_index=True)
+        found = []
+        for start, stop in zip(begins, np.append(begins[1:], len(lists))):
+            keys = np.unique(pc.list_flatten(lists["keys"].slice(start, stop - start)).to_numpy().view(_U))
+            found.append(cost[np.searchsorted(known, keys.view(np.int64))])
+        offsets = pa.array(np.cumsum([0, *map(len, found)]), pa.int32())
+        values = pa.array(np.concatenate([np.zeros(0), *found]))
+        parts = wanted["part"].slice(0, 1).to_numpy().repeat(len(groups))
+        return pa.table({"group": groups, "part": parts, "costs": pa.ListArray.from_arrays(offsets, values)})
+
+    lists = texts.select("group", "known", "text").mapInArrow(wanted, "part long, group long, keys array<long>")
+    dealt = costs.mapInArrow(numbered, "part long, key long, cost double")
+    both = lists.groupBy("part").cogroup(dealt.groupBy("part"))
+    return both.applyInArrow(priced, "group long, part long, costs array<double>")
 
 
 def score_texts(docs: DataFrame, train: Column, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -243,19 +295,23 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", keep: list[s
     made = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     keep = [c for c in (docs.columns if keep is None else keep) if c not in made]
     with Stages(docs.sparkSession, "context-mixing") as stages:
-        read = stages.save(docs.select(  # the numbers of rows hold from here on
+        rows = docs.select(  # the numbers of rows hold from here on
             F.monotonically_increasing_id().alias("row"),
             F.struct(*(docs[f"`{c}`"] for c in keep), F.lit(0).alias("_")).alias("doc"),
             docs[f"`{text}`"].alias("text"),
             F.coalesce(train, F.lit(False)).alias("known"),
-        ))
+        )
+        read = stages.save(rows, compression="zstd")
         total = read.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("size")).first()
         each = max(1, GROUP_BYTES * total["n"] // max(total["size"] or 0, 1))  # rows of a group; they follow each other in a partition
         texts = read.withColumn("group", F.col("row") - F.col("row").bitwiseAND((1 << 33) - 1) % each)
         grams = stages.save(_group_runs(texts).groupBy("key").agg(F.sum("n").alias("n")))
         mixer = train_mixer(grams)
         free_shuffles(docs.sparkSession)
-        costs = _group_runs(texts).select("group", "key").join(run_costs(grams, mixer), "key")
+        n_parts = 1 + (total["size"] or 0) // PART_BYTES
+        costs = stages.save(group_costs(texts, run_costs(grams, mixer), n_parts))
+        stages.drop(grams)
+        free_shuffles(docs.sparkSession)
         known = read.where("known").select("text")
         words = stages.save(_word_counts(known))
         n_texts = known.count()
@@ -268,8 +324,10 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", keep: list[s
         def scored(own: pa.Table, costs: pa.Table) -> pa.Table:
             keys, counts = tables.value
             logs, hasher, done = np.log10(counts + 0.5), WordHasher(), []
-            priced, first = np.unique(costs["key"].to_numpy().view(_U), return_index=True)
-            price = costs["cost"].to_numpy()[first]
+            texts = (run for batch in own.to_batches() for _, run in runs(batch.column("text"), TEXT_RUN_BYTES))
+            priced = np.unique(np.concatenate([np.unique(byte_runs([t.lower() for t in run])[0]) for run in texts]))
+            price = np.empty(len(priced))
+            price[_dealt(priced, n_parts)[1]] = pc.list_flatten(costs.sort_by("part")["costs"]).to_numpy()
             for batch in own.to_batches():
                 for start, run in runs(batch.column("text"), TEXT_RUN_BYTES):
                     grams, owners = byte_runs([t.lower() for t in run])
@@ -298,8 +356,8 @@ def score_texts(docs: DataFrame, train: Column, text: str = "text", keep: list[s
         out = T.StructType([*read.schema.fields[:2], *(T.StructField(k, v) for k, v in kinds.items())])
         groups = texts.select("group", "row", "doc", "text").groupBy("group").cogroup(costs.groupBy("group"))
         rows = stages.save(groups.applyInArrow(scored, out))
-        del groups, costs
-        stages.drop(read, grams)
+        del groups
+        stages.drop(read, costs)
         free_shuffles(docs.sparkSession)
         rare = rows.select("row", F.explode("rest").alias("key")).join(words, "key")
         more = rare.groupBy("row").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 0.5)).alias("more_base"))

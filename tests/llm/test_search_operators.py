@@ -113,3 +113,15 @@ def test_mixer_learns_from_every_occurrence_of_every_run():
     mixer = context_mixing.Mixer()
     mixer.fit(keys, np.stack([context_mixing.RunCounts(keys, n, order)(keys) for order in range(1, context_mixing.ORDERS + 1)]), n)
     assert np.isclose(mixer.used[0].sum(), 8 * n.sum()) and np.isclose(mixer.used[1].sum(), 8 * n.sum())
+
+
+def test_groups_get_only_the_costs_of_their_runs_in_an_agreed_order(spark):
+    texts = spark.createDataFrame([(0, True, "abcab"), (0, False, "xyz"), (7, True, "abc"), (7, True, None)], "group long, known boolean, text string")
+    grams = context_mixing._group_runs(texts).select("key").distinct()
+    sent = context_mixing.group_costs(texts.repartition(3), grams.selectExpr("key", "double(key % 1000) AS cost"), n_parts=4)
+    assert sent.columns == ["group", "part", "costs"]
+    for group, members in {0: [b"abcab", b"xyz"], 7: [b"abc", b""]}.items():
+        keys = np.unique(context_mixing.byte_runs(members)[0])
+        order = context_mixing._dealt(keys, 4)[1]
+        costs = [c for r in sent.where(f"group = {group}").orderBy("part").collect() for c in r["costs"]]
+        assert costs == [float(k % 1000) for k in keys[order].tolist()]
