@@ -12,35 +12,45 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from edgewise.operators.graph import undirected_links, vertex_ids
-from edgewise.operators.skew import BLOCK_ROWS, join_in_blocks
+from edgewise.operators.skew import BLOCK_ROWS, hot_keys, join_in_blocks
 from edgewise.session import Stages
 
-# Outgoing links that are paired with all of their account's in one task.
+# Outgoing links of an account that are in one part, when any two of its parts are paired in a task.
 PAIRED_LINKS = 1_000
 
 
 def _pointed_links(links: DataFrame, neighbors: DataFrame, block_rows: int) -> DataFrame:
-    """``(low, high)``: each link, from the end with fewer links to the one with more."""
-    one = join_in_blocks(links, neighbors.toDF("a", "n_a"), "a", "b", neighbors.toDF("a", "n"), block_rows)
-    both = join_in_blocks(one, neighbors.toDF("b", "n_b"), "b", "a", neighbors.toDF("b", "n"), block_rows)
+    """``(low, high, n)``: each link, from the end with fewer links to the one with more, and how many ``low`` has.
+
+    An account with one link is in no triangle, so its link is left out.
+    """
+    hot = hot_keys(neighbors, "id", "n_neighbors", block_rows)
+    one = join_in_blocks(links, neighbors.toDF("a", "n_a"), "a", "b", hot=hot)
+    both = join_in_blocks(one, neighbors.toDF("b", "n_b"), "b", "a", hot=hot).where("n_a > 1 AND n_b > 1")
     upward = F.struct("n_a", "a") < F.struct(F.col("n_b").alias("n_a"), F.col("b").alias("a"))
     return both.select(
         F.when(upward, F.col("a")).otherwise(F.col("b")).alias("low"),
         F.when(upward, F.col("b")).otherwise(F.col("a")).alias("high"),
+        F.least("n_a", "n_b").alias("n"),
     )
 
 
-def _open_pairs(pointed: DataFrame, paired_links: int) -> DataFrame:
+def _open_pairs(pointed: DataFrame, n_links: int, paired_links: int) -> DataFrame:
     """``(low, a, b)`` with ``a > b``: any two accounts that links from ``low`` point to.
 
-    The links of one account are dealt into blocks of about ``paired_links``. Each block meets copies of
-    all the account's links in a task of its own.
+    No more than ``2 * n_links / n`` accounts have ``n`` links or more, so an account with ``n`` links points to no more
+    than that. Its links are dealt into parts of about ``paired_links``, and any two parts meet in a group of their own.
     """
-    blocks = F.ceil(F.count(F.lit(1)).over(W.partitionBy("low")) / paired_links).cast("int")
-    counted = pointed.withColumn("blocks", blocks)
-    dealt = counted.select("low", F.col("high").alias("a"), F.pmod(F.xxhash64("high"), "blocks").cast("int").alias("block"))
-    copies = counted.select("low", F.col("high").alias("b"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-    return dealt.join(copies, ["low", "block"]).where("a > b").select("low", "a", "b")
+    most = F.least(F.col("n"), F.lit(2 * n_links) / F.col("n"))
+    parts = F.ceil(most / paired_links).cast("int")
+    part = F.pmod(F.xxhash64("high"), parts).cast("int").alias("part")
+    copies = pointed.select("low", "high", part, F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    groups = copies.select("low", "high", "part", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("last"))
+    # Links of the last part meet those of the first one, or those before them if both are the same part.
+    before = W.partitionBy("low", "first", "last").orderBy("part", "high").rowsBetween(W.unboundedPreceding, -1)
+    met = groups.withColumn("met", F.collect_list(F.expr("CASE WHEN part = first THEN high END")).over(before))
+    pairs = met.where("part = last").select("low", "high", F.explode("met").alias("other"))
+    return pairs.select("low", F.greatest("high", "other").alias("a"), F.least("high", "other").alias("b"))
 
 
 def triangle_counts(follows: DataFrame, block_rows: int = BLOCK_ROWS, paired_links: int = PAIRED_LINKS) -> DataFrame:
@@ -50,14 +60,15 @@ def triangle_counts(follows: DataFrame, block_rows: int = BLOCK_ROWS, paired_lin
     the share of an account's pairs of neighbours that are linked, null if it has fewer than two neighbours.
     """
     with Stages(follows.sparkSession, "triangles") as stages:
-        links = stages.save(undirected_links(follows))
+        links, n_links = stages.save_counted(undirected_links(follows))
         ends = links.select(F.explode(F.array("a", "b")).alias("id"))
         neighbors = stages.save(ends.groupBy("id").agg(F.count(F.lit(1)).alias("n_neighbors")))
-        pointed = stages.save(_pointed_links(links, neighbors, block_rows))
-        closed = _open_pairs(pointed, paired_links).join(links, ["a", "b"])
-        corners = closed.select(F.explode(F.array("low", "a", "b")).alias("id"))
-        triangles = corners.groupBy("id").agg(F.count(F.lit(1)).alias("n_triangles"))
-        known = vertex_ids(follows).join(neighbors, "id", "left").join(triangles, "id", "left")
-        known = known.select("id", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("n_neighbors", "n_triangles")))
+        pointed = _pointed_links(links, neighbors, block_rows)
+        closed = _open_pairs(pointed, n_links, paired_links).join(links, ["a", "b"])
+        corners = closed.select(F.explode(F.array("low", "a", "b")).alias("id"), F.lit(0).alias("n_neighbors"), F.lit(1).alias("n_triangles"))
+        # Accounts without any link are only in rows that undirected_links leaves out.
+        others = vertex_ids(follows.where("NOT coalesce(user_id != follower_id, false)"))
+        known = neighbors.unionByName(others, allowMissingColumns=True).unionByName(corners, allowMissingColumns=True)
+        counts = known.groupBy("id").agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_neighbors", "n_triangles")))
         n = F.col("n_neighbors")
-        return stages.result(known.withColumn("clustering", F.when(n >= 2, 2 * F.col("n_triangles") / (n * (n - 1)))))
+        return stages.result(counts.withColumn("clustering", F.when(n >= 2, 2 * F.col("n_triangles") / (n * (n - 1)))))

@@ -11,7 +11,7 @@ import pytest
 from edgewise.operators import strong
 from edgewise.operators.strong import strong_components
 from edgewise.operators.suggestions import follow_suggestions, hub_teams, team_rankings
-from edgewise.operators.triangles import triangle_counts
+from edgewise.operators.triangles import _open_pairs, triangle_counts
 from edgewise.plans import structure
 from conftest import rows, same_bag, sql_rows
 
@@ -54,6 +54,22 @@ def test_triangles(graph):
     assert sorted(got) == sorted(want)
 
 
+def test_accounts_without_links_are_in_no_triangle(spark):
+    pairs = [(1, 2), (2, 3), (3, 1), (4, 4), (4, 4), (1, 1), (5, None), (None, 6), (None, None)]
+    got = triangle_counts(spark.createDataFrame(pairs, "user_id bigint, follower_id bigint"))
+    assert set(rows(got)) == {(i, 2, 1, 1.0) for i in (1, 2, 3)} | {(i, 0, 0, None) for i in (4, 5, 6, None)}
+    assert got.count() == 7
+
+
+def test_links_are_paired_in_one_pass(spark):
+    links = {1: range(10, 31), 2: range(20, 24), 3: [40]}
+    pointed = spark.createDataFrame([(i, j, len(to)) for i, to in links.items() for j in to], "low bigint, high bigint, n bigint")
+    pairs = _open_pairs(pointed, 26 * 26, paired_links=4)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1 and "Join" not in plan
+    assert sorted(rows(pairs)) == sorted((i, b, a) for i, to in links.items() for a, b in combinations(to, 2))
+
+
 def test_strong_components(graph):
     edges, follows = graph
     ids = {i for e in edges for i in e}
