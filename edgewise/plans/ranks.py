update_ranks: store the starting ranks before they are read three times

Symptom: Each use of the starting ranks counted all follows of every account again: for the list of hot accounts, the shares and the update.
Evidence: Over 5.2 million follows the query scanned them five times: 26.0 million rows read, 367 MB shuffled, 797 CPU seconds a GB.
Fix: The accounts with their degrees and starting ranks are stored once, and all three steps read that table.
Effect: at 1 GB of input CPU 669 -> 467 s, shuffle 2.85 -> 2.18 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.96 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 621 -> 621 MB; at 6 GB of input CPU 3515 -> 2218 s, shuffle 23.02 -> 16.30 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 11.82 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 595 -> 471 s, shuffle 2.65 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 1.76 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 621 -> 621 MB.

@@ -316,7 +316,9 @@ def sum_contributions_from_tables(spark: SparkSession, data_dir: str) -> DataFra
 
 def update_ranks_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     edges, ranked, constants = _round_zero(spark, data_dir)
-    return update_ranks(ranked, sum_contributions(edge_contributions(edges, ranked)), constants)
+    with Stages(spark, "update-ranks") as stages:
+        ranked = stages.keep(stages.save(ranked))  # the shares and the update both read it
+        return update_ranks(ranked, sum_contributions(edge_contributions(edges, ranked)), constants)
 
 
 def propagate_ranks(

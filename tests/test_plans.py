@@ -11,6 +11,7 @@ from edgewise.operators.hops import first_hop_offers
 from edgewise.operators.matrix import matrix_add, matrix_add_outer
 from edgewise.operators.rank import RankConstants, build_rank_layout, rank_round
 from edgewise.plans.degrees import degree_distribution_sql
+from edgewise.plans.ranks import update_ranks_from_tables
 from edgewise.sources.tables import read_cells, read_follows
 
 from conftest import rows
@@ -79,3 +80,15 @@ def test_a_rank_round_moves_only_ranks_and_bare_sums(spark):
         assert {r["id"]: r["rank"] for r in updated.collect()} == pytest.approx(want)
     finally:
         layout.release()
+
+
+def test_one_rank_update_reads_the_follows_only_for_the_shares(spark, tmp_path):
+    pairs = [(2, 1), (3, 1), (3, 1), (1, 2), (4, 4), (None, 2), (1, None)]
+    spark.createDataFrame(pairs, "user_id bigint, follower_id bigint").write.parquet(f"{tmp_path}/follows.parquet")
+    updated = update_ranks_from_tables(spark, str(tmp_path))
+    assert plan_text(updated).count("ReadSchema: struct<user_id:bigint,follower_id:bigint>") == 1
+    start = 0.15 / 5 + 0.85 / 4
+    got = {r["id"]: (r["degree"], r["rank"]) for r in updated.collect()}
+    assert {i: degree for i, (degree, _) in got.items()} == {1: 3, 2: 2, 3: 0, 4: 1, None: 1}
+    assert got[3][1] == pytest.approx(0.15 / 5 + 0.85 * start * 2 / 3)
+    assert got[None][1] == start  # no account is the same as an unknown one
