@@ -23,7 +23,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,7 @@ from pyspark.sql import Window as W
 
 from edgewise.llm.text import WordHasher, mix, runs, shingle_sets
 from edgewise.operators.components import weak_components
-from edgewise.session import free_shuffles, reliable_checkpoint
+from edgewise.session import Stages, free_shuffles, reliable_checkpoint
 
 WIDTH = 5
 PERCENT = 75
@@ -71,14 +70,13 @@ def _prefix(shingles: np.ndarray) -> tuple:
     return shared, shingles[: n - _least_common(n) + shared].view(np.int64) if n else np.zeros(0, np.int64)
 
 
-def _clusters(docs: DataFrame, originals: DataFrame, key: str, text: str) -> DataFrame:
+def _clusters(prefixes: DataFrame, originals: DataFrame) -> DataFrame:
     """``(doc, cluster)`` for documents that may have a partner; links never leave a cluster."""
-    prefixes = _rows(docs, key, text, "doc long, shared long, hashes array<long>", _prefix)
     entries = prefixes.where("doc IS NOT NULL").select("doc", "shared", F.explode("hashes").alias("hash"))
     common = entries.groupBy("hash").count().where("count > 1").select("hash")
     hits = reliable_checkpoint(entries.join(common, "hash"))
-    del prefixes, entries, common
-    free_shuffles(docs.sparkSession)
+    del entries, common
+    free_shuffles(prefixes.sparkSession)
     hits = hits.join(originals, "doc", "left_semi")
     for _ in range(2):  # what leaves makes other hashes rare, so a second pass removes more
         enough = hits.groupBy("doc").agg(F.count("*").alias("n"), F.max("shared").alias("e")).where("n >= e")
@@ -130,9 +128,10 @@ def t_occurrence_links(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[in
     return links
 
 
-def _search(part: pd.DataFrame) -> pd.DataFrame:
-    sets = [np.frombuffer(s, np.uint64) for s in part["shingles"]]
-    return pd.DataFrame(t_occurrence_links(part["doc"].to_numpy(), sets), columns=["a", "b"], dtype="int64")
+def _search(part: pa.Table) -> pa.Table:
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in part["shingles"]]
+    links = np.array(t_occurrence_links(part["doc"].to_numpy(), sets), np.int64).reshape(-1, 2)
+    return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
 
 def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -142,11 +141,15 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     component. Rows that repeat a key are one document with several texts: each keeps its row, and
     what links to any of them is in the same group.
     """
-    profile = reliable_checkpoint(_rows(docs, key, text, "doc long, n long, whole long, parity long", _profile))
-    full = profile.where("n > 0 AND doc IS NOT NULL")
-    classes = full.groupBy("whole", "parity", "n").agg(F.min("doc").alias("original"))
-    copies = full.join(classes, ["whole", "parity", "n"]).where("doc > original").select("doc", "original")
-    clusters = reliable_checkpoint(_clusters(docs, classes.select(F.col("original").alias("doc")).distinct(), key, text))
+    with Stages(docs.sparkSession, "ngram-join") as stages:
+        schema = "doc long, n long, whole long, parity long, shared long, hashes array<long>"
+        hashed = stages.save(_rows(docs, key, text, schema, lambda s: (*_profile(s), *_prefix(s))))
+        profile = reliable_checkpoint(hashed.select("doc", "n", "whole", "parity"))
+        full = profile.where("n > 0 AND doc IS NOT NULL")
+        classes = full.groupBy("whole", "parity", "n").agg(F.min("doc").alias("original"))
+        copies = full.join(classes, ["whole", "parity", "n"]).where("doc > original").select("doc", "original")
+        originals = classes.select(F.col("original").alias("doc")).distinct()
+        clusters = reliable_checkpoint(_clusters(hashed.select("doc", "shared", "hashes"), originals))
     free_shuffles(docs.sparkSession)
 
     sizes = clusters.join(full.groupBy("doc").agg(F.max("n").alias("n")), "doc").groupBy("cluster").agg(F.sum("n").alias("total"))
@@ -158,7 +161,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     links = (
         dealt.select("doc", "shingles", "cluster", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
         .groupBy("cluster", "low", "high")
-        .applyInPandas(_search, "a long, b long")
+        .applyInArrow(_search, "a long, b long")
     )
     every = reliable_checkpoint(links.union(copies).toDF("user_id", "follower_id"))
     free_shuffles(docs.sparkSession)
